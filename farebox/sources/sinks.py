@@ -18,11 +18,13 @@ def write_report_csv(
     """Write a small aggregate as one headed CSV file (one per ``partition_by`` value).
 
     Only for aggregates: everything is moved into one task so the file is sorted.
-    ``repartition(1)`` (not ``coalesce``) keeps the upstream stage parallel.
+    ``repartition(1)`` (not ``coalesce``) keeps the upstream stage parallel. The
+    rows are sorted by the partition columns first, so the writer's own
+    ordering requirement is already met and it keeps the report order.
     """
     out = df.repartition(1)
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+    if sort_by or partition_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     w = out.write.mode("overwrite").option("header", header)
     if partition_by:
         w = w.partitionBy(*partition_by)
