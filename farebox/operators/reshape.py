@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import bounded_broadcast
-
 
 def pivot_fixed(
     df: DataFrame,
@@ -31,16 +29,16 @@ def pivot_fixed(
 def share_of_total(df: DataFrame, value_col: str, by: Sequence[str], out_col: str = "share") -> DataFrame:
     """Add ``value / sum(value)`` within each ``by`` group; null when the sum is 0.
 
-    The totals are aggregated separately (map-side partial sums) and joined back,
-    so a very large group never has to sit in one task as a window would need.
+    Meant for inputs that are already aggregated, with a bounded number of
+    rows per group (weekday-hour cells of a period, companies of a month, rate
+    codes of a service). A window over those few rows needs one shuffle and no
+    second pass over the input, whereas joining separately computed totals
+    would evaluate the input twice.
     """
     if not by:
         raise ValueError("share_of_total needs at least one grouping column")
-    totals = df.groupBy(*by).agg(F.sum(value_col).alias("_total"))
-    out = df.join(bounded_broadcast(totals), list(by), "left")
-    return out.withColumn(out_col, F.try_divide(F.col(value_col).cast("double"), F.col("_total").cast("double"))).drop(
-        "_total"
-    )
+    total = F.sum(value_col).over(Window.partitionBy(*by))
+    return df.withColumn(out_col, F.try_divide(F.col(value_col).cast("double"), total.cast("double")))
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], payload: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ they are unioned, so the union and the shuffle carry counts, not trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.vendors import company_of, is_listed_vendor, is_shared
@@ -44,18 +44,18 @@ def market_volume_by_service(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pandemic_recovery_index(spark: SparkSession, root: str, base_year: int = 2019) -> DataFrame:
-    """Per service and month from 2020, trips as a percentage of the same month of ``base_year``."""
+    """Per service and month from 2020, trips as a percentage of the same month of ``base_year``.
+
+    The baseline comes from a window over each (service, calendar month),
+    which holds one monthly row per year, so no second pass over the trips.
+    """
     p = pickups_by_service(spark, root, ride_hail_service="combined").filter(F.col("pickup_datetime").isNotNull())
     monthly = p.groupBy(
         "service", F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month")
     ).agg(F.count(F.lit(1)).alias("trips"))
-    base = bounded_broadcast(
-        monthly.filter(F.col("year") == base_year).select("service", "month", F.col("trips").alias("baseline_2019"))
-    )
-    later = monthly.filter((F.col("year") >= 2020) & (F.col("year") <= 2023))
-    j = later.join(base, ["service", "month"], "left").withColumn(
-        "baseline_2019", F.coalesce(F.col("baseline_2019"), F.lit(0)).cast("bigint")
-    )
+    same_month = Window.partitionBy("service", "month")
+    base = F.coalesce(F.max(F.when(F.col("year") == base_year, F.col("trips"))).over(same_month), F.lit(0))
+    j = monthly.withColumn("baseline_2019", base.cast("bigint")).filter((F.col("year") >= 2020) & (F.col("year") <= 2023))
     return j.select(
         "service", "year", "month", "trips", "baseline_2019",
         F.try_divide(F.col("trips").cast("double") * 100.0, F.col("baseline_2019").cast("double")).alias("recovery_pct"),
@@ -96,29 +96,55 @@ def shared_trip_share_by_zone(spark: SparkSession, root: str) -> DataFrame:
 def zone_activity_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One row per lookup zone: cab and ride-hail pickups, shared dropoffs and mean ride-hail tip.
 
-    Each measure is first aggregated per zone id on its own table (map-side
-    partial counts, so a zone holding a large share of trips is cheap), then
-    the per-zone rows are joined to the 265-row lookup.
+    Every trip becomes one or two keyed rows (a ride-hail trip counts at its
+    pickup zone and, if shared, at its drop zone); one aggregate by zone id,
+    combined partially on each task, then gives every measure with a single
+    shuffle, and the per-zone rows are joined to the 265-row lookup.
     """
-    cabs = read_cab_trips(spark, root)
-    cab_counts = cabs.groupBy(F.col("PULocationID").alias("LocationID")).agg(
-        F.count_if(F.col("service") == "yellow").alias("yellow_pickups"),
-        F.count_if(F.col("service") == "green").alias("green_pickups"),
+    one, zero, none = F.lit(1), F.lit(0), F.lit(None).cast("double")
+
+    def keyed(zone, yellow, green, pick, drop, tip):
+        return F.struct(
+            zone.alias("LocationID"), yellow.alias("y"), green.alias("g"), pick.alias("p"), drop.alias("d"), tip.alias("tip")
+        )
+
+    cabs = read_cab_trips(spark, root).select(
+        F.inline(
+            F.array(
+                keyed(
+                    F.col("PULocationID"),
+                    (F.col("service") == "yellow").cast("int"),
+                    (F.col("service") == "green").cast("int"),
+                    zero, zero, none,
+                )
+            )
+        )
     )
-    rh = read_ride_hail(spark, root).filter(is_listed_vendor())
-    rh_pick = rh.groupBy(F.col("start_zone").alias("LocationID")).agg(
-        F.count(F.lit(1)).alias("ride_hail_pickups"), F.avg("tips").alias("avg_tip")
+    rides = read_ride_hail(spark, root).filter(is_listed_vendor()).select(
+        F.inline(
+            F.array(
+                keyed(F.col("start_zone"), zero, zero, one, zero, F.col("tips")),
+                keyed(F.col("drop_zone"), zero, zero, zero, is_shared().cast("int"), none),
+            )
+        )
     )
-    rh_drop = rh.filter(is_shared()).groupBy(F.col("drop_zone").alias("LocationID")).agg(
-        F.count(F.lit(1)).alias("shared_dropoffs")
+    per_zone = cabs.unionByName(rides).groupBy("LocationID").agg(
+        F.sum("y").alias("yellow_pickups"),
+        F.sum("g").alias("green_pickups"),
+        F.sum("p").alias("ride_hail_pickups"),
+        F.sum("d").alias("shared_dropoffs"),
+        F.avg("tip").alias("avg_tip"),
     )
     zones = zone_lookup_load(spark, root).select("LocationID", "Zone", "Borough")
-    j = zones.join(cab_counts, "LocationID", "left").join(rh_pick, "LocationID", "left").join(rh_drop, "LocationID", "left")
+    j = zones.join(per_zone, "LocationID", "left")
     return j.select(
         "LocationID",
         "Zone",
         "Borough",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("yellow_pickups", "green_pickups", "ride_hail_pickups", "shared_dropoffs")],
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("yellow_pickups", "green_pickups", "ride_hail_pickups", "shared_dropoffs")
+        ],
         "avg_tip",
     )
 

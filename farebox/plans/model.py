@@ -14,11 +14,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.calendar import month_start_from_label
-from farebox.operators.joins import bounded_broadcast
 from farebox.plans.cab import MONTHLY_BY_SOURCE_CTE, cab_monthly_metrics_by_source, combine_monthly
 from farebox.sources.cab import CAB_SERVICES
 from farebox.sources.sinks import write_report_csv
@@ -62,19 +61,16 @@ def model_input(spark: SparkSession, root: str) -> DataFrame:
 def scale_by_train_spread(rows: DataFrame) -> DataFrame:
     """Divide each feature by its sample standard deviation over the service's train rows.
 
-    No centring; a feature with zero or undefined spread scales to 0.
+    No centring; a feature with zero or undefined spread scales to 0. The
+    spread is a window over each service's monthly rows (one per month).
     """
-    spread = bounded_broadcast(
-        rows.filter(F.col("split") == "train")
-        .groupBy("service")
-        .agg(*[F.stddev_samp(src).alias(f"sd_{src}") for src, _ in FEATURES])
-    )
-    j = rows.join(spread, "service", "left")
-    scaled = [
-        F.when(F.col(f"sd_{src}") > 0, F.col(src) / F.col(f"sd_{src}")).otherwise(F.lit(0.0)).alias(out)
-        for src, out in FEATURES
-    ]
-    return j.select("service", "month_year", "month_start", "split", "label", *scaled)
+    per_service = Window.partitionBy("service")
+    train = F.col("split") == "train"
+    scaled = []
+    for src, out in FEATURES:
+        sd = F.stddev_samp(F.when(train, F.col(src))).over(per_service)
+        scaled.append(F.when(sd > 0, F.col(src) / sd).otherwise(F.lit(0.0)).alias(out))
+    return rows.select("service", "month_year", "month_start", "split", "label", *scaled)
 
 
 def cab_model_features(spark: SparkSession, root: str) -> DataFrame:
@@ -143,10 +139,8 @@ def cab_amount_model(spark: SparkSession, root: str, seed: int = SEED, out: str
 
 def model_error(preds: DataFrame) -> DataFrame:
     """Per service and split: months, root-mean-square error, and the error of predicting the train mean."""
-    train_mean = bounded_broadcast(
-        preds.filter(F.col("split") == "train").groupBy("service").agg(F.avg("avg_total_amount").alias("mu"))
-    )
-    j = preds.join(train_mean, "service", "left")
+    mu = F.avg(F.when(F.col("split") == "train", F.col("avg_total_amount"))).over(Window.partitionBy("service"))
+    j = preds.withColumn("mu", mu)
     return j.groupBy("service", "split").agg(
         F.count(F.lit(1)).alias("months"),
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("avg_total_amount"), 2))).alias("rmse"),

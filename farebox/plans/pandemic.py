@@ -173,23 +173,24 @@ def demand_from_cells(cells: DataFrame) -> DataFrame:
 
 
 def displacement_from_demand(demand: DataFrame) -> DataFrame:
-    """Full outer join of the two periods per cell; displacement = after share - before share."""
+    """Align both periods per cell; displacement = after share - before share.
+
+    A conditional aggregate over the (at most 2 x 168) cell rows gives the
+    same result as a full outer join of the two periods, with one pass over
+    the cells instead of two: a cell missing from a period stays null there.
+    """
     keys = ["day_of_week", "hour_of_day"]
-    b = demand.filter(F.col("period") == "before").select(
-        *keys, F.col("trip_count").alias("count_before"), F.col("relative_demand").alias("relative_demand_before")
-    )
-    a = demand.filter(F.col("period") == "after").select(
-        *keys, F.col("trip_count").alias("count_after"), F.col("relative_demand").alias("relative_demand_after")
-    )
-    j = b.join(a, keys, "full")
-    return j.select(
-        *keys,
-        "count_before",
-        "count_after",
-        "relative_demand_before",
-        "relative_demand_after",
-        (F.col("relative_demand_after") - F.col("relative_demand_before")).alias("displacement"),
+
+    def side(col: str, period: str):
+        return F.max(F.when(F.col("period") == period, F.col(col)))
+
+    j = demand.groupBy(*keys).agg(
+        side("trip_count", "before").alias("count_before"),
+        side("trip_count", "after").alias("count_after"),
+        side("relative_demand", "before").alias("relative_demand_before"),
+        side("relative_demand", "after").alias("relative_demand_after"),
     )
+    return j.withColumn("displacement", F.col("relative_demand_after") - F.col("relative_demand_before"))
 
 
 def period_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -153,18 +153,18 @@ def top_shared_zone(spark: SparkSession, root: str) -> DataFrame:
 def shared_drop_zone_map(spark: SparkSession, root: str) -> DataFrame:
     """Per vendor, every zone shape with its typical daily shared dropoffs (null when none).
 
-    The vendor-by-shape frame is bounded by the four licence ids times the
-    shape rows; it is built by exploding the ids over the shapes and keeping
-    the vendors that occur, so no unbounded product is formed.
+    The frame is the shape rows repeated for each of the four licence ids (a
+    bounded product built with ``explode``, not a join); the values are
+    left-joined to it, and a window over each vendor's few hundred rows keeps
+    only the vendors that have any value.
     """
-    values = shared_drops_per_zone(spark, root)
+    values = shared_drops_per_zone(spark, root).filter(F.col("drop_zone").isNotNull())
     shapes = zone_shapes_load(spark, root)
-    present = bounded_broadcast(values.select("vendor_id").distinct())
-    frame = shapes.select(F.explode(F.array(*[F.lit(v) for v in LISTED_VENDORS])).alias("vendor_id"), "*").join(
-        present, "vendor_id", "left_semi"
-    )
-    v = values.filter(F.col("drop_zone").isNotNull()).withColumnRenamed("drop_zone", "location_id")
-    return frame.join(v, ["vendor_id", "location_id"], "left").select(
+    frame = shapes.select(F.explode(F.array(*[F.lit(v) for v in LISTED_VENDORS])).alias("vendor_id"), "*")
+    v = bounded_broadcast(values.withColumnRenamed("drop_zone", "location_id").withColumn("_has", F.lit(True)))
+    j = frame.join(v, ["vendor_id", "location_id"], "left")
+    present = F.max(F.coalesce(F.col("_has"), F.lit(False))).over(Window.partitionBy("vendor_id"))
+    return j.withColumn("_present", present).filter("_present").select(
         "vendor_id", "location_id", "zone", "geometry", "drop_count"
     )
 
@@ -347,35 +347,42 @@ def vendor_comparison_bootstrap(
     ``(1-level)/2`` and ``(1+level)/2`` quantiles of the resample means. The
     work is rows times resamples and runs fully distributed.
     """
-    p = pickups_per_zone(spark, root).withColumn("company", company_display_name("vendor_id"))
+    per_cell = Window.partitionBy("company", "year", "month")
+    p = (
+        pickups_per_zone(spark, root)
+        .withColumn("company", company_display_name("vendor_id"))
+        .withColumn("zones", F.count(F.lit(1)).over(per_cell))
+        .withColumn("mean_pickups", F.avg("pickup_count").over(per_cell))
+    )
     u = (
         F.abs(F.xxhash64("start_zone", "vendor_id", "year", "month", "b", F.lit(seed))) % F.lit(1 << 30)
     ) / F.lit(float(1 << 30))
     # Inverse CDF of Poisson(1): weight k where F(k-1) <= u < F(k).
     cdf, acc = [], 0.0
     for k in range(12):
-        term = math.exp(-1.0) / math.factorial(k)
-        acc += term
+        acc += math.exp(-1.0) / math.factorial(k)
         cdf.append(acc)
     w = F.lit(len(cdf))
     for k in reversed(range(len(cdf))):
         w = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(w)
+    keys = ["company", "year", "month"]
     boot = (
-        p.select("company", "year", "month", "start_zone", "vendor_id", "pickup_count",
+        p.select(*keys, "zones", "mean_pickups", "start_zone", "vendor_id", "pickup_count",
                  F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("b"))
         .withColumn("w", w)
-        .groupBy("company", "year", "month", "b")
-        .agg(F.try_divide(F.sum(F.col("w") * F.col("pickup_count")), F.sum("w")).alias("m"))
+        .groupBy(*keys, "b")
+        .agg(
+            F.try_divide(F.sum(F.col("w") * F.col("pickup_count")), F.sum("w")).alias("m"),
+            F.first("zones").alias("zones"),
+            F.first("mean_pickups").alias("mean_pickups"),
+        )
     )
     lo, hi = (1 - level) / 2, (1 + level) / 2
-    band = boot.groupBy("company", "year", "month").agg(
-        F.percentile("m", F.lit(lo)).alias("ci_low"), F.percentile("m", F.lit(hi)).alias("ci_high")
-    )
-    stats = p.groupBy("company", "year", "month").agg(
-        F.count(F.lit(1)).alias("zones"), F.avg("pickup_count").alias("mean_pickups")
-    )
-    return stats.join(band, ["company", "year", "month"], "left").select(
-        "company", "year", "month", "zones", "mean_pickups", "ci_low", "ci_high"
+    return boot.groupBy(*keys).agg(
+        F.first("zones").alias("zones"),
+        F.first("mean_pickups").alias("mean_pickups"),
+        F.percentile("m", F.lit(lo)).alias("ci_low"),
+        F.percentile("m", F.lit(hi)).alias("ci_high"),
     )
 
 
@@ -415,37 +422,51 @@ def pickup_growth(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _interpolated(vals: Column, n: Column, p: float) -> Column:
+    """Quantile ``p`` of a sorted array, interpolating linearly at position ``(n-1)*p``."""
+    pos = (n - 1) * F.lit(p)
+    lo = F.floor(pos)
+    frac = pos - lo
+    below = F.element_at(vals, (lo + 1).cast("int"))
+    above = F.element_at(vals, F.least(lo + 2, n).cast("int"))
+    return below + (above - below) * frac
+
+
 def seasonal_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot statistics per calendar month of zone-vendor monthly pickups, in millions.
 
     Quartiles interpolate linearly at ``(n-1)*p``; whiskers reach the furthest
-    values within 1.5 IQR; values beyond are counted as outliers. The input is
-    already one row per zone, vendor and month, so each month's values are
-    bounded by the zone and vendor domain.
+    values within 1.5 IQR; values beyond are counted as outliers. The values
+    are rows of the pickups-per-zone table, so a month holds at most one value
+    per zone, vendor and year: the sorted array per month is bounded by that
+    domain, not by the number of trips, and every statistic comes from it in
+    one pass over the trips.
     """
     v = pickups_per_zone(spark, root).filter(F.col("month").isNotNull()).select(
         "month", (F.col("pickup_count") / 1_000_000.0).alias("v")
     )
-    q = v.groupBy("month").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("v", F.lit(0.25)).alias("q1"),
-        F.percentile("v", F.lit(0.5)).alias("median"),
-        F.percentile("v", F.lit(0.75)).alias("q3"),
-    )
-    fences = bounded_broadcast(
-        q.select(
-            "month",
-            (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
-            (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi"),
-        )
-    )
-    w = v.join(fences, "month").groupBy("month").agg(
-        F.min(F.when(F.col("v") >= F.col("lo"), F.col("v"))).alias("whisker_low"),
-        F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("whisker_high"),
-        F.count_if((F.col("v") < F.col("lo")) | (F.col("v") > F.col("hi"))).alias("outliers"),
-    )
-    return q.join(w, "month").select(
-        "month", month_name("month").alias("month_name"), "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
+    g = v.groupBy("month").agg(F.array_sort(F.collect_list("v")).alias("vals"))
+    n = F.size("vals")
+    q = g.select(
+        "month",
+        "vals",
+        n.cast("bigint").alias("n"),
+        _interpolated(F.col("vals"), n, 0.25).alias("q1"),
+        _interpolated(F.col("vals"), n, 0.5).alias("median"),
+        _interpolated(F.col("vals"), n, 0.75).alias("q3"),
+    )
+    lo = F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    hi = F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    return q.select(
+        "month",
+        month_name("month").alias("month_name"),
+        "n",
+        "q1",
+        "median",
+        "q3",
+        F.array_min(F.filter("vals", lambda x: x >= lo)).alias("whisker_low"),
+        F.array_max(F.filter("vals", lambda x: x <= hi)).alias("whisker_high"),
+        F.size(F.filter("vals", lambda x: (x < lo) | (x > hi))).cast("bigint").alias("outliers"),
     )
 
 

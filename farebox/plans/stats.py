@@ -5,7 +5,8 @@ Densities are computed without pairing every value with every grid point:
 each value (or, over raw trips, each narrow bin of values) contributes only
 to the grid points within a fixed number of bandwidths of it, found with
 ``sequence`` and ``explode``; beyond that the Gaussian kernel is below
-``exp(-KERNEL_REACH**2 / 2)`` and contributes nothing measurable.
+``exp(-KERNEL_REACH**2 / 2)`` and contributes nothing measurable. The trips
+are scanned once per density.
 """
 
 from __future__ import annotations
@@ -13,11 +14,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.cleaning import clean_cab_trips
-from farebox.operators.joins import bounded_broadcast
 from farebox.plans.cab import MONTHLY_BY_SOURCE_CTE, cab_monthly_metrics_by_source, combine_monthly
 from farebox.plans.pandemic import pearson
 from farebox.sources.cab import read_cab_trips
@@ -67,62 +67,74 @@ def _long_values(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> D
     return df.select(*by, F.inline(cells)).filter(F.col("v").isNotNull())
 
 
-def _kernel_sum(values: DataFrame, grid: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Sum of Gaussian kernels of ``values`` at each grid point near them.
-
-    ``grid`` has one row per key with ``x0``, ``step``, ``points`` and ``bw``.
-    Every value explodes only into the grid indices within ``KERNEL_REACH``
-    bandwidths; the result has ``point`` and the (weighted) kernel sum ``k``.
+def weighted_kernel_density(
+    points_in: DataFrame,
+    keys: Sequence[str],
+    points: int = 200,
+    cut: float = 3.0,
+    fixed_range: tuple[float, float] | None = None,
+) -> DataFrame:
+    """Gaussian kernel density per ``keys`` group from weighted points, in one pass.
+
+    ``points_in`` has ``v`` (a value, or the centroid of a bin of values), ``c``
+    (how many values it stands for) and ``within`` (their sum of squared
+    deviations from ``v``, 0 for single values). Per group, a window over these
+    rows gives ``n``, the sample standard deviation ``s`` and the bandwidth
+    ``s * n^(-1/5)``; groups with ``n < 2`` or ``s = 0`` give no rows. The grid
+    has ``points`` evenly spaced points, from ``min - cut*bw`` to ``max + cut*bw``
+    or over ``fixed_range``. Each row explodes only into the grid points within
+    ``KERNEL_REACH`` bandwidths of it, except one row per group (its smallest
+    ``v``) that covers the whole grid, so every grid point gets a row.
+
+    The window holds the rows of one group in one task, so callers pass
+    aggregated inputs whose size per group is bounded (monthly values, or
+    fixed-width bins of a bounded range).
     """
-    g = bounded_broadcast(grid)
-    j = values.join(g, list(keys), "inner")
-    lo = F.greatest(F.lit(0), F.ceil((F.col("v") - F.lit(KERNEL_REACH) * F.col("bw") - F.col("x0")) / F.col("step")))
-    hi = F.least(
-        F.col("points") - 1, F.floor((F.col("v") + F.lit(KERNEL_REACH) * F.col("bw") - F.col("x0")) / F.col("step"))
+    w = Window.partitionBy(*keys)
+    n = F.sum("c").over(w)
+    mean = F.sum(F.col("c") * F.col("v")).over(w) / n
+    a = points_in.select(*keys, "v", "c", "within", n.alias("n"), mean.alias("mean"),
+                         F.min("v").over(w).alias("lo"), F.max("v").over(w).alias("hi"))
+    m2 = F.sum(F.col("c") * (F.col("v") - F.col("mean")) * (F.col("v") - F.col("mean")) + F.col("within")).over(w)
+    b = a.withColumn("s", F.sqrt(F.try_divide(m2, (F.col("n") - 1).cast("double")))).filter(
+        (F.col("n") >= 2) & (F.col("s") > 0)
     )
-    near = j.filter(lo <= hi).select(
-        *keys, "v", "x0", "step", "bw", *([weight] if weight else []),
-        F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("point"),
+    b = b.withColumn("bw", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    if fixed_range is None:
+        b = b.withColumn("x0", F.col("lo") - F.lit(cut) * F.col("bw")).withColumn(
+            "step", (F.col("hi") - F.col("lo") + F.lit(2 * cut) * F.col("bw")) / F.lit(points - 1)
+        )
+    else:
+        b = b.withColumn("x0", F.lit(float(fixed_range[0]))).withColumn(
+            "step", F.lit((fixed_range[1] - fixed_range[0]) / (points - 1))
+        )
+    reach = F.lit(KERNEL_REACH) * F.col("bw")
+    whole = F.col("v") == F.col("lo")
+    first = F.when(whole, F.lit(0)).otherwise(F.greatest(F.lit(0), F.ceil((F.col("v") - reach - F.col("x0")) / F.col("step"))))
+    last = F.when(whole, F.lit(points - 1)).otherwise(
+        F.least(F.lit(points - 1), F.floor((F.col("v") + reach - F.col("x0")) / F.col("step")))
     )
-    z = (F.col("x0") + F.col("point") * F.col("step") - F.col("v")) / F.col("bw")
-    k = F.exp(F.lit(-0.5) * z * z)
-    if weight:
-        k = k * F.col(weight)
-    return near.groupBy(*keys, "point").agg(F.sum(k).alias("k"))
-
-
-def _density_on_grid(grid: DataFrame, sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every grid point with ``density = k / (n * bw * sqrt(2*pi))`` (0 where no value reaches)."""
-    points = grid.select(*keys, "x0", "step", "bw", "n", F.explode(F.sequence(F.lit(0), F.col("points") - 1)).alias("point"))
-    j = points.join(sums, [*keys, "point"], "left")
-    return j.select(
+    near = b.filter(first <= last).select(
+        *keys, "v", "c", "n", "bw", "x0", "step", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point")
+    )
+    x = F.col("x0") + F.col("point") * F.col("step")
+    z = (x - F.col("v")) / F.col("bw")
+    k = near.groupBy(*keys, "point").agg(
+        F.sum(F.col("c") * F.exp(F.lit(-0.5) * z * z)).alias("k"),
+        F.first("x0").alias("x0"), F.first("step").alias("step"), F.first("n").alias("n"), F.first("bw").alias("bw"),
+    )
+    return k.select(
         *keys,
         F.col("point").cast("int").alias("point"),
         (F.col("x0") + F.col("point") * F.col("step")).alias("x"),
-        (F.coalesce(F.col("k"), F.lit(0.0)) / (F.col("n") * F.col("bw") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
+        (F.col("k") / (F.col("n") * F.col("bw") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
     )
 
 
 def kernel_density(values: DataFrame, keys: Sequence[str], points: int = 200, cut: float = 3.0) -> DataFrame:
-    """Gaussian kernel density of ``v`` per ``keys`` group on an evenly spaced grid.
-
-    Bandwidth ``s * n^(-1/5)`` (``s`` the sample standard deviation); the grid
-    runs from ``min - cut*bw`` to ``max + cut*bw`` inclusive. Groups with fewer
-    than two values or no spread give no rows.
-    """
-    stats = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    ).filter((F.col("n") >= 2) & (F.col("s") > 0))
-    bw = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    grid = stats.withColumn("bw", bw).select(
-        *keys,
-        "n",
-        "bw",
-        (F.col("lo") - F.lit(cut) * F.col("bw")).alias("x0"),
-        ((F.col("hi") - F.col("lo") + F.lit(2 * cut) * F.col("bw")) / F.lit(points - 1)).alias("step"),
-        F.lit(points).alias("points"),
-    )
-    return _density_on_grid(grid, _kernel_sum(values, grid, keys), keys)
+    """Gaussian kernel density of the values ``v`` per ``keys`` group (see :func:`weighted_kernel_density`)."""
+    pts = values.select(*keys, "v", F.lit(1).cast("bigint").alias("c"), F.lit(0.0).alias("within"))
+    return weighted_kernel_density(pts, keys, points, cut)
 
 
 def cab_amount_density(spark: SparkSession, root: str) -> DataFrame:
@@ -133,35 +145,28 @@ def cab_amount_density(spark: SparkSession, root: str) -> DataFrame:
 
 
 def binned_kernel_density(
-    values: DataFrame, keys: Sequence[str], lo: float, hi: float, points: int = 200, bins_per_bandwidth: int = 64
+    values: DataFrame, keys: Sequence[str], lo: float, hi: float, points: int = 200, bin_width: float = 0.01
 ) -> DataFrame:
-    """Approximate kernel density of ``v`` per group on a fixed grid ``lo``..``hi``, for very many values.
-
-    One pass finds ``n`` and the bandwidth per group; a second pass counts
-    values in bins ``bw / bins_per_bandwidth`` wide (partial counts on every
-    task), and the kernel is summed over bin centres. Moving a value by at
-    most half a bin changes the curve by well under 1% of its peak; the
-    number of bins depends on the value range and bandwidth, never on ``n``.
+    """Approximate kernel density of ``v`` in ``(lo, hi]`` per group, for any number of values.
+
+    Values are first counted in bins ``bin_width`` wide (partial counts on
+    every task); each bin carries its count, centroid and the squared spread of
+    its values, so ``n`` and the standard deviation are exact and the kernel
+    at a bin centroid differs from the sum over its values only by a term of
+    order ``(bin_width / bandwidth)^2``. The number of bins is at most
+    ``(hi - lo) / bin_width`` per group, whatever the number of values.
     """
-    stats = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s")).filter(
-        (F.col("n") >= 2) & (F.col("s") > 0)
+    b = values.groupBy(*keys, F.floor(F.col("v") / F.lit(bin_width)).alias("bin")).agg(
+        F.count(F.lit(1)).alias("c"), F.sum("v").alias("sv"), F.sum(F.col("v") * F.col("v")).alias("svv")
     )
-    grid = stats.select(
+    centroid = F.col("sv") / F.col("c")
+    pts = b.select(
         *keys,
-        "n",
-        (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("bw"),
-        F.lit(float(lo)).alias("x0"),
-        F.lit((hi - lo) / (points - 1)).alias("step"),
-        F.lit(points).alias("points"),
-    )
-    widths = bounded_broadcast(grid.select(*keys, (F.col("bw") / F.lit(bins_per_bandwidth)).alias("w")))
-    binned = (
-        values.join(widths, list(keys), "inner")
-        .groupBy(*keys, "w", F.floor(F.col("v") / F.col("w")).alias("bin"))
-        .agg(F.count(F.lit(1)).alias("c"))
-        .select(*keys, ((F.col("bin") + F.lit(0.5)) * F.col("w")).alias("v"), "c")
+        centroid.alias("v"),
+        "c",
+        F.greatest(F.lit(0.0), F.col("svv") - F.col("c") * centroid * centroid).alias("within"),
     )
-    return _density_on_grid(grid, _kernel_sum(binned, grid, keys, weight="c"), keys)
+    return weighted_kernel_density(pts, keys, points, fixed_range=(lo, hi))
 
 
 def approx_amount_density_raw(spark: SparkSession, root: str) -> DataFrame:
