@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest dimension broadcast to every task; beyond it the join shuffles.
@@ -50,3 +50,33 @@ def with_zone_names(df: DataFrame, names: DataFrame, id_col: str, name_col: str
     n = bounded_broadcast(names.select(F.col("LocationId").alias("_id"), F.col("zone").alias(name_col)))
     out = df.join(n, df[id_col] == n["_id"], "left").drop("_id")
     return out.withColumn(name_col, F.coalesce(F.col(name_col), F.lit("Unknown")))
+
+
+
+def zone_map_table(
+    shapes: DataFrame,
+    metrics: DataFrame,
+    zone_col: str,
+    value_cols: list[str],
+    by_col: str | None = None,
+    by_values: list[str] | None = None,
+) -> DataFrame:
+    """The table behind a choropleth: every shape row with its zone's metrics, empty zones kept.
+
+    ``shapes`` has an integer ``location_id``, ``zone`` and ``geometry``;
+    ``metrics`` has ``zone_col`` and ``value_cols``. Zones without metrics keep
+    null values; a zone with several shapes yields several rows. For one map
+    per value of ``by_col`` (such as the vendor), pass the possible values:
+    the shapes are repeated for each with ``explode`` (a bounded product, not
+    a join), and only values that occur in ``metrics`` are kept, through a
+    window over each map's few hundred rows.
+    """
+    m = metrics.filter(F.col(zone_col).isNotNull()).select(
+        F.col(zone_col).alias("location_id"), *([by_col] if by_col else []), *value_cols
+    )
+    if by_col is None:
+        return shapes.join(bounded_broadcast(m), "location_id", "left")
+    frame = shapes.select(F.explode(F.array(*[F.lit(v) for v in by_values])).alias(by_col), "*")
+    j = frame.join(bounded_broadcast(m.withColumn("_has", F.lit(True))), [by_col, "location_id"], "left")
+    present = F.max(F.coalesce(F.col("_has"), F.lit(False))).over(Window.partitionBy(by_col))
+    return j.withColumn("_present", present).filter("_present").drop("_has", "_present")

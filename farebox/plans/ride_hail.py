@@ -22,7 +22,7 @@ from farebox.functions.calendar import day_name, month_name, weekday
 from farebox.functions.numeric import round_half_away
 from farebox.functions.vendors import LISTED_VENDORS, company_display_name, is_shared
 from farebox.operators.cleaning import listed_vendor_trips, long_trips, shared_trips
-from farebox.operators.joins import bounded_broadcast, with_zone_names
+from farebox.operators.joins import bounded_broadcast, with_zone_names, zone_map_table
 from farebox.operators.reshape import pivot_fixed, top_per_group
 from farebox.plans.zones import dedup_zone_names, shape_zone_names, zone_shapes_load
 from farebox.sources.ride_hail import read_ride_hail
@@ -151,22 +151,12 @@ def top_shared_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_drop_zone_map(spark: SparkSession, root: str) -> DataFrame:
-    """Per vendor, every zone shape with its typical daily shared dropoffs (null when none).
-
-    The frame is the shape rows repeated for each of the four licence ids (a
-    bounded product built with ``explode``, not a join); the values are
-    left-joined to it, and a window over each vendor's few hundred rows keeps
-    only the vendors that have any value.
-    """
-    values = shared_drops_per_zone(spark, root).filter(F.col("drop_zone").isNotNull())
-    shapes = zone_shapes_load(spark, root)
-    frame = shapes.select(F.explode(F.array(*[F.lit(v) for v in LISTED_VENDORS])).alias("vendor_id"), "*")
-    v = bounded_broadcast(values.withColumnRenamed("drop_zone", "location_id").withColumn("_has", F.lit(True)))
-    j = frame.join(v, ["vendor_id", "location_id"], "left")
-    present = F.max(F.coalesce(F.col("_has"), F.lit(False))).over(Window.partitionBy("vendor_id"))
-    return j.withColumn("_present", present).filter("_present").select(
-        "vendor_id", "location_id", "zone", "geometry", "drop_count"
+    """Per vendor, every zone shape with its typical daily shared dropoffs (null when none)."""
+    m = zone_map_table(
+        zone_shapes_load(spark, root), shared_drops_per_zone(spark, root), "drop_zone", ["drop_count"],
+        by_col="vendor_id", by_values=list(LISTED_VENDORS),
     )
+    return m.select("vendor_id", "location_id", "zone", "geometry", "drop_count")
 
 
 # ---------------------------------------------------------------- tips
@@ -196,6 +186,15 @@ def top_tip_zone(spark: SparkSession, root: str) -> DataFrame:
     return _top_mapped_zone(tips_per_zone(spark, root), "drop_zone", "tips", zone_shapes_load(spark, root))
 
 
+def tip_zone_map(spark: SparkSession, root: str, years: Sequence[int] = (2019,)) -> DataFrame:
+    """Per vendor, every zone shape with its average daily tip (null when none), as behind each tip map."""
+    m = zone_map_table(
+        zone_shapes_load(spark, root), tips_per_zone(spark, root, years), "drop_zone", ["tips"],
+        by_col="vendor_id", by_values=list(LISTED_VENDORS),
+    )
+    return m.select("vendor_id", "location_id", "zone", "geometry", "tips")
+
+
 def tip_rush_hours(spark: SparkSession, root: str, divisor: float = WEEKS_PER_MONTH, out: str | None = None) -> DataFrame:
     """Mean positive tip per weekday and hour, averaged over company files, divided by ``divisor``.
 
@@ -274,6 +273,16 @@ def longest_trip_zone(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def trip_duration_zone_map(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor, every zone shape with its average trip time in minutes (null when none), as behind each duration map."""
+    d = trip_duration_by_zone(spark, root).withColumn("trip_minutes", round_half_away(F.col("trip_time") / 60.0, 2))
+    m = zone_map_table(
+        zone_shapes_load(spark, root), d, "start_zone", ["trip_minutes"],
+        by_col="vendor_id", by_values=list(LISTED_VENDORS),
+    )
+    return m.select("vendor_id", "location_id", "zone", "geometry", "trip_minutes")
+
+
 def longest_trip_zone_overall(spark: SparkSession, root: str) -> DataFrame:
     """The single (zone, vendor) with the longest average trip, picked before the name lookup.
 
@@ -579,7 +588,7 @@ SHARED_DROP_ZONE_MAP_SQL = (
     SHARED_DROPS_CTE
     + """
 SELECT v.vendor_id, s.location_id, s.zone, s.geometry, sd.drop_count
-FROM (SELECT DISTINCT vendor_id FROM sd) v CROSS JOIN shapes s
+FROM (SELECT DISTINCT vendor_id FROM sd WHERE drop_zone IS NOT NULL) v CROSS JOIN shapes s
 LEFT JOIN sd ON sd.vendor_id = v.vendor_id AND sd.drop_zone = s.location_id"""
 )
 
@@ -758,3 +767,20 @@ SELECT q.month, monthname(make_date(2000, q.month, 1)) AS month_name, q.n, q.q1,
 FROM q JOIN v ON v.month = q.month
 GROUP BY q.month, q.n, q.q1, q.median, q.q3"""
 )
+
+TIP_ZONE_MAP_SQL = (
+    DAILY_TIPS_CTE
+    + """
+SELECT v.vendor_id, s.location_id, s.zone, s.geometry, tz.tips
+FROM (SELECT DISTINCT vendor_id FROM tz WHERE drop_zone IS NOT NULL) v CROSS JOIN shapes s
+LEFT JOIN tz ON tz.vendor_id = v.vendor_id AND tz.drop_zone = s.location_id"""
+)
+
+TRIP_DURATION_ZONE_MAP_SQL = (
+    DURATION_CTE
+    + """
+SELECT v.vendor_id, s.location_id, s.zone, s.geometry,
+       CAST(round(CAST(du.trip_time / 60.0 AS DECIMAL(38,9)), 2) AS DOUBLE) AS trip_minutes
+FROM (SELECT DISTINCT vendor_id FROM du WHERE start_zone IS NOT NULL) v CROSS JOIN shapes s
+LEFT JOIN du ON du.vendor_id = v.vendor_id AND du.start_zone = s.location_id"""
+)

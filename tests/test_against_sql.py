@@ -48,6 +48,8 @@ CASES = [
     (ride_hail.shared_drops_per_zone, ride_hail.SHARED_DROPS_PER_ZONE_SQL),
     (ride_hail.top_shared_zone, ride_hail.TOP_SHARED_ZONE_SQL),
     (ride_hail.shared_drop_zone_map, ride_hail.SHARED_DROP_ZONE_MAP_SQL),
+    (ride_hail.tip_zone_map, ride_hail.TIP_ZONE_MAP_SQL),
+    (ride_hail.trip_duration_zone_map, ride_hail.TRIP_DURATION_ZONE_MAP_SQL),
     (ride_hail.daily_tips, ride_hail.DAILY_TIPS_SQL),
     (ride_hail.tips_per_company, ride_hail.TIPS_PER_COMPANY_SQL),
     (ride_hail.tips_per_zone, ride_hail.TIPS_PER_ZONE_SQL),
