@@ -69,14 +69,15 @@ def zone_map_table(
     per value of ``by_col`` (such as the vendor), pass the possible values:
     the shapes are repeated for each with ``explode`` (a bounded product, not
     a join), and only values that occur in ``metrics`` are kept, through a
-    window over each map's few hundred rows.
+    window over each map's few hundred rows. The shape side is the one whose
+    size is checked and broadcast, so the metrics are computed only once.
     """
     m = metrics.filter(F.col(zone_col).isNotNull()).select(
         F.col(zone_col).alias("location_id"), *([by_col] if by_col else []), *value_cols
     )
     if by_col is None:
-        return shapes.join(bounded_broadcast(m), "location_id", "left")
-    frame = shapes.select(F.explode(F.array(*[F.lit(v) for v in by_values])).alias(by_col), "*")
-    j = frame.join(bounded_broadcast(m.withColumn("_has", F.lit(True))), [by_col, "location_id"], "left")
+        return m.join(bounded_broadcast(shapes), "location_id", "right")
+    frame = bounded_broadcast(shapes.select(F.explode(F.array(*[F.lit(v) for v in by_values])).alias(by_col), "*"))
+    j = m.withColumn("_has", F.lit(True)).join(frame, [by_col, "location_id"], "right")
     present = F.max(F.coalesce(F.col("_has"), F.lit(False))).over(Window.partitionBy(by_col))
     return j.withColumn("_present", present).filter("_present").drop("_has", "_present")

@@ -83,7 +83,7 @@ def cab_monthly_metrics(spark: SparkSession, root: str, out: str | None = None)
     if out is None:
         return combine_monthly(by_source).orderBy("service", "month_year")
     partials = f"{out.rstrip('/')}/partials"
-    write_partitioned(by_source, partials, ["service", "source_month"], fmt="csv", replace_all=True)
+    write_partitioned(by_source, partials, ["service", "source_month"], fmt="csv", replace_all=True, cluster=True)
     stored = spark.read.csv(
         partials,
         header=True,
@@ -159,7 +159,7 @@ def cab_rate_code_metrics(spark: SparkSession, root: str, out: str | None = None
     by_source = cab_rate_code_metrics_by_source(spark, root)
     if out is not None:
         partials = f"{out.rstrip('/')}/partials"
-        write_partitioned(by_source, partials, ["service", "source_month"], fmt="csv", replace_all=True)
+        write_partitioned(by_source, partials, ["service", "source_month"], fmt="csv", replace_all=True, cluster=True)
         by_source = spark.read.csv(
             partials,
             header=True,
@@ -226,7 +226,7 @@ def cab_zone_map_metrics(spark: SparkSession, root: str, out: str | None = None)
     by_source = cab_zone_metrics_by_source(spark, root)
     if out is not None:
         partials = f"{out.rstrip('/')}/partials"
-        write_partitioned(by_source, partials, ["service", "source_month"], fmt="csv", replace_all=True)
+        write_partitioned(by_source, partials, ["service", "source_month"], fmt="csv", replace_all=True, cluster=True)
         by_source = spark.read.csv(
             partials,
             header=True,

@@ -39,16 +39,23 @@ def write_partitioned(
     compression: str | None = None,
     replace_all: bool = False,
     header: bool = True,
+    cluster: bool = False,
 ) -> None:
     """Write ``df`` partitioned by ``partition_by``.
 
     By default only the partitions present in ``df`` are replaced (dynamic
     partition overwrite), so rerunning one month leaves the others untouched.
     ``replace_all=True`` clears every old partition first.
+
+    Trip-level data is written without a shuffle: each task writes the
+    partitions its input split holds, and monthly input files keep that to
+    about one file per split, so a month holding a large share of all trips
+    is still written by many tasks. ``cluster=True`` first gathers each
+    partition into one task, for small aggregates that should be one file.
     """
+    out = df.repartition(*partition_by) if cluster else df
     w = (
-        df.repartition(*partition_by)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(*partition_by)
     )
