@@ -283,6 +283,65 @@ def cab_trip_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     return written.select(*trips.columns)
 
 
+# ---------------------------------------------------------------- payments and flows
+
+# Meter payment codes reported separately; every other non-zero code is "other".
+CARD_PAYMENT = 1
+CASH_PAYMENT = 2
+# Code 0 (and a missing code) means the payment type was not recorded.
+UNKNOWN_PAYMENT = 0
+
+
+def cab_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per cab source file: trips paid by card, cash, other codes or unrecorded, and their shares.
+
+    Raw rows, nothing cleaned, repeated rows counting. ``payment_type`` 1 is
+    card, 2 cash, 0 or null unrecorded, and every other code (no charge,
+    dispute, voided) is other. Shares are of all the file's rows, so the four
+    add up to one. One aggregate with four conditional counts per file: the
+    shuffle carries one partial row per file and task.
+    """
+    pt = F.col("payment_type")
+    unknown = pt.isNull() | (pt == UNKNOWN_PAYMENT)
+    counts = read_cab_trips(spark, root).groupBy("service", "source_month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(pt == CARD_PAYMENT).alias("card_trips"),
+        F.count_if(pt == CASH_PAYMENT).alias("cash_trips"),
+        F.count_if(~unknown & ~pt.isin(CARD_PAYMENT, CASH_PAYMENT)).alias("other_trips"),
+        F.count_if(unknown).alias("unknown_trips"),
+    )
+    kinds = ("card", "cash", "other", "unknown")
+    return counts.select(
+        "service",
+        "source_month",
+        "trips",
+        *[f"{k}_trips" for k in kinds],
+        *[F.try_divide(F.col(f"{k}_trips").cast("double"), F.col("trips").cast("double")).alias(f"{k}_share") for k in kinds],
+    )
+
+
+def cab_zone_pair_flows(spark: SparkSession, root: str, first_year: int = 2017, last_year: int = 2023) -> DataFrame:
+    """Pickup-to-dropoff zone flows per service and pickup year, with both zones' names.
+
+    Raw rows with a pickup from ``first_year`` to ``last_year`` (stray clock
+    years are left out), repeated rows counting. Trips are counted per
+    (service, year, pickup zone, dropoff zone) first, which bounds the rows to
+    zone pairs and combines a hot pair on every task before the shuffle; only
+    then are borough and zone names joined, from the size-checked lookup, to
+    the pair counts. Ids missing from the lookup keep null names.
+    """
+    lo = ts(f"{first_year}-01-01 00:00:00")
+    hi = ts(f"{last_year + 1}-01-01 00:00:00")
+    trips = read_cab_trips(spark, root).filter((F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi))
+    pairs = trips.groupBy(
+        "service", F.year("pickup_datetime").alias("year"), "PULocationID", "DOLocationID"
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    named = with_zones(pairs, read_zone_lookup(spark, root))
+    return named.select(
+        "service", "year", "PULocationID", "DOLocationID", "PU_borough", "PU_zone", "DO_borough", "DO_zone", "trips"
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -461,3 +520,41 @@ SELECT 'green', source_month, CAST(CAST(VendorID AS BIGINT) AS VARCHAR), lpep_pi
        CAST(passenger_count AS DOUBLE), trip_distance, CAST(RatecodeID AS INTEGER), CAST(PULocationID AS INTEGER),
        CAST(DOLocationID AS INTEGER), CAST(payment_type AS INTEGER), fare_amount, tip_amount, total_amount
 FROM green_trips"""
+
+CAB_PAYMENT_MIX_SQL = """
+WITH t AS (
+    SELECT 'yellow' AS service, source_month, CAST(payment_type AS INTEGER) AS pt FROM yellow_trips
+    UNION ALL
+    SELECT 'green', source_month, CAST(payment_type AS INTEGER) FROM green_trips
+),
+c AS (
+    SELECT service, source_month, count(*) AS trips,
+           count(*) FILTER (WHERE pt = 1) AS card_trips, count(*) FILTER (WHERE pt = 2) AS cash_trips,
+           count(*) FILTER (WHERE pt NOT IN (0, 1, 2)) AS other_trips,
+           count(*) FILTER (WHERE pt IS NULL OR pt = 0) AS unknown_trips
+    FROM t GROUP BY 1, 2
+)
+SELECT service, source_month, trips, card_trips, cash_trips, other_trips, unknown_trips,
+       card_trips / trips AS card_share, cash_trips / trips AS cash_share,
+       other_trips / trips AS other_share, unknown_trips / trips AS unknown_share
+FROM c"""
+
+CAB_ZONE_PAIR_FLOWS_SQL = """
+WITH t AS (
+    SELECT 'yellow' AS service, tpep_pickup_datetime AS pickup_datetime, CAST(PULocationID AS INTEGER) AS PULocationID,
+           CAST(DOLocationID AS INTEGER) AS DOLocationID
+    FROM yellow_trips
+    UNION ALL
+    SELECT 'green', lpep_pickup_datetime, CAST(PULocationID AS INTEGER), CAST(DOLocationID AS INTEGER) FROM green_trips
+),
+f AS (
+    SELECT service, CAST(year(pickup_datetime) AS INTEGER) AS year, PULocationID, DOLocationID, count(*) AS trips
+    FROM t
+    WHERE pickup_datetime >= TIMESTAMP '2017-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2024-01-01 00:00:00'
+    GROUP BY 1, 2, 3, 4
+)
+SELECT f.service, f.year, f.PULocationID, f.DOLocationID, p.Borough AS PU_borough, p.Zone AS PU_zone,
+       d.Borough AS DO_borough, d.Zone AS DO_zone, f.trips
+FROM f
+LEFT JOIN zone_lookup p ON p.LocationID = f.PULocationID
+LEFT JOIN zone_lookup d ON d.LocationID = f.DOLocationID"""

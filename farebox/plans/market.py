@@ -149,6 +149,33 @@ def zone_activity_scorecard(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def monthly_tip_share_of_fare(spark: SparkSession, root: str) -> DataFrame:
+    """Per service (yellow, green, each ride-hail company) and pickup month: tips as a share of fares.
+
+    A trip counts when its fare is positive and its tip is recorded and not
+    negative, so refunds and reversed tips are left out; pickups from 2017 to
+    2023. The cab fare is ``fare_amount``, the ride-hail fare
+    ``base_passenger_fare``. ``tip_share`` is summed tips over summed fares.
+    Cab tips paid in cash are not recorded by the meter, so cab shares are
+    lower bounds. Each service is reduced to the keys and the two amounts
+    before the union, and one aggregate with partial sums gives every month.
+    """
+    lo, hi = ts("2017-01-01 00:00:00"), ts("2024-01-01 00:00:00")
+    cabs = read_cab_trips(spark, root).select(
+        "service", "pickup_datetime", F.col("fare_amount").alias("fare"), F.col("tip_amount").alias("tip")
+    )
+    rides = read_ride_hail(spark, root).filter(is_listed_vendor()).select(
+        company_of().alias("service"), "pickup_datetime", F.col("base_passenger_fare").alias("fare"), F.col("tips").alias("tip")
+    )
+    kept = cabs.unionByName(rides).filter(
+        (F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi) & (F.col("fare") > 0) & (F.col("tip") >= 0)
+    )
+    g = kept.groupBy(
+        "service", F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month")
+    ).agg(F.count(F.lit(1)).alias("trips"), F.sum("fare").alias("fares"), F.sum("tip").alias("tips"))
+    return g.withColumn("tip_share", F.try_divide(F.col("tips"), F.col("fares")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PICKUPS_CTE = """
@@ -224,3 +251,21 @@ SELECT z.LocationID, z.Zone, z.Borough,
                  AND (rh.shared_request_flag = 'Y' OR rh.shared_match_flag = 'Y')), 0) AS shared_dropoffs,
        (SELECT avg(tips) FROM rh WHERE rh.start_zone = z.LocationID) AS avg_tip
 FROM zone_lookup z"""
+
+MONTHLY_TIP_SHARE_OF_FARE_SQL = """
+WITH t AS (
+    SELECT 'yellow' AS service, tpep_pickup_datetime AS pickup_datetime, fare_amount AS fare, tip_amount AS tip
+    FROM yellow_trips
+    UNION ALL
+    SELECT 'green', lpep_pickup_datetime, fare_amount, tip_amount FROM green_trips
+    UNION ALL
+    SELECT CASE vendor_id WHEN 'HV0002' THEN 'juno' WHEN 'HV0003' THEN 'uber' WHEN 'HV0004' THEN 'via' ELSE 'lyft' END,
+           pickup_datetime, base_passenger_fare, tips
+    FROM ride_hail_trips WHERE vendor_id IN ('HV0002', 'HV0003', 'HV0004', 'HV0005')
+)
+SELECT service, CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month,
+       count(*) AS trips, sum(fare) AS fares, sum(tip) AS tips, sum(tip) / sum(fare) AS tip_share
+FROM t
+WHERE pickup_datetime >= TIMESTAMP '2017-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2024-01-01 00:00:00'
+  AND fare > 0 AND tip >= 0
+GROUP BY 1, 2, 3"""

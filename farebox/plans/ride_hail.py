@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.calendar import day_name, month_name, weekday
+from farebox.functions.calendar import day_name, month_name, trip_seconds, weekday
 from farebox.functions.numeric import round_half_away
 from farebox.functions.vendors import LISTED_VENDORS, company_display_name, is_shared
 from farebox.operators.cleaning import listed_vendor_trips, long_trips, shared_trips
@@ -489,6 +489,30 @@ def approx_trip_time_quantiles(spark: SparkSession, root: str, accuracy: int = 1
     return g.select("vendor_id", "trips", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
+def ride_hail_wait_time(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Rider wait (pickup minus request, wall-clock seconds) per company, pickup zone and request hour.
+
+    Trips of the four known companies with both times and a wait of zero or
+    more; a pickup recorded before its request is a clock error and left out.
+    ``avg_wait`` is the exact mean; ``p50_wait`` and ``p90_wait`` come from a
+    mergeable quantile sketch, so a zone holding a large share of all trips
+    is summarised on every task and only sketches cross the shuffle.
+    """
+    wait = trip_seconds("request_datetime", "pickup_datetime")
+    t = listed(spark, root).select(
+        "company", "start_zone", F.hour("request_datetime").alias("hour"), wait.alias("wait")
+    ).filter(F.col("wait") >= 0)
+    g = t.groupBy("company", "start_zone", "hour").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("wait").alias("avg_wait"),
+        F.percentile_approx("wait", [0.5, 0.9], accuracy).alias("q"),
+    )
+    return g.select(
+        "company", "start_zone", "hour", "trips", "avg_wait",
+        F.col("q")[0].cast("bigint").alias("p50_wait"), F.col("q")[1].cast("bigint").alias("p90_wait"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Trips of the four known companies, with the company name.

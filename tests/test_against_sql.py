@@ -21,6 +21,8 @@ CASES = [
     (cab.cab_zone_map_metrics, cab.CAB_ZONE_MAP_METRICS_SQL),
     (cab.cab_trips_with_zones, cab.CAB_TRIPS_WITH_ZONES_SQL),
     (cab.cab_trip_ingest, cab.CAB_TRIP_INGEST_SQL),
+    (cab.cab_payment_mix, cab.CAB_PAYMENT_MIX_SQL),
+    (cab.cab_zone_pair_flows, cab.CAB_ZONE_PAIR_FLOWS_SQL),
     (zones.zone_lookup_load, zones.ZONE_LOOKUP_LOAD_SQL),
     (zones.zone_names_dedup, zones.ZONE_NAMES_DEDUP_SQL),
     (zones.zone_shapes_load, zones.ZONE_SHAPES_LOAD_SQL),
@@ -75,6 +77,7 @@ CASES = [
     (market.vendor_market_share, market.VENDOR_MARKET_SHARE_SQL),
     (market.shared_trip_share_by_zone, market.SHARED_TRIP_SHARE_BY_ZONE_SQL),
     (market.borough_monthly_pickups, market.BOROUGH_MONTHLY_PICKUPS_SQL),
+    (market.monthly_tip_share_of_fare, market.MONTHLY_TIP_SHARE_OF_FARE_SQL),
     (quality.source_coverage, quality.SOURCE_COVERAGE_SQL),
     (quality.stray_trips_report, quality.STRAY_TRIPS_REPORT_SQL),
     (quality.duplicate_trips_report, quality.DUPLICATE_TRIPS_REPORT_SQL),

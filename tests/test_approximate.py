@@ -85,3 +85,27 @@ def test_monthly_density_integrates_to_about_one(spark, small):
         g = g.sort_values("point")
         area = np.trapezoid(g.density.to_numpy(), g.x.to_numpy())
         assert area == pytest.approx(1.0, abs=0.02)
+
+
+def test_wait_time_counts_means_and_quantiles(spark, medium):
+    got = {(r["company"], r["start_zone"], r["hour"]): r for r in ride_hail.ride_hail_wait_time(spark, medium).collect()}
+    t = pq.read_table(
+        os.path.join(medium, "ride_hail_trips.parquet"),
+        columns=["vendor_id", "start_zone", "request_datetime", "pickup_datetime"],
+    ).to_pandas()
+    companies = {"HV0002": "juno", "HV0003": "uber", "HV0004": "via", "HV0005": "lyft"}
+    t = t[t.vendor_id.isin(list(companies))].copy()
+    t["wait"] = (t.pickup_datetime - t.request_datetime).dt.total_seconds()
+    t = t[t.wait >= 0]
+    t["company"] = t.vendor_id.map(companies)
+    t["hour"] = t.request_datetime.dt.hour
+    groups = t.groupby(["company", "start_zone", "hour"])
+    assert len(got) == groups.ngroups
+    for key, grp in groups:
+        r = got[key]
+        vals = np.sort(grp.wait.to_numpy())
+        assert r["trips"] == len(vals)
+        assert math.isclose(r["avg_wait"], vals.mean(), rel_tol=1e-9)
+        assert r["p50_wait"] <= r["p90_wait"]
+        for q, name in [(0.5, "p50_wait"), (0.9, "p90_wait")]:
+            assert _rank_ok(vals, r[name], q), (key, name)
