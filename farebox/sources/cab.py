@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.sources.tables import table_path
+from farebox.sources.tables import read_table
 
 # Service name -> (table name, timestamp column prefix).
 CAB_SERVICES = {"yellow": ("yellow_trips", "tpep_"), "green": ("green_trips", "lpep_")}
@@ -84,11 +84,15 @@ def scan_cab_files(spark: SparkSession, paths: Iterable[str], service: str) -> D
 
 
 def read_cab_trips(spark: SparkSession, root: str, services: Iterable[str] = ("yellow", "green")) -> DataFrame:
-    """Both fleets' trips from the data folder ``root`` as one canonical table."""
+    """Both fleets' trips from the data folder ``root`` as one canonical table.
+
+    ``root`` holds ``yellow_trips.parquet`` and ``green_trips.parquet``, or the
+    fleets' monthly files (see :func:`farebox.sources.tables.read_table`).
+    """
     frames = []
     for service in services:
         table, prefix = CAB_SERVICES[service]
-        frames.append(conform_cab(spark.read.parquet(table_path(root, table)), service, prefix))
+        frames.append(conform_cab(read_table(spark, root, table), service, prefix))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -1,69 +1,24 @@
-"""Monthly trip files as delivered, and the per-company store written by the ETL.
+"""Monthly trip files conformed to the canonical schemas, and the per-company store.
 
-Monthly files are named ``{service}_tripdata_{yyyy}-{MM}.parquet``. The month
-in the name is the file's ``source_month``; it is taken from each row's file
-path (``_metadata.file_path``), and files are chosen by name before any data
-is read. Files whose column types differ are read in separate scans, one per
-distinct footer schema, and conformed before the union.
+Monthly files are named ``{service}_tripdata_{yyyy}-{MM}.parquet``; see
+:mod:`farebox.sources.monthly` for how they are found and read. Here each
+distinct footer schema is conformed on its own before the union, so type
+drift never reaches the plan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.sources.cab import conform_cab
+from farebox.sources.monthly import list_paths, month_range, monthly_files, read_by_schema, select_months
 from farebox.sources.ride_hail import conform_ride_hail
 
-# Month in a monthly file name, e.g. ``yellow_tripdata_2019-01.parquet``.
-MONTH_IN_NAME = r"_tripdata_(\d{4})-(\d{2})\.parquet"
-
-
-def list_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths matching a Hadoop glob pattern (any file system Spark can read)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(p)
-    return sorted(str(s.getPath().toString()) for s in (found or []))
-
-
-def monthly_files(spark: SparkSession, folder: str, service: str) -> dict[dt.date, str]:
-    """The monthly files of ``service`` in ``folder``, keyed by the month in their name."""
-    out = {}
-    for path in list_paths(spark, f"{folder.rstrip('/')}/{service}_tripdata_*.parquet"):
-        m = re.search(MONTH_IN_NAME, path)
-        if m:
-            out[dt.date(int(m.group(1)), int(m.group(2)), 1)] = path
-    return out
-
-
-def month_range(first: str, last: str) -> list[dt.date]:
-    """Every first-of-month date from ``first`` to ``last`` inclusive (``yyyy-MM`` or ISO dates)."""
-    y, m = int(first[:4]), int(first[5:7])
-    y2, m2 = int(last[:4]), int(last[5:7])
-    months = []
-    while (y, m) <= (y2, m2):
-        months.append(dt.date(y, m, 1))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return months
-
-
-def _read_by_schema(spark: SparkSession, paths: Iterable[str]) -> list[DataFrame]:
-    """One scan per distinct footer schema, each with ``source_month`` from the file name."""
-    groups: dict[str, list[str]] = {}
-    for path in paths:
-        groups.setdefault(spark.read.parquet(path).schema.simpleString(), []).append(path)
-    month = F.to_date(
-        F.concat_ws("-", F.regexp_extract("_metadata.file_path", MONTH_IN_NAME, 1),
-                    F.regexp_extract("_metadata.file_path", MONTH_IN_NAME, 2)),
-        "yyyy-MM",
-    )
-    return [spark.read.parquet(*g).withColumn("source_month", month) for g in groups.values()]
+__all__ = ["list_paths", "month_range", "monthly_files", "read_vendor_store", "scan_monthly_files"]
 
 
 def scan_monthly_files(
@@ -75,13 +30,10 @@ def scan_monthly_files(
     months without a file are skipped and returned as the second element;
     any other read error fails.
     """
-    found = monthly_files(spark, folder, service)
-    wanted = sorted(found) if months is None else sorted(set(months))
-    missing = [m for m in wanted if m not in found]
-    paths = [found[m] for m in wanted if m in found]
-    if not paths:
+    files, missing = select_months(spark, folder, service, months)
+    if not files:
         raise FileNotFoundError(f"no {service} files for the requested months in {folder}")
-    frames = _read_by_schema(spark, paths)
+    frames = read_by_schema(spark, files, service)
     if service == "fhvhv":
         conformed = [conform_ride_hail(f) for f in frames]
     else:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from farebox.sources.tables import table_path
+from farebox.sources.tables import read_table
 
 # Canonical ride-hail trip columns and their types, in output order.
 RIDE_HAIL_COLUMNS = [
@@ -47,5 +47,5 @@ def conform_ride_hail(df: DataFrame) -> DataFrame:
 
 
 def read_ride_hail(spark: SparkSession, root: str) -> DataFrame:
-    """Ride-hail trips of the data folder ``root``."""
-    return conform_ride_hail(spark.read.parquet(table_path(root, "ride_hail_trips")))
+    """Ride-hail trips of the data folder ``root`` (the table, or the ``fhvhv`` monthly files)."""
+    return conform_ride_hail(read_table(spark, root, "ride_hail_trips"))

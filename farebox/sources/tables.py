@@ -1,9 +1,18 @@
-"""Locating and reading the Parquet tables of a data folder."""
+"""Locating and reading the tables of a data folder.
+
+A table is ``<root>/<name>.parquet`` (a file or a folder of files). Trip
+tables may instead be delivered as monthly files in ``root`` itself
+(``yellow_tripdata_2019-01.parquet`` and so on); when the table path is
+absent, those files are read, with ``source_month`` taken from their names.
+Every job therefore runs unchanged on either layout.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.sources.monthly import TRIP_FILE_SERVICES, list_paths, read_monthly_raw
+
 
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` under the data folder ``root`` (``<root>/<name>.parquet``)."""
@@ -11,5 +20,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one Parquet table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one table; Catalyst prunes columns and pushes filters into the scan.
+
+    A trip table without ``<root>/<name>.parquet`` is read from the monthly
+    files of its service in ``root``.
+    """
+    path = table_path(root, name)
+    if name in TRIP_FILE_SERVICES and not list_paths(spark, path):
+        return read_monthly_raw(spark, root, TRIP_FILE_SERVICES[name])[0]
+    return spark.read.parquet(path)
