@@ -10,12 +10,16 @@ into the same place, so no row is lost or doubled.
 Running counters use a stateful aggregation in update mode. Each micro-batch
 writes the groups it changed into its own ``batch_id=N`` folder (overwritten
 if the batch is replayed), and the current value of a group is its row in the
-highest batch. No watermark is set: rows arriving after later pickups still
-update their own group, which is what the batch reports count.
+highest batch. Every ``COMPACT_EVERY`` batches the current value of every
+group is also written as a snapshot, so reading the current values reads the
+newest complete snapshot and the batches after it, not the whole history. No
+watermark is set: rows arriving after later pickups still update their own
+group, which is what the batch reports count.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +29,7 @@ from farebox.functions.calendar import month_label
 from farebox.functions.vendors import company_of, is_listed_vendor, is_shared
 from farebox.operators.cleaning import clean_cab_trips
 from farebox.sources.cab import CAB_SERVICES, conform_cab
+from farebox.sources.monthly import list_paths
 from farebox.sources.ride_hail import RIDE_HAIL_COLUMNS, RIDE_HAIL_SCHEMA
 from farebox.sources.tables import table_path
 from farebox.streaming.sources import stream_table
@@ -40,37 +45,88 @@ def run_to_end(writer, checkpoint: str, path: str | None = None) -> None:
         raise q.exception()
 
 
-def changelog_writer(sink: str):
-    """foreachBatch function writing each micro-batch's updated groups to ``sink/batch_id=N``."""
+# Micro-batches between snapshots of the current values.
+COMPACT_EVERY = 20
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    return write
+def _log(base: str) -> str:
+    return f"{base}/changelog"
+
+
+def _snapshot(base: str, batch_id: int) -> str:
+    return f"{base}/snapshots/upto={batch_id}"
+
+
+def newest_snapshot(spark: SparkSession, base: str, upto: int | None = None) -> int | None:
+    """The highest batch with a completely written snapshot (at most ``upto``), or None."""
+    done = []
+    for path in list_paths(spark, f"{base}/snapshots/upto=*/_SUCCESS"):
+        m = re.search(r"/upto=(\d+)/_SUCCESS$", path)
+        if m and (upto is None or int(m.group(1)) <= upto):
+            done.append(int(m.group(1)))
+    return max(done, default=None)
 
 
-def latest_values(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str], schema) -> DataFrame:
-    """Current value of every group: its row from the highest batch in the changelog."""
-    try:
-        log = spark.read.parquet(sink)
-    except Exception as e:  # an empty stream writes no batch folder
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
+def current_values(spark: SparkSession, base: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """Every group's row from the highest batch, through batch ``upto`` (all batches when None).
+
+    Starts from the newest complete snapshot and reads only the changelog
+    batches after it; the changelog is partitioned by ``batch_id``, so older
+    batch folders are pruned, not scanned.
+    """
+    log = spark.read.parquet(_log(base))
+    snap = newest_snapshot(spark, base, upto)
+    if snap is not None:
+        log = log.filter(F.col("batch_id") > snap)
+    if upto is not None:
+        log = log.filter(F.col("batch_id") <= upto)
+    if snap is not None:
+        log = spark.read.parquet(_snapshot(base, snap)).withColumn("batch_id", F.lit(snap)).unionByName(log)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
     best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return best.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def changelog_writer(base: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY):
+    """foreachBatch function: write the batch's updated groups, and every ``compact_every`` batches a snapshot.
+
+    Both writes overwrite their own folder, so a replayed batch rewrites the
+    same output; a snapshot interrupted before its ``_SUCCESS`` marker is
+    never read.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{_log(base)}/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            current = current_values(batch.sparkSession, base, keys, upto=batch_id)
+            current.write.mode("overwrite").parquet(_snapshot(base, batch_id))
+
+    return write
+
+
+def latest_values(spark: SparkSession, base: str, keys: Sequence[str], schema) -> DataFrame:
+    """Current value of every group; an empty table of ``schema`` before the first batch."""
+    if not list_paths(spark, f"{_log(base)}/batch_id=*"):
+        return spark.createDataFrame([], schema)
+    return current_values(spark, base, keys)
+
+
 def running_aggregate(
-    spark: SparkSession, job: str, inputs: Sequence[str], stream: DataFrame, keys: Sequence, aggs: Sequence
+    spark: SparkSession,
+    job: str,
+    inputs: Sequence[str],
+    stream: DataFrame,
+    keys: Sequence,
+    aggs: Sequence,
+    compact_every: int = COMPACT_EVERY,
 ) -> str:
-    """Run a stateful ``groupBy(keys).agg(aggs)`` over ``stream`` to the end; return the changelog folder."""
+    """Run a stateful ``groupBy(keys).agg(aggs)`` over ``stream`` to the end; return the job folder."""
     base = job_folder(spark, job, *inputs)
-    sink = f"{base}/changelog"
     agg = stream.groupBy(*keys).agg(*aggs)
-    writer = agg.writeStream.outputMode("update").foreachBatch(changelog_writer(sink))
+    names = agg.columns[: len(keys)]
+    writer = agg.writeStream.outputMode("update").foreachBatch(changelog_writer(base, names, compact_every))
     run_to_end(writer, f"{base}/checkpoint")
-    return sink
+    return base
 
 
 def ride_hail_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +154,7 @@ def stream_ride_hail_ingest(spark: SparkSession, root: str, out: str | None = No
 def stream_tip_trend(spark: SparkSession, root: str) -> DataFrame:
     """Running tipped (> 0) and untipped (= 0) trip counts per company and source month."""
     rides = ride_hail_stream(spark, root).filter(is_listed_vendor()).withColumn("company", company_of())
-    sink = running_aggregate(
+    base = running_aggregate(
         spark,
         "tip_trend",
         [table_path(root, "ride_hail_trips")],
@@ -107,7 +163,7 @@ def stream_tip_trend(spark: SparkSession, root: str) -> DataFrame:
         [F.count_if(F.col("tips") > 0).alias("tip_count"), F.count_if(F.col("tips") == 0).alias("without_tip_count")],
     )
     cur = latest_values(
-        spark, sink, ["company", "source_month"], ["tip_count", "without_tip_count"],
+        spark, base, ["company", "source_month"],
         "company STRING, source_month DATE, tip_count BIGINT, without_tip_count BIGINT",
     )
     return cur.select(
@@ -118,7 +174,7 @@ def stream_tip_trend(spark: SparkSession, root: str) -> DataFrame:
 def stream_shared_trips_per_company(spark: SparkSession, root: str) -> DataFrame:
     """Running shared-ride trip counts per company and source month (0 when a company had none shared)."""
     rides = ride_hail_stream(spark, root).filter(is_listed_vendor()).withColumn("company", company_of())
-    sink = running_aggregate(
+    base = running_aggregate(
         spark,
         "shared_trips_per_company",
         [table_path(root, "ride_hail_trips")],
@@ -126,9 +182,7 @@ def stream_shared_trips_per_company(spark: SparkSession, root: str) -> DataFrame
         ["company", "source_month"],
         [F.count_if(is_shared()).alias("pickup_count")],
     )
-    cur = latest_values(
-        spark, sink, ["company", "source_month"], ["pickup_count"], "company STRING, source_month DATE, pickup_count BIGINT"
-    )
+    cur = latest_values(spark, base, ["company", "source_month"], "company STRING, source_month DATE, pickup_count BIGINT")
     return cur.select(
         "company", F.month("source_month").alias("month"), F.year("source_month").alias("year"), "pickup_count"
     )
@@ -137,7 +191,7 @@ def stream_shared_trips_per_company(spark: SparkSession, root: str) -> DataFrame
 def stream_zone_hourly_pickups(spark: SparkSession, root: str) -> DataFrame:
     """Hourly pickups per pickup zone (all licence ids), late and stray rows counted in their own hour."""
     rides = ride_hail_stream(spark, root).filter(F.col("pickup_datetime").isNotNull())
-    sink = running_aggregate(
+    base = running_aggregate(
         spark,
         "zone_hourly_pickups",
         [table_path(root, "ride_hail_trips")],
@@ -145,14 +199,11 @@ def stream_zone_hourly_pickups(spark: SparkSession, root: str) -> DataFrame:
         ["start_zone", F.window("pickup_datetime", "1 hour").alias("w")],
         [F.count(F.lit(1)).alias("trips")],
     )
-    try:
-        log = spark.read.parquet(sink).select("start_zone", F.col("w.start").alias("window_start"), "trips", "batch_id")
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return spark.createDataFrame([], "start_zone INT, window_start TIMESTAMP_NTZ, trips BIGINT")
-        raise
-    best = log.groupBy("start_zone", "window_start").agg(F.max_by("trips", "batch_id").alias("trips"))
-    return best
+    cur = latest_values(
+        spark, base, ["start_zone", "w"],
+        "start_zone INT, w STRUCT<start: TIMESTAMP_NTZ, end: TIMESTAMP_NTZ>, trips BIGINT",
+    )
+    return cur.select("start_zone", F.col("w.start").alias("window_start"), "trips")
 
 
 def cab_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -170,10 +221,7 @@ def cab_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_cab_monthly_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Trip-weighted monthly cab metrics kept current as yellow and green files arrive."""
     clean = clean_cab_trips(cab_stream(spark, root)).withColumn("month_year", month_label("pickup_datetime"))
-    values = [
-        "trips", "avg_total_amount", "avg_fare_amount", "avg_tip_amount", "total_passenger_count", "avg_time_diff", "avg_speed",
-    ]
-    sink = running_aggregate(
+    base = running_aggregate(
         spark,
         "cab_monthly_metrics",
         [table_path(root, t) for t, _ in CAB_SERVICES.values()],
@@ -190,7 +238,7 @@ def stream_cab_monthly_metrics(spark: SparkSession, root: str) -> DataFrame:
         ],
     )
     return latest_values(
-        spark, sink, ["service", "month_year"], values,
+        spark, base, ["service", "month_year"],
         "service STRING, month_year STRING, trips BIGINT, avg_total_amount DOUBLE, avg_fare_amount DOUBLE, "
         "avg_tip_amount DOUBLE, total_passenger_count DOUBLE, avg_time_diff DOUBLE, avg_speed DOUBLE",
     )

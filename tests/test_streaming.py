@@ -68,3 +68,34 @@ def test_cab_stream_equals_weighted_batch(spark, small):
     got = jobs.stream_cab_monthly_metrics(spark, root)
     want = cab.cab_monthly_metrics_weighted(spark, small)
     assert rows_of(got) == rows_of(want)
+
+
+def test_counters_compact_into_snapshots_and_skip_unfinished_ones(spark, small):
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rides = spark.read.parquet(os.path.join(small, "ride_hail_trips.parquet")).select("vendor_id", "source_month")
+    months = sorted(r[0] for r in rides.select("source_month").distinct().collect())
+    for m in months[:5]:
+        rides.filter(F.col("source_month") == m).write.mode("append").parquet(src)
+
+    def run():
+        stream = spark.readStream.schema(rides.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        return jobs.running_aggregate(
+            spark, "compaction_check", [src], stream, ["vendor_id"], [F.count(F.lit(1)).alias("trips")], compact_every=2
+        )
+
+    base = run()
+    for m in months[5:]:
+        rides.filter(F.col("source_month") == m).write.mode("append").parquet(src)
+    base = run()
+    expected = rides.groupBy("vendor_id").agg(F.count(F.lit(1)).alias("trips"))
+    got = jobs.latest_values(spark, base, ["vendor_id"], "vendor_id STRING, trips BIGINT")
+    assert rows_of(got) == rows_of(expected)
+
+    newest = jobs.newest_snapshot(spark, base)
+    assert newest is not None and newest >= 3
+    # a snapshot folder without its completion marker, as a write stopped midway leaves it
+    unfinished = f"{base}/snapshots/upto={newest + 1000}"
+    spark.createDataFrame([("HV0003", 1)], "vendor_id STRING, trips BIGINT").write.parquet(unfinished)
+    os.remove(os.path.join(unfinished, "_SUCCESS"))
+    assert jobs.newest_snapshot(spark, base) == newest
+    assert rows_of(jobs.latest_values(spark, base, ["vendor_id"], "vendor_id STRING, trips BIGINT")) == rows_of(expected)
