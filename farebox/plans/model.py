@@ -11,6 +11,8 @@ it is checkpointed once, so the many passes of fitting never rescan trips.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -97,19 +99,24 @@ def fit_amount_models(rows: DataFrame, seed: int = SEED) -> dict[str, PipelineMo
 
     The training rows are put in one month-ordered partition so the forest's
     row sampling, and thus the model, repeats exactly for a given seed. They
-    are one row per month, so their number is bounded by the calendar.
+    are one row per month, so their number is bounded by the calendar. The
+    services' fits are independent, so they are submitted from separate
+    threads and their Spark jobs run side by side.
     """
-    models = {}
-    for service in CAB_SERVICES:
+
+    def fit(service: str) -> PipelineModel | None:
         train = (
             rows.filter((F.col("service") == service) & (F.col("split") == "train"))
             .repartition(1)
             .sortWithinPartitions("month_start")
         )
         if train.limit(1).count() == 0:
-            continue
-        models[service] = amount_pipeline(seed).fit(train)
-    return models
+            return None
+        return amount_pipeline(seed).fit(train)
+
+    with ThreadPoolExecutor(len(CAB_SERVICES)) as pool:
+        fitted = dict(zip(CAB_SERVICES, pool.map(fit, CAB_SERVICES)))
+    return {service: m for service, m in fitted.items() if m is not None}
 
 
 def cab_amount_model(spark: SparkSession, root: str, seed: int = SEED, out: str | None = None) -> DataFrame:
