@@ -109,3 +109,38 @@ def test_wait_time_counts_means_and_quantiles(spark, medium):
         assert r["p50_wait"] <= r["p90_wait"]
         for q, name in [(0.5, "p50_wait"), (0.9, "p90_wait")]:
             assert _rank_ok(vals, r[name], q), (key, name)
+
+
+def test_wait_time_on_odd_rows(spark):
+    import datetime as dt
+    import tempfile
+
+    from farebox.sources.ride_hail import RIDE_HAIL_SCHEMA
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t0 = dt.datetime(2021, 5, 3, 8, 0, 0)
+
+    def trip(vendor, zone, wait_s, request=t0):
+        return {"vendor_id": vendor, "request_datetime": request, "pickup_datetime": request + dt.timedelta(seconds=wait_s),
+                "dropoff_datetime": request + dt.timedelta(seconds=wait_s + 600), "start_zone": zone, "drop_zone": 1,
+                "trip_miles": 1.0, "trip_time": 600, "base_passenger_fare": 10.0, "tolls": 0.0, "tips": 0.0,
+                "driver_pay": 8.0, "shared_request_flag": "N", "shared_match_flag": "N", "wav_request_flag": "N",
+                "source_month": dt.date(2021, 5, 1)}
+
+    rows = [
+        trip("HV0003", 7, 120), trip("HV0003", 7, 120),  # an exact repeat counts twice
+        trip("HV0003", 7, 300),
+        trip("HV0003", 7, -30),  # picked up before the request: a clock error, left out
+        trip("HV0003 ", 7, 60), trip("hv0005", 7, 60), trip("HV0001", 7, 60),  # not one of the four companies
+        trip("HV0005", None, 0),  # no pickup zone: its own group
+        trip("HV0005", 7, 90, request=t0 + dt.timedelta(hours=15, minutes=59, seconds=59)),  # request hour 23
+    ]
+    spark.createDataFrame([tuple(r[f.name] for f in RIDE_HAIL_SCHEMA) for r in rows], RIDE_HAIL_SCHEMA).write.parquet(
+        f"{root}/ride_hail_trips.parquet"
+    )
+    got = {(r["company"], r["start_zone"], r["hour"]): r for r in ride_hail.ride_hail_wait_time(spark, root).collect()}
+    assert set(got) == {("uber", 7, 8), ("lyft", None, 8), ("lyft", 7, 23)}
+    uber = got[("uber", 7, 8)]
+    assert (uber["trips"], uber["avg_wait"], uber["p50_wait"], uber["p90_wait"]) == (3, 180.0, 120, 300)
+    assert (got[("lyft", None, 8)]["trips"], got[("lyft", None, 8)]["p90_wait"]) == (1, 0)
+    assert got[("lyft", 7, 23)]["avg_wait"] == 90.0
