@@ -27,6 +27,7 @@ from farebox.operators.cleaning import (
 from farebox.operators.joins import bounded_broadcast, with_zones
 from farebox.operators.reshape import share_of_total
 from farebox.sources.cab import read_cab_trips
+from farebox.sources.monthly import month_range
 from farebox.sources.sinks import check_row_counts, write_partitioned, write_report_csv
 from farebox.sources.zones import read_zone_lookup
 from farebox.plans.zones import zone_shapes_load
@@ -212,7 +213,8 @@ def zone_by_source(trips: DataFrame) -> DataFrame:
 
 def cab_zone_metrics_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Per cab source file from 2019 and pickup zone: rounded mean tip and trip time."""
-    return zone_by_source(zone_trips(read_cab_trips(spark, root)))
+    files = month_range("2019-01", "2023-12")
+    return zone_by_source(zone_trips(read_cab_trips(spark, root, months=files)))
 
 
 def cab_zone_map_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

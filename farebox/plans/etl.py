@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.calendar import weekday
 from farebox.functions.vendors import company_of, is_listed_vendor
+from farebox.sources.monthly import as_month
 from farebox.sources.ride_hail import RIDE_HAIL_COLUMNS, read_ride_hail
 from farebox.sources.sinks import check_row_counts, write_partitioned, write_report_csv
 from farebox.plans.ride_hail import company_month_grid
@@ -52,9 +53,8 @@ def ride_hail_time_etl(
     have no rows and lists them in ``out/_absent_months``, and checks the
     per-month row counts of what was written.
     """
-    rides = read_ride_hail(spark, root)
-    if months is not None:
-        rides = rides.filter(F.col("source_month").isin(*[F.lit(m).cast("date") for m in months]))
+    chosen = None if months is None else [as_month(m) for m in months]
+    rides = read_ride_hail(spark, root, chosen)
     result = with_calendar(rides)
     if out is None:
         return result

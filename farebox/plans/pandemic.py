@@ -10,6 +10,7 @@ shares and the displacement from that small table.
 
 from __future__ import annotations
 
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from farebox.operators.cleaning import ts
 from farebox.operators.joins import bounded_broadcast
 from farebox.operators.reshape import pivot_fixed, share_of_total
 from farebox.sources.cab import read_cab_trips
+from farebox.sources.monthly import as_month
 from farebox.sources.cases import read_daily_cases
 from farebox.sources.sinks import write_report_csv
 
@@ -29,8 +31,15 @@ AFTER_MONTHS = ("2020-03-01", "2020-04-01", "2020-05-01")
 CUTOFF = "2020-03-01 00:00:00"
 
 
-def yellow(spark: SparkSession, root: str) -> DataFrame:
-    return read_cab_trips(spark, root, services=("yellow",))
+def yellow(spark: SparkSession, root: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Yellow-cab trips, limited to the source months ``months`` (ISO dates) when given."""
+    chosen = None if months is None else [as_month(m) for m in months]
+    return read_cab_trips(spark, root, services=("yellow",), months=chosen)
+
+
+def spring_months(before: Sequence[str] = BEFORE_MONTHS, after: Sequence[str] = AFTER_MONTHS) -> list[str]:
+    """The source months the spring comparison reads."""
+    return list(before) + list(after)
 
 
 def _dates(months: Sequence[str]):
@@ -72,7 +81,7 @@ def monthly_trips_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def fare_by_hour_weekday(spark: SparkSession, root: str, months: Sequence[str] = ("2021-04-01",)) -> DataFrame:
     """Mean fare per pickup hour and weekday (1 = Sunday) over the chosen file months."""
-    t = yellow(spark, root).filter(F.col("source_month").isin(*_dates(months)) & F.col("pickup_datetime").isNotNull())
+    t = yellow(spark, root, months).filter(F.col("pickup_datetime").isNotNull())
     return t.groupBy(F.hour("pickup_datetime").alias("hour"), weekday("pickup_datetime").alias("day_of_week")).agg(
         F.avg("fare_amount").alias("avg_fare")
     )
@@ -195,7 +204,7 @@ def displacement_from_demand(demand: DataFrame) -> DataFrame:
 
 def period_stats(spark: SparkSession, root: str) -> DataFrame:
     """Trips, mean passengers and single-passenger trips of spring 2019 and spring 2020 files."""
-    return stats_from_cells(period_cells(yellow(spark, root)))
+    return stats_from_cells(period_cells(yellow(spark, root, spring_months())))
 
 
 def period_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +214,7 @@ def period_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def relative_demand(spark: SparkSession, root: str) -> DataFrame:
     """Share of each spring period's trips in each weekday-hour cell."""
-    return demand_from_cells(period_cells(yellow(spark, root)))
+    return demand_from_cells(period_cells(yellow(spark, root, spring_months())))
 
 
 def missing_months(trips: DataFrame, months: Sequence[str]) -> DataFrame:
@@ -225,7 +234,7 @@ def demand_displacement(spark: SparkSession, root: str, out: str | None = None)
     all derived from it and written as CSV reports; absent months are reported
     and skipped, any other read error fails the job.
     """
-    trips = yellow(spark, root)
+    trips = yellow(spark, root, spring_months())
     cells = period_cells(trips)
     if out is not None:
         base = out.rstrip("/")

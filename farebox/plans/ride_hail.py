@@ -12,6 +12,7 @@ company: the month grid needs no join at all.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Sequence
 
@@ -25,6 +26,7 @@ from farebox.operators.cleaning import listed_vendor_trips, long_trips, shared_t
 from farebox.operators.joins import bounded_broadcast, with_zone_names, zone_map_table
 from farebox.operators.reshape import pivot_fixed, top_per_group
 from farebox.plans.zones import dedup_zone_names, shape_zone_names, zone_shapes_load
+from farebox.sources.monthly import months_of_years
 from farebox.sources.ride_hail import read_ride_hail
 from farebox.sources.sinks import write_report_csv
 from farebox.sources.zones import read_zone_names
@@ -35,9 +37,9 @@ WEEKS_PER_MONTH = 4.3
 DAYS_PER_MONTH = 30.4
 
 
-def listed(spark: SparkSession, root: str) -> DataFrame:
-    """Trips of the four known companies, with ``company``."""
-    return listed_vendor_trips(read_ride_hail(spark, root))
+def listed(spark: SparkSession, root: str, months: Sequence[dt.date] | None = None) -> DataFrame:
+    """Trips of the four known companies, with ``company``; only source ``months`` when given."""
+    return listed_vendor_trips(read_ride_hail(spark, root, months))
 
 
 def _maybe_write(df: DataFrame, out: str | None, sort_by: Sequence[str]) -> DataFrame:
@@ -164,7 +166,7 @@ def shared_drop_zone_map(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_tips(spark: SparkSession, root: str, years: Sequence[int] = (2019,)) -> DataFrame:
     """Mean tip per source file, drop zone, vendor and pickup day, for files of ``years``."""
-    t = listed(spark, root).filter(F.year("source_month").isin(*years))
+    t = listed(spark, root, months_of_years(years))
     return t.groupBy("source_month", "drop_zone", "vendor_id", F.to_date("pickup_datetime").alias("date")).agg(
         F.avg("tips").alias("tips")
     )

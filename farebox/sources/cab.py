@@ -9,6 +9,7 @@ so everything downstream sees one schema with a ``service`` column.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,16 +84,22 @@ def scan_cab_files(spark: SparkSession, paths: Iterable[str], service: str) -> D
     return out
 
 
-def read_cab_trips(spark: SparkSession, root: str, services: Iterable[str] = ("yellow", "green")) -> DataFrame:
+def read_cab_trips(
+    spark: SparkSession,
+    root: str,
+    services: Iterable[str] = ("yellow", "green"),
+    months: Iterable[dt.date] | None = None,
+) -> DataFrame:
     """Both fleets' trips from the data folder ``root`` as one canonical table.
 
     ``root`` holds ``yellow_trips.parquet`` and ``green_trips.parquet``, or the
     fleets' monthly files (see :func:`farebox.sources.tables.read_table`).
+    ``months`` limits the read to those source months.
     """
     frames = []
     for service in services:
         table, prefix = CAB_SERVICES[service]
-        frames.append(conform_cab(read_table(spark, root, table), service, prefix))
+        frames.append(conform_cab(read_table(spark, root, table, months), service, prefix))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -87,6 +87,16 @@ def month_range(first: str, last: str) -> list[dt.date]:
     return months
 
 
+def as_month(text: str) -> dt.date:
+    """First day of the month named by ``yyyy-MM`` or an ISO date (``yyyy-MM-dd``)."""
+    return dt.date(int(text[:4]), int(text[5:7]), 1)
+
+
+def months_of_years(years: Iterable[int]) -> list[dt.date]:
+    """Every first-of-month date of the given years."""
+    return [dt.date(y, m, 1) for y in sorted(set(years)) for m in range(1, 13)]
+
+
 def _file_month() -> F.Column:
     path = F.col("_metadata.file_path")
     return F.to_date(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -46,6 +49,9 @@ def conform_ride_hail(df: DataFrame) -> DataFrame:
     return df.select(*[df[names[n.lower()]].try_cast(t).alias(n) for n, t in RIDE_HAIL_COLUMNS])
 
 
-def read_ride_hail(spark: SparkSession, root: str) -> DataFrame:
-    """Ride-hail trips of the data folder ``root`` (the table, or the ``fhvhv`` monthly files)."""
-    return conform_ride_hail(read_table(spark, root, "ride_hail_trips"))
+def read_ride_hail(spark: SparkSession, root: str, months: Iterable[dt.date] | None = None) -> DataFrame:
+    """Ride-hail trips of the data folder ``root`` (the table, or the ``fhvhv`` monthly files).
+
+    ``months`` limits the read to those source months.
+    """
+    return conform_ride_hail(read_table(spark, root, "ride_hail_trips", months))

@@ -9,9 +9,13 @@ Every job therefore runs unchanged on either layout.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.sources.monthly import TRIP_FILE_SERVICES, list_paths, read_monthly_raw
+from farebox.sources.monthly import TRIP_FILE_SERVICES, list_paths, read_monthly_raw, select_months
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,13 +23,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, months: Iterable[dt.date] | None = None) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan.
 
     A trip table without ``<root>/<name>.parquet`` is read from the monthly
-    files of its service in ``root``.
+    files of its service in ``root``. ``months`` keeps only rows of those
+    source months: monthly files of other months are never opened, and on a
+    table the condition is pushed into the Parquet scan, which skips row
+    groups whose month statistics exclude it.
     """
     path = table_path(root, name)
     if name in TRIP_FILE_SERVICES and not list_paths(spark, path):
-        return read_monthly_raw(spark, root, TRIP_FILE_SERVICES[name])[0]
-    return spark.read.parquet(path)
+        service = TRIP_FILE_SERVICES[name]
+        chosen = months
+        if months is not None and not select_months(spark, root, service, months)[0]:
+            chosen = None  # no file of those months: the filter below leaves an empty table
+        df = read_monthly_raw(spark, root, service, chosen)[0]
+    else:
+        df = spark.read.parquet(path)
+    if months is not None:
+        df = df.filter(F.col("source_month").isin(*[F.lit(m) for m in sorted(set(months))]))
+    return df

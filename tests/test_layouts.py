@@ -10,6 +10,7 @@ under the names the city publishes.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pyarrow as pa
@@ -86,3 +87,14 @@ def test_monthly_read_widens_drifting_types_and_renames_ride_hail_columns(spark,
     rides = dict(read_table(spark, monthly_root, "ride_hail_trips").dtypes)
     assert yellow["passenger_count"] == "double" and yellow["source_month"] == "date"
     assert {"vendor_id", "start_zone", "drop_zone"} <= set(rides) and "hvfhs_license_num" not in rides
+
+
+def test_month_limited_jobs_open_only_their_monthly_files(spark, monthly_root):
+    def months_read(df):
+        return sorted({re.search(r"_tripdata_(\d{4}-\d{2})", f).group(1) for f in df.inputFiles()})
+
+    spring = months_read(pandemic.demand_displacement(spark, monthly_root))
+    assert spring and set(spring) <= {"2019-03", "2019-04", "2019-05", "2020-03", "2020-04", "2020-05"}
+    assert months_read(pandemic.fare_by_hour_weekday(spark, monthly_root)) == ["2021-04"]
+    assert {m[:4] for m in months_read(ride_hail.daily_tips(spark, monthly_root))} == {"2019"}
+    assert min(months_read(cab.cab_zone_metrics_by_source(spark, monthly_root))) >= "2019-01"

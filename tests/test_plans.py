@@ -63,3 +63,12 @@ def test_flagship_pushes_time_bounds_and_prunes_columns(spark, small):
     reads = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert len(reads) == 2
     assert not [r for r in reads if "VendorID" in r or "store_and_fwd_flag" in r or "payment_type" in r]
+
+
+def test_file_month_limits_reach_the_scan(spark, small):
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        ride_hail.daily_tips(spark, small).explain("formatted")
+        pandemic.period_stats(spark, small).explain("formatted")
+    pushed = [line for line in buf.getvalue().splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) == 2 and all("source_month" in line for line in pushed), pushed
