@@ -18,6 +18,17 @@ from pyspark.sql import functions as F
 from farebox.sources.monthly import TRIP_FILE_SERVICES, list_paths, read_monthly_raw, select_months
 
 
+def has_table(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether ``<root>/<name>.parquet`` exists."""
+    return bool(list_paths(spark, table_path(root, name)))
+
+
+def delivered_file(spark: SparkSession, root: str, file_name: str) -> str | None:
+    """Path of ``<root>/<file_name>`` if it exists, else None."""
+    path = f"{root.rstrip('/')}/{file_name}"
+    return path if list_paths(spark, path) else None
+
+
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` under the data folder ``root`` (``<root>/<name>.parquet``)."""
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -9,11 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.sources.tables import table_path
+from farebox.sources.tables import delivered_file, has_table, table_path
+
+# Names of the zone lookup and the zone shapes as the city publishes them.
+ZONE_LOOKUP_FILE = "taxi_zone_lookup.csv"
+ZONE_SHAPES_FILE = "taxi_zones.geojson"
 
 
 def read_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Zone lookup with an integer ``LocationID``; ``NA`` and ``N/A`` stay strings."""
+    """Zone lookup with an integer ``LocationID``; ``NA`` and ``N/A`` stay strings.
+
+    Read from ``zone_lookup.parquet``, or else from the published lookup CSV.
+    """
+    if not has_table(spark, root, "zone_lookup"):
+        path = delivered_file(spark, root, ZONE_LOOKUP_FILE)
+        if path is not None:
+            return read_zone_lookup_csv(spark, path)
     df = spark.read.parquet(table_path(root, "zone_lookup"))
     return df.select(
         F.col("LocationID").try_cast("int").alias("LocationID"),
@@ -46,7 +57,14 @@ def read_zone_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_zone_shapes(spark: SparkSession, root: str) -> DataFrame:
-    """Zone shapes with the id as text, exactly as stored (geometry is WKT text)."""
+    """Zone shapes with the id as text, exactly as stored (geometry is WKT or GeoJSON text).
+
+    Read from ``zone_shapes.parquet``, or else from the published GeoJSON file.
+    """
+    if not has_table(spark, root, "zone_shapes"):
+        path = delivered_file(spark, root, ZONE_SHAPES_FILE)
+        if path is not None:
+            return read_zone_geojson(spark, path)
     return spark.read.parquet(table_path(root, "zone_shapes")).select("location_id", "zone", "geometry")
 
 

@@ -9,6 +9,7 @@ under the names the city publishes.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import tempfile
@@ -98,3 +99,46 @@ def test_month_limited_jobs_open_only_their_monthly_files(spark, monthly_root):
     assert months_read(pandemic.fare_by_hour_weekday(spark, monthly_root)) == ["2021-04"]
     assert {m[:4] for m in months_read(ride_hail.daily_tips(spark, monthly_root))} == {"2019"}
     assert min(months_read(cab.cab_zone_metrics_by_source(spark, monthly_root))) >= "2019-01"
+
+
+def _write_delivered_side_files(src: str, dest: str) -> None:
+    lookup = pq.read_table(os.path.join(src, "zone_lookup.parquet")).to_pandas()
+    lookup.to_csv(os.path.join(dest, "taxi_zone_lookup.csv"), index=False)
+    cases = pq.read_table(os.path.join(src, "daily_cases.parquet")).to_pandas()
+    cases["CASE_COUNT"] = cases["CASE_COUNT"].astype("Int64")  # whole numbers, blank when missing
+    cases["PROBABLE_CASE_COUNT"] = 0  # the published file carries more columns after the first two
+    cases.to_csv(os.path.join(dest, "cases-by-day.csv"), index=False)
+    shapes = pq.read_table(os.path.join(src, "zone_shapes.parquet")).to_pylist()
+    features = [
+        {"type": "Feature", "properties": {"location_id": r["location_id"], "zone": r["zone"]}, "geometry": r["geometry"]}
+        for r in shapes
+    ]
+    with open(os.path.join(dest, "taxi_zones.geojson"), "w", encoding="utf-8") as f:
+        json.dump({"type": "FeatureCollection", "features": features}, f, indent=1)
+    pq.write_table(pq.read_table(os.path.join(src, "zone_names.parquet")), os.path.join(dest, "zone_names.parquet"))
+
+
+@pytest.fixture(scope="module")
+def delivered_root(small) -> str:
+    dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_monthly_layout(small, dest)
+    for table in SIDE_TABLES:
+        os.remove(os.path.join(dest, f"{table}.parquet"))
+    _write_delivered_side_files(small, dest)
+    return dest
+
+
+SIDE_JOBS = [
+    pandemic.fares_with_cases,
+    pandemic.monthly_cases,
+    market.borough_monthly_pickups,
+    market.zone_activity_scorecard,
+    ride_hail.top_shared_zone,
+    ride_hail.longest_trip_zone_overall,
+    cab.cab_zone_map_metrics,
+]
+
+
+@pytest.mark.parametrize("job", SIDE_JOBS, ids=[j.__name__ for j in SIDE_JOBS])
+def test_delivered_side_files_give_the_table_results(spark, small, delivered_root, job):
+    assert rows_of(job(spark, delivered_root)) == rows_of(job(spark, small))
