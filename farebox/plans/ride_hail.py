@@ -491,14 +491,16 @@ def approx_trip_time_quantiles(spark: SparkSession, root: str, accuracy: int = 1
     return g.select("vendor_id", "trips", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def ride_hail_wait_time(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+def ride_hail_wait_time(spark: SparkSession, root: str, accuracy: int = 1_000) -> DataFrame:
     """Rider wait (pickup minus request, wall-clock seconds) per company, pickup zone and request hour.
 
     Trips of the four known companies with both times and a wait of zero or
     more; a pickup recorded before its request is a clock error and left out.
     ``avg_wait`` is the exact mean; ``p50_wait`` and ``p90_wait`` come from a
     mergeable quantile sketch, so a zone holding a large share of all trips
-    is summarised on every task and only sketches cross the shuffle.
+    is summarised on every task and only sketches cross the shuffle. There is
+    one sketch per company, zone and hour (tens of thousands), so the default
+    rank error is 1/``accuracy`` = 0.1%, which keeps each task's sketches small.
     """
     wait = trip_seconds("request_datetime", "pickup_datetime")
     t = listed(spark, root).select(

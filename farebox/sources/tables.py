@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, root: str, name: str, months: Iterable[dt.da
     groups whose month statistics exclude it.
     """
     path = table_path(root, name)
-    if name in TRIP_FILE_SERVICES and not list_paths(spark, path):
+    if name in TRIP_FILE_SERVICES and not has_table(spark, root, name):
         service = TRIP_FILE_SERVICES[name]
         chosen = months
         if months is not None and not select_months(spark, root, service, months)[0]:
