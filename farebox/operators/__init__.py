@@ -14,7 +14,7 @@ from farebox.operators.cleaning import (
     within_dates,
 )
 from farebox.operators.joins import bounded_broadcast, with_zone_names, with_zones
-from farebox.operators.reshape import pivot_fixed, share_of_total, top_per_group
+from farebox.operators.reshape import pivot_fixed, report_order, share_of_total, top_per_group
 
 __all__ = [
     "CLEAN_REQUIRED_COLUMNS",
@@ -27,6 +27,7 @@ __all__ = [
     "pivot_fixed",
     "plausible_speed",
     "positive_trips",
+    "report_order",
     "share_of_total",
     "shared_trips",
     "top_per_group",

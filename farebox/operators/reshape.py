@@ -51,3 +51,13 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], pay
     keyed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(p) for p in payload])
     best = df.groupBy(*by).agg(F.max(keyed).alias("_best"))
     return best.select(*by, *[F.col(f"_best.{p}").alias(p) for p in payload])
+
+
+def report_order(df: DataFrame, *cols) -> DataFrame:
+    """Order a report-sized aggregate by ``cols`` in a single task.
+
+    Only for results bounded by their keys (months, rate codes, zones), never
+    for trip-level data: one task sorts every row, which spares the sampling
+    pass and the shuffle that a global ``orderBy`` plans for data of any size.
+    """
+    return df.coalesce(1).sortWithinPartitions(*cols)

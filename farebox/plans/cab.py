@@ -25,7 +25,7 @@ from farebox.operators.cleaning import (
     within_dates,
 )
 from farebox.operators.joins import bounded_broadcast, with_zones
-from farebox.operators.reshape import share_of_total
+from farebox.operators.reshape import report_order, share_of_total
 from farebox.sources.cab import read_cab_trips
 from farebox.sources.monthly import month_range
 from farebox.sources.sinks import check_row_counts, write_partitioned, write_report_csv
@@ -82,7 +82,7 @@ def cab_monthly_metrics(spark: SparkSession, root: str, out: str | None = None)
     """
     by_source = cab_monthly_metrics_by_source(spark, root)
     if out is None:
-        return combine_monthly(by_source).orderBy("service", "month_year")
+        return report_order(combine_monthly(by_source), "service", "month_year")
     partials = f"{out.rstrip('/')}/partials"
     write_partitioned(by_source, partials, ["service", "source_month"], fmt="csv", replace_all=True, cluster=True)
     stored = spark.read.csv(
@@ -93,7 +93,7 @@ def cab_monthly_metrics(spark: SparkSession, root: str, out: str | None = None)
     )
     final = combine_monthly(stored)
     write_report_csv(final, f"{out.rstrip('/')}/final", sort_by=["month_year"], partition_by=["service"])
-    return final.orderBy("service", "month_year")
+    return report_order(final, "service", "month_year")
 
 
 def cab_monthly_metrics_weighted(spark: SparkSession, root: str) -> DataFrame:
@@ -117,9 +117,8 @@ def cab_monthly_metrics_weighted(spark: SparkSession, root: str) -> DataFrame:
 def chronological(monthly: DataFrame) -> DataFrame:
     """Add ``month_start`` from the ``M-yyyy`` label and order by service, then date."""
     cols = [c for c in monthly.columns if c not in ("service", "month_year")]
-    return monthly.select(
-        "service", month_start_from_label("month_year").alias("month_start"), "month_year", *cols
-    ).orderBy("service", "month_start")
+    out = monthly.select("service", month_start_from_label("month_year").alias("month_start"), "month_year", *cols)
+    return report_order(out, "service", "month_start")
 
 
 def cab_monthly_chronological(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +169,7 @@ def cab_rate_code_metrics(spark: SparkSession, root: str, out: str | None = None
     final = combine_rate_codes(by_source)
     if out is not None:
         write_report_csv(final, f"{out.rstrip('/')}/final", sort_by=["RatecodeID"], partition_by=["service"])
-    return final.orderBy("service", "RatecodeID")
+    return report_order(final, "service", "RatecodeID")
 
 
 def rate_code_tip_share(spark: SparkSession, root: str) -> DataFrame:

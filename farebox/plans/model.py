@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.calendar import month_start_from_label
+from farebox.operators.reshape import report_order
 from farebox.plans.cab import MONTHLY_BY_SOURCE_CTE, cab_monthly_metrics_by_source, combine_monthly
 from farebox.sources.cab import CAB_SERVICES
 from farebox.sources.sinks import write_report_csv
@@ -141,7 +142,7 @@ def cab_amount_model(spark: SparkSession, root: str, seed: int = SEED, out: str
         preds = preds.unionByName(f)
     if out is not None:
         write_report_csv(preds.drop("month_start"), out, sort_by=["month_year"], partition_by=["service", "split"])
-    return preds.orderBy("service", "month_start").drop("month_start")
+    return report_order(preds, "service", "month_start").drop("month_start")
 
 
 def model_error(preds: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from farebox.functions.numeric import round_half_away
 from farebox.functions.vendors import LISTED_VENDORS, company_display_name, is_shared
 from farebox.operators.cleaning import listed_vendor_trips, long_trips, shared_trips
 from farebox.operators.joins import bounded_broadcast, with_zone_names, zone_map_table
-from farebox.operators.reshape import pivot_fixed, top_per_group
+from farebox.operators.reshape import pivot_fixed, report_order, top_per_group
 from farebox.plans.zones import dedup_zone_names, shape_zone_names, zone_shapes_load
 from farebox.sources.monthly import months_of_years
 from farebox.sources.ride_hail import read_ride_hail
@@ -120,11 +120,10 @@ def shared_trips_per_company(spark: SparkSession, root: str, out: str | None = N
 def shared_company_growth(spark: SparkSession, root: str) -> DataFrame:
     """Monthly shared-ride counts per company as a dated series in time order."""
     a = shared_trips_per_company(spark, root)
-    return (
-        a.groupBy("company", F.make_date("year", "month", F.lit(1)).alias("month_start"))
-        .agg(F.sum("pickup_count").cast("bigint").alias("pickup_count"))
-        .orderBy("company", "month_start")
+    g = a.groupBy("company", F.make_date("year", "month", F.lit(1)).alias("month_start")).agg(
+        F.sum("pickup_count").cast("bigint").alias("pickup_count")
     )
+    return report_order(g, "company", "month_start")
 
 
 def shared_rush_hours(spark: SparkSession, root: str, weeks: float = WEEKS_PER_MONTH, out: str | None = None) -> DataFrame:

@@ -132,3 +132,18 @@ def test_validate_unique_ids_rejects_repeats_and_nulls(spark):
         validate_unique_ids(spark.createDataFrame([(1,), (1,)], "LocationID INT"), "LocationID")
     with pytest.raises(ValueError):
         validate_unique_ids(spark.createDataFrame([(1,), (None,)], "LocationID INT"), "LocationID")
+
+
+def test_reports_come_back_in_report_order(spark, small):
+    from farebox.plans import cab, model, ride_hail
+
+    monthly = [(r["service"], r["month_year"]) for r in cab.cab_monthly_metrics(spark, small).collect()]
+    assert monthly == sorted(monthly) and len(monthly) > 12
+    codes = [(r["service"], r["RatecodeID"]) for r in cab.cab_rate_code_metrics(spark, small).collect()]
+    assert codes == sorted(codes, key=lambda k: (k[0], -1 if k[1] is None else k[1]))
+    dated = [(r["service"], r["month_start"]) for r in cab.cab_monthly_chronological(spark, small).collect()]
+    assert dated == sorted(dated, key=lambda k: (k[0], k[1] is not None, k[1]))
+    growth = [(r["company"], r["month_start"]) for r in ride_hail.shared_company_growth(spark, small).collect()]
+    assert growth == sorted(growth)
+    preds = [r["service"] for r in model.cab_amount_model(spark, small).collect()]
+    assert preds == sorted(preds)
