@@ -120,8 +120,15 @@ def running_aggregate(
     aggs: Sequence,
     compact_every: int = COMPACT_EVERY,
 ) -> str:
-    """Run a stateful ``groupBy(keys).agg(aggs)`` over ``stream`` to the end; return the job folder."""
-    base = job_folder(spark, job, *inputs)
+    """Run a stateful ``groupBy(keys).agg(aggs)`` over ``stream`` to the end; return the job folder.
+
+    The folder is keyed by the inputs, the stream's schema and the text of the
+    keys and aggregates, so a rerun of the same job resumes its state, while a
+    job whose state would no longer fit (other columns or aggregates) starts
+    from a fresh folder instead of failing on the old checkpoint.
+    """
+    signature = [stream.schema.simpleString(), *[str(k) for k in keys], *[str(a) for a in aggs]]
+    base = job_folder(spark, job, *inputs, *signature)
     agg = stream.groupBy(*keys).agg(*aggs)
     names = agg.columns[: len(keys)]
     writer = agg.writeStream.outputMode("update").foreachBatch(changelog_writer(base, names, compact_every))
@@ -142,10 +149,10 @@ def stream_ride_hail_ingest(spark: SparkSession, root: str, out: str | None = No
     in its log, so a restart resumes without lost or doubled rows; reading
     the store back sees exactly the committed files.
     """
-    base = job_folder(spark, "ride_hail_ingest", table_path(root, "ride_hail_trips"))
-    store = out or f"{base}/store"
     rides = ride_hail_stream(spark, root).filter(is_listed_vendor())
     rows = rides.select(company_of().alias("company"), *[n for n, _ in RIDE_HAIL_COLUMNS])
+    base = job_folder(spark, "ride_hail_ingest", table_path(root, "ride_hail_trips"), rows.schema.simpleString())
+    store = out or f"{base}/store"
     writer = rows.writeStream.format("parquet").partitionBy("company", "source_month").outputMode("append")
     run_to_end(writer, f"{base}/checkpoint", store)
     return spark.read.parquet(store).select("company", *[n for n, _ in RIDE_HAIL_COLUMNS])

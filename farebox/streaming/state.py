@@ -19,9 +19,9 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for ``job`` over the given inputs, so a rerun resumes the same state."""
-    key = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:16]
+def job_folder(spark: SparkSession, job: str, *parts: str) -> str:
+    """A stable folder for ``job`` keyed by ``parts`` (inputs and shape), so a rerun resumes the same state."""
+    key = hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
     return f"{state_root(spark)}/farebox/{job}/{key}"
 
 

@@ -99,3 +99,20 @@ def test_counters_compact_into_snapshots_and_skip_unfinished_ones(spark, small):
     os.remove(os.path.join(unfinished, "_SUCCESS"))
     assert jobs.newest_snapshot(spark, base) == newest
     assert rows_of(jobs.latest_values(spark, base, ["vendor_id"], "vendor_id STRING, trips BIGINT")) == rows_of(expected)
+
+
+def test_changed_aggregate_starts_fresh_state(spark, small):
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rides = spark.read.parquet(os.path.join(small, "ride_hail_trips.parquet")).select("vendor_id", "trip_time")
+    rides.write.parquet(src)
+
+    def run(aggs):
+        stream = spark.readStream.schema(rides.schema).parquet(src)
+        return jobs.running_aggregate(spark, "shape_check", [src], stream, ["vendor_id"], aggs)
+
+    counted = run([F.count(F.lit(1)).alias("trips")])
+    summed = run([F.count(F.lit(1)).alias("trips"), F.sum("trip_time").alias("seconds")])
+    assert counted != summed and run([F.count(F.lit(1)).alias("trips")]) == counted
+    got = jobs.latest_values(spark, summed, ["vendor_id"], "vendor_id STRING, trips BIGINT, seconds BIGINT")
+    want = rides.groupBy("vendor_id").agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_time").alias("seconds"))
+    assert rows_of(got) == rows_of(want)
