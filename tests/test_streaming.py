@@ -102,7 +102,7 @@ def test_counters_compact_into_snapshots_and_skip_unfinished_ones(spark, small):
 
 
 def test_changed_aggregate_starts_fresh_state(spark, small):
-    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "rides")
     rides = spark.read.parquet(os.path.join(small, "ride_hail_trips.parquet")).select("vendor_id", "trip_time")
     rides.write.parquet(src)
 
