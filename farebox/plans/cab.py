@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.calendar import month_label, month_start_from_label
+from farebox.functions.calendar import month_label, month_start_from_label, weekday
 from farebox.functions.numeric import round_half_away
 from farebox.operators.cleaning import (
     clean_cab_trips,
@@ -284,6 +284,27 @@ def cab_trip_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     return written.select(*trips.columns)
 
 
+# ---------------------------------------------------------------- congestion
+
+
+def cab_speed_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per service, pickup weekday (1 = Sunday) and hour: clean trips and their mean speed, duration and distance.
+
+    The same cleaned trips as the monthly report, so the speeds agree with it;
+    a profile of congestion over the week. One aggregate over at most
+    2 x 7 x 24 groups, combined on every task before the shuffle.
+    """
+    clean = clean_cab_trips(read_cab_trips(spark, root))
+    return clean.groupBy(
+        "service", weekday("pickup_datetime").alias("weekday"), F.hour("pickup_datetime").alias("hour")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("speed").alias("avg_speed"),
+        F.avg("time_diff").alias("avg_time_diff"),
+        F.avg("trip_distance").alias("avg_distance"),
+    )
+
+
 # ---------------------------------------------------------------- payments and flows
 
 # Meter payment codes reported separately; every other non-zero code is "other".
@@ -559,3 +580,11 @@ SELECT f.service, f.year, f.PULocationID, f.DOLocationID, p.Borough AS PU_boroug
 FROM f
 LEFT JOIN zone_lookup p ON p.LocationID = f.PULocationID
 LEFT JOIN zone_lookup d ON d.LocationID = f.DOLocationID"""
+
+CAB_SPEED_BY_HOUR_SQL = (
+    CLEAN_CAB_CTE
+    + """
+SELECT service, CAST(dayofweek(pickup_datetime) + 1 AS INTEGER) AS weekday, CAST(hour(pickup_datetime) AS INTEGER) AS hour,
+       count(*) AS trips, avg(speed) AS avg_speed, avg(time_diff) AS avg_time_diff, avg(trip_distance) AS avg_distance
+FROM clean GROUP BY 1, 2, 3"""
+)

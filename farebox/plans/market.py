@@ -176,6 +176,32 @@ def monthly_tip_share_of_fare(spark: SparkSession, root: str) -> DataFrame:
     return g.withColumn("tip_share", F.try_divide(F.col("tips"), F.col("fares")))
 
 
+def ride_hail_driver_pay_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per company and pickup month: driver pay as a share of passenger fares.
+
+    Trips of the four known companies with a positive base passenger fare and
+    a recorded driver pay, picked up from 2019 to 2023. ``pay_share`` is the
+    summed driver pay over the summed base fares (tolls and tips, which pass
+    through to the driver, are left out of both).
+    """
+    lo, hi = ts("2019-01-01 00:00:00"), ts("2024-01-01 00:00:00")
+    rides = read_ride_hail(spark, root).filter(
+        is_listed_vendor()
+        & (F.col("pickup_datetime") >= lo)
+        & (F.col("pickup_datetime") < hi)
+        & (F.col("base_passenger_fare") > 0)
+        & F.col("driver_pay").isNotNull()
+    )
+    g = rides.groupBy(
+        company_of().alias("company"), F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("base_passenger_fare").alias("fares"),
+        F.sum("driver_pay").alias("driver_pay"),
+    )
+    return g.withColumn("pay_share", F.try_divide(F.col("driver_pay"), F.col("fares")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PICKUPS_CTE = """
@@ -269,3 +295,14 @@ FROM t
 WHERE pickup_datetime >= TIMESTAMP '2017-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2024-01-01 00:00:00'
   AND fare > 0 AND tip >= 0
 GROUP BY 1, 2, 3"""
+
+RIDE_HAIL_DRIVER_PAY_SHARE_SQL = """
+SELECT CASE vendor_id WHEN 'HV0002' THEN 'juno' WHEN 'HV0003' THEN 'uber' WHEN 'HV0004' THEN 'via' ELSE 'lyft' END AS company,
+       CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month,
+       count(*) AS trips, sum(base_passenger_fare) AS fares, sum(driver_pay) AS driver_pay,
+       sum(driver_pay) / sum(base_passenger_fare) AS pay_share
+FROM ride_hail_trips
+WHERE vendor_id IN ('HV0002', 'HV0003', 'HV0004', 'HV0005')
+  AND pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2024-01-01 00:00:00'
+  AND base_passenger_fare > 0 AND driver_pay IS NOT NULL
+GROUP BY 1, 2, 3"""

@@ -23,6 +23,7 @@ CASES = [
     (cab.cab_trip_ingest, cab.CAB_TRIP_INGEST_SQL),
     (cab.cab_payment_mix, cab.CAB_PAYMENT_MIX_SQL),
     (cab.cab_zone_pair_flows, cab.CAB_ZONE_PAIR_FLOWS_SQL),
+    (cab.cab_speed_by_hour, cab.CAB_SPEED_BY_HOUR_SQL),
     (zones.zone_lookup_load, zones.ZONE_LOOKUP_LOAD_SQL),
     (zones.zone_names_dedup, zones.ZONE_NAMES_DEDUP_SQL),
     (zones.zone_shapes_load, zones.ZONE_SHAPES_LOAD_SQL),
@@ -78,6 +79,7 @@ CASES = [
     (market.shared_trip_share_by_zone, market.SHARED_TRIP_SHARE_BY_ZONE_SQL),
     (market.borough_monthly_pickups, market.BOROUGH_MONTHLY_PICKUPS_SQL),
     (market.monthly_tip_share_of_fare, market.MONTHLY_TIP_SHARE_OF_FARE_SQL),
+    (market.ride_hail_driver_pay_share, market.RIDE_HAIL_DRIVER_PAY_SHARE_SQL),
     (quality.source_coverage, quality.SOURCE_COVERAGE_SQL),
     (quality.stray_trips_report, quality.STRAY_TRIPS_REPORT_SQL),
     (quality.duplicate_trips_report, quality.DUPLICATE_TRIPS_REPORT_SQL),
