@@ -271,16 +271,22 @@ def cab_trip_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     """Both fleets' trips as one canonical typed table (nothing filtered).
 
     With ``out``, writes the table partitioned by service and source month
-    (rerunning replaces only the months present in the input), then checks the
-    per-file row counts of what was written against the input and fails on any
-    difference. Returns the written table when ``out`` is given.
+    (rerunning replaces only the months present in the input), then records
+    the per-file input and output row counts in ``out/_row_counts`` (a folder
+    table reads skip) and fails on any difference. Returns the written table
+    when ``out`` is given.
     """
     trips = read_cab_trips(spark, root)
     if out is None:
         return trips
     write_partitioned(trips, out, ["service", "source_month"])
     written = spark.read.parquet(out)
-    check_row_counts(trips, written.filter(F.col("service").isin("yellow", "green")), ["service", "source_month"])
+    check_row_counts(
+        trips,
+        written.filter(F.col("service").isin("yellow", "green")),
+        ["service", "source_month"],
+        record=f"{out.rstrip('/')}/_row_counts",
+    )
     return written.select(*trips.columns)
 
 

@@ -63,7 +63,7 @@ def ride_hail_time_etl(
         write_report_csv(_absent_months(spark, rides, months), f"{out.rstrip('/')}/_absent_months")
     written = spark.read.parquet(out)
     this_run = written.join(rides.select("source_month").distinct(), "source_month", "left_semi")
-    check_row_counts(rides, this_run, ["source_month"])
+    check_row_counts(rides, this_run, ["source_month"], record=f"{out.rstrip('/')}/_row_counts")
     cols = [n for n, _ in RIDE_HAIL_COLUMNS] + CALENDAR_COLUMNS
     return written.select(*cols)
 
@@ -91,7 +91,12 @@ def ride_hail_vendor_split(spark: SparkSession, root: str, out: str | None = Non
     written = spark.read.parquet(out)
     this_run = written.join(all_rides.select("source_month").distinct(), "source_month", "left_semi")
     dropped = all_rides.filter(~F.coalesce(is_listed_vendor(), F.lit(False))).select("source_month")
-    check_row_counts(all_rides, this_run.select("source_month").unionByName(dropped), ["source_month"])
+    check_row_counts(
+        all_rides,
+        this_run.select("source_month").unionByName(dropped),
+        ["source_month"],
+        record=f"{out.rstrip('/')}/_row_counts",
+    )
     return written.select("company", *[n for n, _ in RIDE_HAIL_COLUMNS])
 
 

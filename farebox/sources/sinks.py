@@ -66,19 +66,25 @@ def write_partitioned(
     w.format(fmt).save(path)
 
 
-def check_row_counts(expected: DataFrame, written: DataFrame, keys: Sequence[str]) -> None:
+def check_row_counts(expected: DataFrame, written: DataFrame, keys: Sequence[str], record: str | None = None) -> None:
     """Fail unless ``written`` holds exactly as many rows per ``keys`` as ``expected``.
 
     Both sides are reduced to one count per key before the comparison, so the
-    check costs one aggregate per side and never moves trip rows.
+    check costs one aggregate per side and never moves trip rows. With
+    ``record``, the per-key ``input_rows`` and ``output_rows`` are first written
+    there as one headed CSV file, and the check reads that record, so what is
+    kept is exactly what was checked.
     """
     a = expected.groupBy(*keys).agg(F.count(F.lit(1)).alias("_in"))
     b = written.groupBy(*keys).agg(F.count(F.lit(1)).alias("_out"))
-    bad = (
-        a.join(b, list(keys), "full")
-        .filter(~F.coalesce(F.col("_in"), F.lit(0)).eqNullSafe(F.coalesce(F.col("_out"), F.lit(0))))
-        .limit(20)
-        .collect()
+    counts = a.join(b, list(keys), "full").select(
+        *keys,
+        F.coalesce(F.col("_in"), F.lit(0)).alias("input_rows"),
+        F.coalesce(F.col("_out"), F.lit(0)).alias("output_rows"),
     )
+    if record is not None:
+        write_report_csv(counts, record, sort_by=keys)
+        counts = counts.sparkSession.read.csv(record, header=True, schema=counts.schema)
+    bad = counts.filter(F.col("input_rows") != F.col("output_rows")).limit(20).collect()
     if bad:
         raise RuntimeError(f"row counts differ after write for {len(bad)} partition(s), e.g. {bad[:5]}")

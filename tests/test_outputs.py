@@ -97,6 +97,9 @@ def test_ingest_rerun_replaces_months(spark, small):
     first = cab.cab_trip_ingest(spark, small, out=d).count()
     second = cab.cab_trip_ingest(spark, small, out=d).count()
     assert first == second == cab.cab_trip_ingest(spark, small).count()
+    recorded = spark.read.csv(f"{d}/_row_counts", header=True, inferSchema=True).collect()
+    assert recorded and all(r["input_rows"] == r["output_rows"] for r in recorded)
+    assert sum(r["input_rows"] for r in recorded) == first
 
 
 def test_vendor_split_has_every_company_month(spark, small):
