@@ -274,9 +274,10 @@ def cab_trip_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     (rerunning replaces only the months present in the input), then records
     the per-file input and output row counts in ``out/_row_counts`` (a folder
     table reads skip) and fails on any difference. Returns the written table
-    when ``out`` is given.
+    when ``out`` is given. Written as ``<folder>/cab_trips.parquet``, it is what
+    the cab jobs read from that folder, pruned by service and source month.
     """
-    trips = read_cab_trips(spark, root)
+    trips = read_cab_trips(spark, root, use_ingested=False)
     if out is None:
         return trips
     write_partitioned(trips, out, ["service", "source_month"])

@@ -15,11 +15,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.sources.tables import read_table
+from farebox.sources.tables import has_table, read_table, table_path
 
 # Service name -> (table name, timestamp column prefix).
 CAB_SERVICES = {"yellow": ("yellow_trips", "tpep_"), "green": ("green_trips", "lpep_")}
 
+# The canonical table of both fleets written by the ingest job, partitioned by
+# service and source month; when a data folder holds it, the cab jobs read it.
+CAB_TABLE = "cab_trips"
+
 # Canonical cab trip columns and their types, in output order.
 CAB_COLUMNS = [
     ("service", "string"),
@@ -89,13 +93,23 @@ def read_cab_trips(
     root: str,
     services: Iterable[str] = ("yellow", "green"),
     months: Iterable[dt.date] | None = None,
+    use_ingested: bool = True,
 ) -> DataFrame:
     """Both fleets' trips from the data folder ``root`` as one canonical table.
 
-    ``root`` holds ``yellow_trips.parquet`` and ``green_trips.parquet``, or the
+    ``root`` holds the ingested ``cab_trips.parquet`` (partitioned by service
+    and source month, so unneeded services and months are never listed or
+    read), or ``yellow_trips.parquet`` and ``green_trips.parquet``, or the
     fleets' monthly files (see :func:`farebox.sources.tables.read_table`).
-    ``months`` limits the read to those source months.
+    ``months`` limits the read to those source months. ``use_ingested=False``
+    reads the delivered trips even when an ingested table is present.
     """
+    services = list(services)
+    if use_ingested and has_table(spark, root, CAB_TABLE):
+        df = spark.read.parquet(table_path(root, CAB_TABLE)).filter(F.col("service").isin(*services))
+        if months is not None:
+            df = df.filter(F.col("source_month").isin(*[F.lit(m) for m in sorted(set(months))]))
+        return df.select(*[F.col(n).cast(t).alias(n) for n, t in CAB_COLUMNS])
     frames = []
     for service in services:
         table, prefix = CAB_SERVICES[service]

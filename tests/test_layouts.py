@@ -9,6 +9,8 @@ under the names the city publishes.
 
 from __future__ import annotations
 
+import contextlib
+import io
 import json
 import os
 import re
@@ -19,7 +21,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from farebox.plans import cab, market, pandemic, quality, ride_hail, stats
+from farebox.plans import cab, etl, market, pandemic, quality, ride_hail, stats
 from farebox.sources.monthly import RIDE_HAIL_FILE_NAMES
 from tests.conftest import rows_of
 
@@ -142,3 +144,45 @@ SIDE_JOBS = [
 @pytest.mark.parametrize("job", SIDE_JOBS, ids=[j.__name__ for j in SIDE_JOBS])
 def test_delivered_side_files_give_the_table_results(spark, small, delivered_root, job):
     assert rows_of(job(spark, delivered_root)) == rows_of(job(spark, small))
+
+
+@pytest.fixture(scope="module")
+def curated_root(spark, small) -> str:
+    dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cab.cab_trip_ingest(spark, small, out=os.path.join(dest, "cab_trips.parquet"))
+    etl.ride_hail_time_etl(spark, small, out=os.path.join(dest, "ride_hail_trips.parquet"))
+    for table in SIDE_TABLES:
+        pq.write_table(pq.read_table(os.path.join(small, f"{table}.parquet")), os.path.join(dest, f"{table}.parquet"))
+    return dest
+
+
+CURATED_JOBS = [
+    cab.cab_monthly_metrics,
+    cab.cab_rate_code_metrics,
+    cab.cab_zone_map_metrics,
+    cab.cab_payment_mix,
+    pandemic.demand_displacement,
+    pandemic.yearly_avg_fare,
+    market.monthly_tip_share_of_fare,
+    ride_hail.tip_trend,
+    ride_hail.tips_per_zone,
+    stats.cab_metric_correlations,
+]
+
+
+@pytest.mark.parametrize("job", CURATED_JOBS, ids=[j.__name__ for j in CURATED_JOBS])
+def test_ingested_tables_give_the_table_results(spark, small, curated_root, job):
+    assert rows_of(job(spark, curated_root)) == rows_of(job(spark, small))
+
+
+def test_ingested_tables_are_pruned_by_service_and_month(spark, curated_root):
+    def partition_filters(df):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain("formatted")
+        return [line for line in buf.getvalue().splitlines() if line.startswith("PartitionFilters")]
+
+    spring = partition_filters(pandemic.period_stats(spark, curated_root))
+    assert len(spring) == 1 and "service" in spring[0] and "2019-03-01" in spring[0] and "2018" not in spring[0]
+    tips = partition_filters(ride_hail.daily_tips(spark, curated_root))
+    assert len(tips) == 1 and "source_month" in tips[0] and "2019-12-01" in tips[0]
