@@ -186,3 +186,17 @@ def test_ingested_tables_are_pruned_by_service_and_month(spark, curated_root):
     assert len(spring) == 1 and "service" in spring[0] and "2019-03-01" in spring[0] and "2018" not in spring[0]
     tips = partition_filters(ride_hail.daily_tips(spark, curated_root))
     assert len(tips) == 1 and "source_month" in tips[0] and "2019-12-01" in tips[0]
+
+
+def test_displacement_skips_and_reports_an_absent_spring_file(spark, small):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_monthly_layout(small, folder)
+    os.remove(os.path.join(folder, "yellow_tripdata_2019-04.parquet"))  # this month's file was never delivered
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    result = pandemic.demand_displacement(spark, folder, out=out)
+    assert result.count() > 0
+    missing = [r["source_month"] for r in spark.read.csv(f"{out}/missing_months", header=True, inferSchema=True).collect()]
+    assert [str(m) for m in missing] == ["2019-04-01"]
+    stats = {r["period"]: r["trips"] for r in spark.read.csv(f"{out}/period_stats", header=True, inferSchema=True).collect()}
+    full = {r["period"]: r["trips"] for r in pandemic.period_stats(spark, small).collect()}
+    assert stats["after"] == full["after"] and stats["before"] < full["before"]
