@@ -202,6 +202,43 @@ def ride_hail_driver_pay_share(spark: SparkSession, root: str) -> DataFrame:
     return g.withColumn("pay_share", F.try_divide(F.col("driver_pay"), F.col("fares")))
 
 
+# Zone ids of the three airports: Newark (1), JFK (132) and LaGuardia (138).
+AIRPORT_ZONES = (1, 132, 138)
+
+
+def airport_trip_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per service (yellow, green, each ride-hail company) and pickup month: trips to or from an airport.
+
+    A trip is an airport trip when its pickup or dropoff zone is one of the
+    airport zones. ``airport_share`` is airport trips over all trips, and
+    ``avg_airport_fare`` the mean fare of airport trips (cab ``fare_amount``,
+    ride-hail ``base_passenger_fare``; null fares skipped). Pickups from 2017
+    to 2023, repeated rows counting. Each service is reduced to its keys, one
+    flag and the fare before the union, and one aggregate gives every month.
+    """
+    lo, hi = ts("2017-01-01 00:00:00"), ts("2024-01-01 00:00:00")
+    cabs = read_cab_trips(spark, root).select(
+        "service", "pickup_datetime", F.col("PULocationID").alias("pu"), F.col("DOLocationID").alias("do"),
+        F.col("fare_amount").alias("fare"),
+    )
+    rides = read_ride_hail(spark, root).filter(is_listed_vendor()).select(
+        company_of().alias("service"), "pickup_datetime", F.col("start_zone").alias("pu"), F.col("drop_zone").alias("do"),
+        F.col("base_passenger_fare").alias("fare"),
+    )
+    t = cabs.unionByName(rides).filter((F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi))
+    airport = F.coalesce(F.col("pu").isin(*AIRPORT_ZONES) | F.col("do").isin(*AIRPORT_ZONES), F.lit(False))
+    g = t.groupBy("service", F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(airport).alias("airport_trips"),
+        F.avg(F.when(airport, F.col("fare"))).alias("avg_airport_fare"),
+    )
+    return g.select(
+        "service", "year", "month", "trips", "airport_trips",
+        F.try_divide(F.col("airport_trips").cast("double"), F.col("trips").cast("double")).alias("airport_share"),
+        "avg_airport_fare",
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PICKUPS_CTE = """
@@ -306,3 +343,26 @@ WHERE vendor_id IN ('HV0002', 'HV0003', 'HV0004', 'HV0005')
   AND pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2024-01-01 00:00:00'
   AND base_passenger_fare > 0 AND driver_pay IS NOT NULL
 GROUP BY 1, 2, 3"""
+
+AIRPORT_TRIP_TRENDS_SQL = """
+WITH t AS (
+    SELECT 'yellow' AS service, tpep_pickup_datetime AS pickup_datetime, CAST(PULocationID AS INTEGER) AS pu,
+           CAST(DOLocationID AS INTEGER) AS do_zone, fare_amount AS fare
+    FROM yellow_trips
+    UNION ALL
+    SELECT 'green', lpep_pickup_datetime, CAST(PULocationID AS INTEGER), CAST(DOLocationID AS INTEGER), fare_amount
+    FROM green_trips
+    UNION ALL
+    SELECT CASE vendor_id WHEN 'HV0002' THEN 'juno' WHEN 'HV0003' THEN 'uber' WHEN 'HV0004' THEN 'via' ELSE 'lyft' END,
+           pickup_datetime, start_zone, drop_zone, base_passenger_fare
+    FROM ride_hail_trips WHERE vendor_id IN ('HV0002', 'HV0003', 'HV0004', 'HV0005')
+),
+f AS (
+    SELECT *, coalesce(pu IN (1, 132, 138) OR do_zone IN (1, 132, 138), false) AS airport FROM t
+    WHERE pickup_datetime >= TIMESTAMP '2017-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2024-01-01 00:00:00'
+)
+SELECT service, CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month,
+       count(*) AS trips, count(*) FILTER (WHERE airport) AS airport_trips,
+       count(*) FILTER (WHERE airport) / count(*) AS airport_share,
+       avg(CASE WHEN airport THEN fare END) AS avg_airport_fare
+FROM f GROUP BY 1, 2, 3"""

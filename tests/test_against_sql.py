@@ -80,6 +80,7 @@ CASES = [
     (market.borough_monthly_pickups, market.BOROUGH_MONTHLY_PICKUPS_SQL),
     (market.monthly_tip_share_of_fare, market.MONTHLY_TIP_SHARE_OF_FARE_SQL),
     (market.ride_hail_driver_pay_share, market.RIDE_HAIL_DRIVER_PAY_SHARE_SQL),
+    (market.airport_trip_trends, market.AIRPORT_TRIP_TRENDS_SQL),
     (quality.source_coverage, quality.SOURCE_COVERAGE_SQL),
     (quality.stray_trips_report, quality.STRAY_TRIPS_REPORT_SQL),
     (quality.duplicate_trips_report, quality.DUPLICATE_TRIPS_REPORT_SQL),
