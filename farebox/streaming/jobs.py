@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from farebox.functions.calendar import month_label
 from farebox.functions.vendors import company_of, is_listed_vendor, is_shared
 from farebox.operators.cleaning import clean_cab_trips
-from farebox.sources.cab import CAB_SERVICES, conform_cab
+from farebox.sources.cab import CAB_COLUMNS, CAB_SERVICES, CAB_TABLE, conform_cab
 from farebox.sources.monthly import list_paths
 from farebox.sources.ride_hail import RIDE_HAIL_COLUMNS, RIDE_HAIL_SCHEMA
-from farebox.sources.tables import table_path
+from farebox.sources.tables import has_table, table_path
 from farebox.streaming.sources import stream_table
 from farebox.streaming.state import job_folder
 
@@ -213,8 +213,22 @@ def stream_zone_hourly_pickups(spark: SparkSession, root: str) -> DataFrame:
     return cur.select("start_zone", F.col("w.start").alias("window_start"), "trips")
 
 
+def cab_inputs(spark: SparkSession, root: str) -> list[str]:
+    """The cab tables a stream reads: the ingested table if present, else both fleets' tables."""
+    if has_table(spark, root, CAB_TABLE):
+        return [table_path(root, CAB_TABLE)]
+    return [table_path(root, t) for t, _ in CAB_SERVICES.values()]
+
+
 def cab_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Both fleets' arriving files as one canonical stream."""
+    """Both fleets' arriving files as one canonical stream.
+
+    Reads the ingested ``cab_trips`` table when present (canonical types, so
+    files of any month share one schema), else each fleet's table.
+    """
+    if has_table(spark, root, CAB_TABLE):
+        ddl = ", ".join(f"{n} {t}" for n, t in CAB_COLUMNS)
+        return stream_table(spark, root, CAB_TABLE, ddl).select(*[n for n, _ in CAB_COLUMNS])
     frames = []
     for service, (table, prefix) in CAB_SERVICES.items():
         schema = spark.read.parquet(table_path(root, table)).schema
@@ -231,7 +245,7 @@ def stream_cab_monthly_metrics(spark: SparkSession, root: str) -> DataFrame:
     base = running_aggregate(
         spark,
         "cab_monthly_metrics",
-        [table_path(root, t) for t, _ in CAB_SERVICES.values()],
+        cab_inputs(spark, root),
         clean,
         ["service", "month_year"],
         [

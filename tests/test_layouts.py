@@ -23,6 +23,7 @@ import pytest
 
 from farebox.plans import cab, etl, market, pandemic, quality, ride_hail, stats
 from farebox.sources.monthly import RIDE_HAIL_FILE_NAMES
+from farebox.streaming import jobs as streams
 from tests.conftest import rows_of
 
 # (table, file prefix, column whose type drifts, type in alternate months)
@@ -157,6 +158,9 @@ def curated_root(spark, small) -> str:
 
 
 CURATED_JOBS = [
+    streams.stream_cab_monthly_metrics,
+    streams.stream_tip_trend,
+    streams.stream_zone_hourly_pickups,
     cab.cab_monthly_metrics,
     cab.cab_rate_code_metrics,
     cab.cab_zone_map_metrics,
