@@ -351,7 +351,8 @@ def vendor_comparison_bootstrap(
     """Mean pickups per zone with a resampled confidence band over zones.
 
     A Poisson bootstrap: each zone row gets, per resample, an independent
-    Poisson(1) weight drawn from a hash of (row key, resample, seed), so the band
+    Poisson(1) weight drawn from a hash of (row key, resample), where the row
+    key is hashed once from the zone row and the seed, so the band
     is reproducible and independent of partitioning. Every (company, month,
     resample) mean is a weighted aggregate, and the band is the
     ``(1-level)/2`` and ``(1+level)/2`` quantiles of the resample means. The
@@ -364,9 +365,7 @@ def vendor_comparison_bootstrap(
         .withColumn("zones", F.count(F.lit(1)).over(per_cell))
         .withColumn("mean_pickups", F.avg("pickup_count").over(per_cell))
     )
-    u = (
-        F.abs(F.xxhash64("start_zone", "vendor_id", "year", "month", "b", F.lit(seed))) % F.lit(1 << 30)
-    ) / F.lit(float(1 << 30))
+    u = (F.abs(F.xxhash64("row_key", "b")) % F.lit(1 << 30)) / F.lit(float(1 << 30))
     # Inverse CDF of Poisson(1): weight k where F(k-1) <= u < F(k).
     cdf, acc = [], 0.0
     for k in range(12):
@@ -375,22 +374,24 @@ def vendor_comparison_bootstrap(
     w = F.lit(len(cdf))
     for k in reversed(range(len(cdf))):
         w = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(w)
-    keys = ["company", "year", "month"]
+    # zones and mean_pickups are fixed within a cell, so grouping by them keeps
+    # the groups and carries them along without a per-row pick.
+    keys = ["company", "year", "month", "zones", "mean_pickups"]
+    # The zone rows are few but each becomes `resamples` rows: spread them over
+    # every core first (a shuffle of zone rows, not of resampled rows), since
+    # adaptive execution would otherwise run the whole expansion in the one
+    # task its small input fits in.
+    spread = p.repartition(spark.sparkContext.defaultParallelism)
     boot = (
-        p.select(*keys, "zones", "mean_pickups", "start_zone", "vendor_id", "pickup_count",
+        spread.select(*keys, "pickup_count",
+                 F.xxhash64("start_zone", "vendor_id", "year", "month", F.lit(seed)).alias("row_key"),
                  F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("b"))
         .withColumn("w", w)
         .groupBy(*keys, "b")
-        .agg(
-            F.try_divide(F.sum(F.col("w") * F.col("pickup_count")), F.sum("w")).alias("m"),
-            F.first("zones").alias("zones"),
-            F.first("mean_pickups").alias("mean_pickups"),
-        )
+        .agg(F.try_divide(F.sum(F.col("w") * F.col("pickup_count")), F.sum("w")).alias("m"))
     )
     lo, hi = (1 - level) / 2, (1 + level) / 2
     return boot.groupBy(*keys).agg(
-        F.first("zones").alias("zones"),
-        F.first("mean_pickups").alias("mean_pickups"),
         F.percentile("m", F.lit(lo)).alias("ci_low"),
         F.percentile("m", F.lit(hi)).alias("ci_high"),
     )

@@ -119,9 +119,10 @@ def weighted_kernel_density(
     )
     x = F.col("x0") + F.col("point") * F.col("step")
     z = (x - F.col("v")) / F.col("bw")
-    k = near.groupBy(*keys, "point").agg(
-        F.sum(F.col("c") * F.exp(F.lit(-0.5) * z * z)).alias("k"),
-        F.first("x0").alias("x0"), F.first("step").alias("step"), F.first("n").alias("n"), F.first("bw").alias("bw"),
+    # x0, step, n and bw are fixed within a group, so grouping by them keeps the
+    # groups and carries them along without a per-row pick.
+    k = near.groupBy(*keys, "x0", "step", "n", "bw", "point").agg(
+        F.sum(F.col("c") * F.exp(F.lit(-0.5) * z * z)).alias("k")
     )
     return k.select(
         *keys,
