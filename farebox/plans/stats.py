@@ -42,15 +42,23 @@ KERNEL_REACH = 12.0
 def correlation_matrix(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns`` within each ``by`` group, in long form.
 
-    All pairs are computed in one aggregate; the wide result is turned long
-    with ``inline``. Null for fewer than two rows or a constant column.
+    Each unordered pair is computed once, all in one aggregate, and the wide
+    result is turned long (both orders) with ``inline``. Null for fewer than
+    two rows or a constant column.
     """
-    pairs = [(x, y) for x in columns for y in columns]
-    agg = df.groupBy(*by).agg(*[pearson(x, y).alias(f"{x}__{y}") for x, y in pairs])
+    order = {c: i for i, c in enumerate(columns)}
+    unordered = [(x, y) for x in columns for y in columns if order[x] <= order[y]]
+    agg = df.groupBy(*by).agg(*[pearson(x, y).alias(f"{x}__{y}") for x, y in unordered])
+
+    def cell(x: str, y: str) -> str:
+        # the correlation is symmetric: each unordered pair is computed once
+        return f"{x}__{y}" if order[x] <= order[y] else f"{y}__{x}"
+
     cells = F.array(
         *[
-            F.struct(F.lit(x).alias("metric_x"), F.lit(y).alias("metric_y"), F.col(f"{x}__{y}").alias("correlation"))
-            for x, y in pairs
+            F.struct(F.lit(x).alias("metric_x"), F.lit(y).alias("metric_y"), F.col(cell(x, y)).alias("correlation"))
+            for x in columns
+            for y in columns
         ]
     )
     return agg.select(*by, F.inline(cells))
