@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.sources.monthly import in_months
 from farebox.sources.tables import has_table, read_table, table_path
 
 # Service name -> (table name, timestamp column prefix).
@@ -108,7 +109,7 @@ def read_cab_trips(
     if use_ingested and has_table(spark, root, CAB_TABLE):
         df = spark.read.parquet(table_path(root, CAB_TABLE)).filter(F.col("service").isin(*services))
         if months is not None:
-            df = df.filter(F.col("source_month").isin(*[F.lit(m) for m in sorted(set(months))]))
+            df = df.filter(in_months("source_month", months))
         return df.select(*[F.col(n).cast(t).alias(n) for n, t in CAB_COLUMNS])
     frames = []
     for service in services:

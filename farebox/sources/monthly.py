@@ -97,6 +97,27 @@ def months_of_years(years: Iterable[int]) -> list[dt.date]:
     return [dt.date(y, m, 1) for y in sorted(set(years)) for m in range(1, 13)]
 
 
+def next_month(month: dt.date) -> dt.date:
+    """First day of the month after ``month``."""
+    return dt.date(month.year + (month.month == 12), month.month % 12 + 1, 1)
+
+
+def in_months(col: str, months: Iterable[dt.date]) -> F.Column:
+    """``col`` falls in one of ``months``: one half-open date range per run of consecutive months.
+
+    Ranges reach the Parquet scan as pushed filters, and a year of months is a
+    single range rather than twelve values.
+    """
+    runs: list[list[dt.date]] = []
+    for m in sorted({dt.date(m.year, m.month, 1) for m in months}):
+        if runs and next_month(runs[-1][1]) == m:
+            runs[-1][1] = m
+        else:
+            runs.append([m, m])
+    ranges = [(F.col(col) >= F.lit(first)) & (F.col(col) < F.lit(next_month(last))) for first, last in runs]
+    return reduce(lambda a, b: a | b, ranges) if ranges else F.lit(False)
+
+
 def _file_month() -> F.Column:
     path = F.col("_metadata.file_path")
     return F.to_date(

@@ -13,9 +13,8 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farebox.sources.monthly import TRIP_FILE_SERVICES, list_paths, read_monthly_raw, select_months
+from farebox.sources.monthly import TRIP_FILE_SERVICES, in_months, list_paths, read_monthly_raw, select_months
 
 
 def has_table(spark: SparkSession, root: str, name: str) -> bool:
@@ -38,10 +37,10 @@ def read_table(spark: SparkSession, root: str, name: str, months: Iterable[dt.da
     """Read one table; Catalyst prunes columns and pushes filters into the scan.
 
     A trip table without ``<root>/<name>.parquet`` is read from the monthly
-    files of its service in ``root``. ``months`` keeps only rows of those
-    source months: monthly files of other months are never opened, and on a
-    table the condition is pushed into the Parquet scan, which skips row
-    groups whose month statistics exclude it.
+    files of its service in ``root``. ``months`` keeps only rows whose source
+    month falls in those months: monthly files of other months are never
+    opened, and on a table the date ranges are pushed into the Parquet scan,
+    which skips row groups (or partitions) whose months lie outside them.
     """
     path = table_path(root, name)
     if name in TRIP_FILE_SERVICES and not has_table(spark, root, name):
@@ -53,5 +52,5 @@ def read_table(spark: SparkSession, root: str, name: str, months: Iterable[dt.da
     else:
         df = spark.read.parquet(path)
     if months is not None:
-        df = df.filter(F.col("source_month").isin(*[F.lit(m) for m in sorted(set(months))]))
+        df = df.filter(in_months("source_month", months))
     return df

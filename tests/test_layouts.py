@@ -189,7 +189,7 @@ def test_ingested_tables_are_pruned_by_service_and_month(spark, curated_root):
     spring = partition_filters(pandemic.period_stats(spark, curated_root))
     assert len(spring) == 1 and "service" in spring[0] and "2019-03-01" in spring[0] and "2018" not in spring[0]
     tips = partition_filters(ride_hail.daily_tips(spark, curated_root))
-    assert len(tips) == 1 and "source_month" in tips[0] and "2019-12-01" in tips[0]
+    assert len(tips) == 1 and ">= 2019-01-01" in tips[0] and "< 2020-01-01" in tips[0]
 
 
 def test_displacement_skips_and_reports_an_absent_spring_file(spark, small):
