@@ -90,3 +90,19 @@ def test_vendor_ids_compare_exactly(spark):
         (False, None, None), (None, None, None), (True, "lyft", "Lyft"),
     ]
     assert spark.createDataFrame([("HV0004",)], "vendor_id STRING").select(F.col("vendor_id")).first()[0] == "HV0004"
+
+
+def test_in_months_covers_runs_across_years_and_gaps(spark):
+    import datetime as dt
+
+    from farebox.sources.monthly import in_months, months_of_years, next_month
+
+    assert next_month(dt.date(2019, 12, 1)) == dt.date(2020, 1, 1)
+    assert len(months_of_years([2019, 2019, 2021])) == 24
+    days = [dt.date(2019, 10, 31), dt.date(2019, 11, 1), dt.date(2019, 12, 15), dt.date(2020, 1, 31),
+            dt.date(2020, 2, 1), dt.date(2020, 3, 31), dt.date(2020, 4, 1), None]
+    df = spark.createDataFrame([(d,) for d in days], "d DATE")
+    months = [dt.date(2019, 11, 1), dt.date(2019, 12, 1), dt.date(2020, 1, 1), dt.date(2020, 3, 1)]
+    kept = sorted(r["d"] for r in df.filter(in_months("d", months)).collect())
+    assert kept == [dt.date(2019, 11, 1), dt.date(2019, 12, 15), dt.date(2020, 1, 31), dt.date(2020, 3, 31)]
+    assert df.filter(in_months("d", [])).count() == 0
