@@ -1,6 +1,7 @@
 """Run one job from the command line, locally or through ``spark-submit``.
 
     python -m farebox JOB ROOT [--out FOLDER] [--rows N]
+    python -m farebox --list
     spark-submit --py-files farebox.zip farebox/__main__.py JOB ROOT --out FOLDER
 
 ``JOB`` is the name of a job in ``farebox.plans`` (``cab_monthly_metrics``,
@@ -51,11 +52,17 @@ def run(spark: SparkSession, job: str, root: str, out: str | None = None, rows:
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="farebox", description="Run one farebox job over a data folder.")
-    parser.add_argument("job", help="job name, e.g. cab_monthly_metrics")
-    parser.add_argument("root", help="data folder holding the tables or the monthly files")
+    parser.add_argument("job", nargs="?", help="job name, e.g. cab_monthly_metrics")
+    parser.add_argument("root", nargs="?", help="data folder holding the tables or the monthly files")
     parser.add_argument("--out", help="output folder (the job's own outputs, or the result as Parquet)")
     parser.add_argument("--rows", type=int, default=20, help="rows to show when there is no --out")
+    parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
+    if args.list:
+        print("\n".join(sorted(available_jobs())))
+        return
+    if not args.job or not args.root:
+        parser.error("a job and a data folder are required (or --list)")
     spark = SparkSession.builder.appName(f"farebox-{args.job}").getOrCreate()
     run(spark, args.job, args.root, args.out, args.rows)
 

@@ -40,3 +40,11 @@ def test_show_without_out(spark, small, capsys):
     run(spark, "cab_rate_code_metrics", small, rows=3)
     assert "RatecodeID" in capsys.readouterr().out
     assert cab.cab_rate_code_metrics(spark, small).count() > 3
+
+
+def test_list_prints_job_names(capsys):
+    main(["--list"])
+    names = capsys.readouterr().out.split()
+    assert "cab_monthly_metrics" in names and names == sorted(names)
+    with pytest.raises(SystemExit):
+        main(["cab_monthly_metrics"])
