@@ -8,7 +8,6 @@ it asks for, and stripes can be read in parallel.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -16,40 +15,61 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from farebox.llm.storage import new_folder
 from farebox.sources.tables import read_table
 
-#: A single space between two other characters. Byte-level BPE never merges over it, so pieces are encoded alone.
-GAP = re.compile(r"(?<=\S) (?=\S)")
-#: Pieces whose ids a task remembers, and characters of text that it splits at a time.
-REMEMBERED, AT_ONCE = 300_000, 1 << 20
+#: Pieces whose ids a task remembers, and characters of text that it encodes at a time.
+REMEMBERED, AT_ONCE = 400_000, 1 << 20
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece with a byte-level BPE tokenizer and remembers the ids of frequent pieces."""
+    """Encodes texts with a byte-level BPE tokenizer and remembers the ids of the pieces between single spaces or line ends.
 
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+    Byte-level BPE never merges over a space or line end that stands between two
+    other characters, so a piece has the same ids wherever it follows one.
+    Unseen pieces are encoded together, and their ids are told apart by the
+    number of bytes that each token stands for.
+    """
 
+    def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocab = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.bytes_of = np.zeros(max(vocab.values()) + 1, dtype=np.int64)
+        self.bytes_of[[*vocab.values()]] = [len(token) for token in vocab]
         self.known: dict[str, bytes] = {}
 
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(code.ids, dtype="<u4") for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the ids of pieces: words, or a line end and a word."""
+        for i in range(0, len(pieces), 10_000):
+            part = [piece if piece[0] == "\n" else " " + piece for piece in pieces[i : i + 10_000]]
+            (ids,) = self.ids(["".join(part)])
+            ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum([len(piece.encode()) for piece in part])) + 1
+            data, start = ids.tobytes(), 0
+            for piece, end in zip(pieces[i : i + 10_000], (4 * ends).tolist()):
+                self.known[piece] = data[start:end]
+                start = end
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = []
-        for text in texts:
-            first, *rest = GAP.split(text)
-            split.append((first, rest))
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        known = self.known
-        new = [*{piece for _, rest in split for piece in rest if piece not in known}]
-        codes = self.tokenizer.encode_batch([" " + piece for piece in new] + [first for first, _ in split], add_special_tokens=False)
-        ids = [np.array(code.ids, dtype="<u4").tobytes() for code in codes]
-        known.update(zip(new, ids))
-        return [first + b"".join(map(known.__getitem__, rest)) for first, (_, rest) in zip(ids[len(new) :], split)]
+        split = [text.replace("\n", " \n").split(" ") for text in texts]
+        new = {piece for pieces in split for piece in pieces[1:]} - self.known.keys()
+        odd = {piece for piece in new if not piece or piece[piece[0] == "\n" :][:1].isspace() or piece[-1].isspace()}
+        self.learn([*(new - odd)])
+        # Where white space meets white space, the text is encoded whole.
+        whole = [bool(odd) and not odd.isdisjoint(pieces[1:]) or pieces[0][-1:].isspace() or len(pieces) > 1 and not pieces[0] for pieces in split]
+        first = self.ids([text if all_of_it else pieces[0] for text, pieces, all_of_it in zip(texts, split, whole)])
+        return [
+            ids.tobytes() if all_of_it else ids.tobytes() + b"".join(map(self.known.__getitem__, pieces[1:]))
+            for ids, pieces, all_of_it in zip(first, split, whole)
+        ]
 
 
 def groups(texts: list[str]) -> Iterator[list[str]]:
