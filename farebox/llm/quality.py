@@ -102,26 +102,26 @@ def gradients(net: ByteConvNet, chunks: np.ndarray, doc: np.ndarray, labels: np.
     return [to_embed, to_filters, to_pooled.sum(0), squashed.T @ to_hidden, to_hidden.sum(0), means.T @ error, error.sum(keepdims=True)]
 
 
-def train(chunks: np.ndarray, doc: np.ndarray, labels: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 4e-3) -> ByteConvNet:
-    """Fit a network with Adam. ``doc`` gives the index in ``labels`` of each chunk's text, in ascending order."""
+def train(chunks: np.ndarray, doc: np.ndarray, labels: np.ndarray, steps: int = 700, batch: int = 64, rate: float = 4e-3) -> ByteConvNet:
+    """Fit a network with Adam. ``doc`` gives the index in ``labels`` of each chunk's text, in ascending order.
+
+    Half of each batch is of either label, so a rare label counts as much as a frequent one.
+    """
     rng = np.random.default_rng(7)
     net = ByteConvNet.fresh(rng)
     weights = [*vars(net).values()]
-    first, second, steps = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
+    first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     starts = np.searchsorted(doc, np.arange(len(labels) + 1))
-    total = epochs * -(-len(labels) // batch)
-    for _ in range(epochs):
-        order = rng.permutation(len(labels))
-        for i in range(0, len(order), batch):
-            picked = order[i : i + batch]
-            rows = np.concatenate([np.arange(starts[d], starts[d + 1]) for d in picked])
-            inner = np.repeat(np.arange(len(picked)), starts[picked + 1] - starts[picked])
-            steps += 1
-            step = rate * (1 - steps / (total + 1))
-            for w, g, m, v in zip(weights, gradients(net, chunks[rows], inner, labels[picked]), first, second):
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                w -= step * (m / (1 - 0.9**steps)) / (np.sqrt(v / (1 - 0.999**steps)) + 1e-8)
+    sides = [side for side in (np.flatnonzero(labels == 0), np.flatnonzero(labels == 1)) if len(side)]
+    for step in range(1, steps * bool(sides) + 1):
+        picked = np.concatenate([rng.choice(side, batch // len(sides)) for side in sides])
+        rows = np.concatenate([np.arange(starts[d], starts[d + 1]) for d in picked])
+        inner = np.repeat(np.arange(len(picked)), starts[picked + 1] - starts[picked])
+        size = rate * (1 - step / (steps + 1))
+        for w, g, m, v in zip(weights, gradients(net, chunks[rows], inner, labels[picked]), first, second):
+            m += 0.1 * (g - m)
+            v += 0.001 * (g * g - v)
+            w -= size * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return net
 
 
