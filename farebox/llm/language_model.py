@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.hashing import BASE, mix, slices, word_hashes
-from farebox.llm.storage import cut
+from farebox.llm.storage import written
 from farebox.sources.tables import read_table
 
 END = np.uint64(0xD1B54A32D192ED03)
@@ -52,38 +52,43 @@ def added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray,
     return every[starts], np.add.reduceat(found[order], starts) if len(starts) else found
 
 
-def count_tokens(docs: DataFrame, shards: int) -> DataFrame:
-    """Packed counts of words and bigrams of the rows with ``train``; words of other rows are listed with their chunk at count 0."""
+def packed(keys: np.ndarray) -> bytes:
+    """Keys without their last two bytes, which mostly tell the shard."""
+    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+
+
+def unpacked(frame: pd.DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Keys and counts of each row of :func:`count_tokens`."""
+    keys = [np.pad(np.frombuffer(k, dtype=np.uint8).reshape(-1, 6), ((0, 0), (2, 0))).view("<u8")[:, 0] for k in frame["keys"]]
+    return keys, [np.frombuffer(c, dtype="<u4").astype(np.int64) for c in frame["counts"]]
+
+
+def count_tokens(docs: DataFrame, shards: int, kind: str) -> DataFrame:
+    """Packed counts of each chunk's words (``kind`` "word") or bigrams ("pair") in the rows with ``train``; other rows' words are listed at count 0."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for chunk, part in frame.groupby("chunk", dropna=False):
-                found: dict[str, tuple[list, list]] = {"word": ([], []), "pair": ([], [])}
+                found: tuple[list, list] = ([], [])
                 train = part["train"].to_numpy(dtype=bool)
                 for start, texts in slices(part["text"]):
                     word, before, first = tokens(texts)
                     use = np.repeat(train[start : start + len(texts)], np.diff(first))
-                    for kind, keys, counts in (("word", word, use.astype(np.int64)), ("pair", pair(before[use], word[use]), np.ones(use.sum(), dtype=np.int64))):
-                        keys, counts = added([keys], [counts])
-                        found[kind][0].append(keys)
-                        found[kind][1].append(counts)
-                for kind, (keys, counts) in found.items():
-                    key, n = added(keys, counts)
-                    shard = (key % np.uint64(shards)).astype(np.int64)
-                    order = np.argsort(shard, kind="stable")
-                    key, n, shard = key[order], n[order], shard[order]
-                    which, at = np.unique(shard, return_index=True)
-                    cuts = [*at.tolist(), len(key)]
-                    yield pd.DataFrame({
-                        "kind": kind, "shard": which, "chunk": pd.array([None if pd.isna(chunk) else int(chunk)] * len(which), dtype="Int64"),
-                        "keys": [key[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], "counts": [n[a:b].astype("<u4").tobytes() for a, b in zip(cuts, cuts[1:])],
-                    })
-
-    return docs.select("chunk", "train", "text").mapInPandas(count, "kind string, shard long, chunk long, keys binary, counts binary")
-
-
-def unpacked(frame: pd.DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    return [np.frombuffer(k, dtype=np.uint64) for k in frame["keys"]], [np.frombuffer(c, dtype="<u4").astype(np.int64) for c in frame["counts"]]
+                    keys = word if kind == "word" else pair(before[use], word[use])
+                    for many, one in zip(found, added([keys], [use.astype(np.int64) if kind == "word" else np.ones(len(keys), dtype=np.int64)])):
+                        many.append(one)
+                key, n = added(*found)
+                shard = (key % np.uint64(shards)).astype(np.int64)
+                order = np.argsort(shard, kind="stable")
+                key, n, shard = key[order], n[order], shard[order]
+                which, at = np.unique(shard, return_index=True)
+                cuts = [*at.tolist(), len(key)]
+                yield pd.DataFrame({
+                    "shard": which, "chunk": pd.array([None if pd.isna(chunk) else int(chunk)] * len(which), dtype="Int64"),
+                    "keys": [packed(key[a:b]) for a, b in zip(cuts, cuts[1:])], "counts": [n[a:b].astype("<u4").tobytes() for a, b in zip(cuts, cuts[1:])],
+                })
+
+    return docs.select("chunk", "train", "text").mapInPandas(count, "shard long, chunk long, keys binary, counts binary")
 
 
 def total_words(frame: pd.DataFrame) -> pd.DataFrame:
@@ -97,6 +102,7 @@ def total_words(frame: pd.DataFrame) -> pd.DataFrame:
 
 def bits(keys: np.ndarray, level: int, size: int) -> np.ndarray:
     """Positions of the bits that stand for each key at one level, PROBES rows."""
+    keys = keys & ~np.uint64(0xFFFF)
     return np.stack([mix(keys + np.uint64((level * 8 + k + 1) * BASE % 2**64)) % np.uint64(size) for k in range(PROBES)]).astype(np.int64)
 
 
@@ -135,12 +141,12 @@ class CountFilter:
 def score_chunk(docs: pd.DataFrame, words: pd.DataFrame, model: CountFilter, n: int, v: int) -> pd.DataFrame:
     """Score the texts of one chunk with the counts of its words."""
     keys, counts = unpacked(words)
-    key, at = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *keys]), return_index=True)
+    key, at = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *keys]), return_index=True)  # rows of all shards
     count = np.concatenate([np.zeros(0, dtype=np.int64), *counts])[at]
     out = []
     for _, texts in slices(docs["text"]):
         word, before, first = tokens(texts)
-        own = count[np.searchsorted(key, word)]
+        own = count[np.searchsorted(key, word & ~np.uint64(0xFFFF))]
         base = (own + 1) / (n + v + 1)
         context = np.concatenate([[0], own[:-1]])
         context[first[:-1]] = own[first[1:] - 1]  # a text begins after an end
@@ -170,12 +176,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("chunk", F.shiftright("doc_id", CHUNK_BITS))
     shards = 1 + (docs.count() >> CHUNK_BITS)
     size = max(1, min(SHARD_BYTES, FILTER_BYTES // shards))
-    counted = cut(count_tokens(docs, shards))
-    parts = counted.filter("kind = 'pair'").groupBy("shard").applyInPandas(lambda f: build_filter(f, size), "shard long, floor int, marks binary").collect()
+    parts = count_tokens(docs, shards, "pair").groupBy("shard").applyInPandas(lambda f: build_filter(f, size), "shard long, floor int, marks binary").collect()
     marks, floors = np.zeros((shards, size), dtype=np.uint8), np.full(shards, LEVELS + 1)
     for row in parts:  # at most FILTER_BYTES in all
         marks[row.shard], floors[row.shard] = np.frombuffer(row.marks, dtype=np.uint8), row.floor
-    words = cut(counted.filter("kind = 'word'").groupBy("shard").applyInPandas(total_words, "chunk long, keys binary, counts binary, n long, v long"))
+    words = written(count_tokens(docs, shards, "word").groupBy("shard").applyInPandas(total_words, "chunk long, keys binary, counts binary, n long, v long"))
     n, v = (x or 0 for x in words.agg(F.sum("n"), F.sum("v")).first())
     sent = docs.sparkSession.sparkContext.broadcast((marks, floors))
 

@@ -30,3 +30,10 @@ def cut(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and go on from there, so that a lost executor costs a reread."""
     shared_root(df.sparkSession)
     return checkpointed(df)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like :func:`cut`, for larger tables: a compressed Parquet table in the shared folder."""
+    path = new_folder(df.sparkSession, "table")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
