@@ -74,7 +74,6 @@ def find_runs(docs: DataFrame) -> DataFrame:
                 new = np.concatenate([[True], (at[1:] != at[:-1]) | (start[1:] != start[:-1] + 1) | (doc[1:] != doc[:-1])])[: len(start)]
                 runs = np.flatnonzero(new)
                 size = np.diff([*runs, len(start)])
-                # Runs known to repeat need no partner; their lead only spreads them over the tasks.
                 yield pd.DataFrame({
                     "lead": low[runs].view(np.int64), "doc_id": ids[first + doc[runs]], "start": start[runs] - begins[doc[runs]],
                     "size": size, "at": np.where(at[runs] < 0, -1, at[runs] - start[runs]),
@@ -90,11 +89,11 @@ def cut_suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for first, texts in slices(frame["text"], TOGETHER):
             rows = []
             for doc_id, text, runs in zip(frame["doc_id"].iloc[first:], texts, frame["runs"].iloc[first:]):
-                for run in runs:
-                    start, size, at = run["start"], run["size"], run["at"]
-                    known = at < 0
-                    lead = hashlib.md5(b"%d" % doc_id).digest() if known else text[start + at : start + at + LEAD]
-                    rows.append((lead, doc_id, start, size, at, None if known else text[start : start + size + SPAN - 1]))
+                known = np.array([(run["start"], run["size"]) for run in runs if run["at"] < 0], dtype="<i4")
+                if len(known):  # one row for all runs that need no partner; its lead only spreads such rows over the tasks
+                    rows.append((hashlib.md5(b"%d" % doc_id).digest(), doc_id, 0, 0, -1, known.tobytes()))
+                for start, size, at in ((run["start"], run["size"], run["at"]) for run in runs if run["at"] >= 0):
+                    rows.append((text[start + at : start + at + LEAD], doc_id, start, size, at, text[start : start + size + SPAN - 1]))
             yield pd.DataFrame(rows, columns=names)
 
 
@@ -149,7 +148,8 @@ def match_sorted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     held = None
     for frame in frames:
         known = frame["at"] < 0
-        yield frame.loc[known, ["doc_id", "start", "size"]]
+        runs = np.frombuffer(b"".join(frame.loc[known, "part"]), dtype="<i4").reshape(-1, 2)
+        yield pd.DataFrame({"doc_id": np.repeat(frame.loc[known, "doc_id"].to_numpy(), frame.loc[known, "part"].str.len() // 8), "start": runs[:, 0], "size": runs[:, 1]})
         frame = frame[~known]
         if not len(frame):
             continue
@@ -177,9 +177,14 @@ def joined(spans: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": doc[at], "start": start[at], "size": total})
 
 
+def texts_by_id(docs: DataFrame) -> DataFrame:
+    """``doc_id`` as a 64-bit integer and ``text``; without a cast where none is needed, which lets Spark reuse a shuffle of them."""
+    return docs.select(F.col("doc_id") if dict(docs.dtypes)["doc_id"] == "bigint" else F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``size`` of runs of strings that occur earlier: in a smaller id, or earlier in the same text."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
+    docs = texts_by_id(docs).filter("doc_id IS NOT NULL")
     runs = find_runs(docs).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("lead"))).filter("n > 1 OR at < 0")
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "at")).alias("runs"))
     suffixes = docs.join(runs, "doc_id").select("doc_id", "text", "runs").mapInPandas(cut_suffixes, SUFFIXES)
@@ -212,11 +217,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the next. Rows that share an id count as one text and should be equal. Rows
     without an id stay whole and are no one's earlier text. Null texts are empty.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = texts_by_id(docs)
+    known = docs.filter("doc_id IS NOT NULL")  # the same rows as for finding the spans, so that Spark shuffles the texts once
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInPandas(
-        remove_spans, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
-    )
+    marked = known.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    marked = marked.unionAll(docs.filter("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast(marked.schema["spans"].dataType)))
+    return marked.mapInPandas(remove_spans, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def repeated_span_report(spark: SparkSession, root: str) -> DataFrame:
