@@ -147,7 +147,7 @@ def candidate_cells(texts: DataFrame) -> DataFrame:
     return cells.join(texts.select("id", "copies"), "id")
 
 
-def similar_documents(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.99) -> DataFrame:
+def similar_documents(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.999) -> DataFrame:
     """Group documents whose sets of ``n``-word shingles have a Jaccard similarity of at least ``similarity``.
 
     Returns for each row of ``docs`` (``doc_id``, ``text``) with an id: ``doc_id``; ``class_id``, the
@@ -160,7 +160,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, n: int = 5, reca
     Ids should be unique; repeated rows count as copies.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
-    bands, rows = banding(similarity, recall, 256)
+    bands, rows = banding(similarity, recall, 320)
     signed = cut(signatures(docs, n, bands, rows))
     texts = signed.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
     cells = candidate_cells(texts).join(docs.withColumnRenamed("doc_id", "id"), "id").dropDuplicates(["task", "candidates", "row", "col", "id"])
