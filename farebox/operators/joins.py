@@ -53,6 +53,10 @@ def with_zone_names(df: DataFrame, names: DataFrame, id_col: str, name_col: str
 
 
 
+#: Zone id of the row that stands for all zones without a shape.
+NO_SHAPE = -1
+
+
 def zone_map_table(
     shapes: DataFrame,
     metrics: DataFrame,
@@ -77,7 +81,12 @@ def zone_map_table(
     )
     if by_col is None:
         return m.join(bounded_broadcast(shapes), "location_id", "right")
-    frame = bounded_broadcast(shapes.select(F.explode(F.array(*[F.lit(v) for v in by_values])).alias(by_col), "*"))
+    rest = shapes.sparkSession.range(1).select(F.lit(NO_SHAPE).cast(shapes.schema["location_id"].dataType).alias("location_id"))
+    framed = shapes.unionByName(rest, allowMissingColumns=True)
+    frame = bounded_broadcast(framed.select(F.explode(F.array(*[F.lit(v) for v in by_values])).alias(by_col), "*"))
+    # Metrics of zones without a shape meet a row of their own, so that they still show that a value occurs.
+    known = bounded_broadcast(shapes.select(F.col("location_id").alias("_known")).distinct())
+    m = m.join(known, F.col("location_id") == F.col("_known"), "left").withColumn("location_id", F.coalesce("_known", F.lit(NO_SHAPE))).drop("_known")
     j = m.withColumn("_has", F.lit(True)).join(frame, [by_col, "location_id"], "right")
     present = F.max(F.coalesce(F.col("_has"), F.lit(False))).over(Window.partitionBy(by_col))
-    return j.withColumn("_present", present).filter("_present").drop("_has", "_present")
+    return j.withColumn("_present", present).filter(F.col("_present") & (F.col("location_id") != NO_SHAPE)).drop("_has", "_present")

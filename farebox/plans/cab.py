@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.calendar import month_label, month_start_from_label, weekday
+from farebox.functions.calendar import month_start_from_label, weekday
 from farebox.functions.numeric import round_half_away
 from farebox.operators.cleaning import (
     clean_cab_trips,
@@ -37,18 +37,16 @@ from farebox.plans.zones import zone_shapes_load
 
 def monthly_metrics_by_source(clean: DataFrame) -> DataFrame:
     """Per (service, source_month, pickup month label): unrounded means, rounded passenger sum."""
-    return (
-        clean.withColumn("month_year", month_label("pickup_datetime"))
-        .groupBy("service", "source_month", "month_year")
-        .agg(
-            F.avg("total_amount").alias("avg_total_amount"),
-            F.avg("fare_amount").alias("avg_fare_amount"),
-            F.avg("tip_amount").alias("avg_tip_amount"),
-            round_half_away(F.sum("passenger_count"), 2).alias("total_passenger_count"),
-            F.avg("time_diff").alias("avg_time_diff"),
-            F.avg("speed").alias("avg_speed"),
-        )
+    files = clean.groupBy("service", "source_month", F.year("pickup_datetime").alias("_year"), F.month("pickup_datetime").alias("_month")).agg(
+        F.avg("total_amount").alias("avg_total_amount"),
+        F.avg("fare_amount").alias("avg_fare_amount"),
+        F.avg("tip_amount").alias("avg_tip_amount"),
+        round_half_away(F.sum("passenger_count"), 2).alias("total_passenger_count"),
+        F.avg("time_diff").alias("avg_time_diff"),
+        F.avg("speed").alias("avg_speed"),
     )
+    label = F.concat_ws("-", "_month", "_year").alias("month_year")  # formatted once for each month, not for each trip
+    return files.select("service", "source_month", label, *files.columns[4:])
 
 
 def combine_monthly(by_source: DataFrame) -> DataFrame:
@@ -99,19 +97,16 @@ def cab_monthly_metrics(spark: SparkSession, root: str, out: str | None = None)
 def cab_monthly_metrics_weighted(spark: SparkSession, root: str) -> DataFrame:
     """True per-trip monthly means: independent of how trips are split into files."""
     clean = clean_cab_trips(read_cab_trips(spark, root))
-    return (
-        clean.withColumn("month_year", month_label("pickup_datetime"))
-        .groupBy("service", "month_year")
-        .agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.avg("total_amount").alias("avg_total_amount"),
-            F.avg("fare_amount").alias("avg_fare_amount"),
-            F.avg("tip_amount").alias("avg_tip_amount"),
-            F.sum("passenger_count").alias("total_passenger_count"),
-            F.avg("time_diff").alias("avg_time_diff"),
-            F.avg("speed").alias("avg_speed"),
-        )
+    months = clean.groupBy("service", F.year("pickup_datetime").alias("_year"), F.month("pickup_datetime").alias("_month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("total_amount").alias("avg_total_amount"),
+        F.avg("fare_amount").alias("avg_fare_amount"),
+        F.avg("tip_amount").alias("avg_tip_amount"),
+        F.sum("passenger_count").alias("total_passenger_count"),
+        F.avg("time_diff").alias("avg_time_diff"),
+        F.avg("speed").alias("avg_speed"),
     )
+    return months.select("service", F.concat_ws("-", "_month", "_year").alias("month_year"), *months.columns[3:])
 
 
 def chronological(monthly: DataFrame) -> DataFrame:
@@ -237,7 +232,7 @@ def cab_zone_map_metrics(spark: SparkSession, root: str, out: str | None = None)
         F.avg("avg_tip_amount").alias("avg_tip_amount"), F.avg("avg_time_diff").alias("avg_time_diff")
     )
     shapes = bounded_broadcast(
-        zone_shapes_load(spark, root).select(F.col("location_id").alias("PULocationID"), "geometry")
+        zone_shapes_load(spark, root).select(F.col("location_id").alias("PULocationID"), "geometry").distinct()
     )
     result = per_zone.join(shapes, "PULocationID", "inner").select(
         "service", "PULocationID", "geometry", "avg_tip_amount", "avg_time_diff"
@@ -284,7 +279,7 @@ def cab_trip_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     written = spark.read.parquet(out)
     check_row_counts(
         trips,
-        written.filter(F.col("service").isin("yellow", "green")),
+        written.join(trips.select("service", "source_month").distinct(), ["service", "source_month"], "left_semi"),
         ["service", "source_month"],
         record=f"{out.rstrip('/')}/_row_counts",
     )

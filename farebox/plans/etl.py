@@ -38,8 +38,13 @@ def with_calendar(df: DataFrame, ts_col: str = "pickup_datetime") -> DataFrame:
     )
 
 
-def _absent_months(spark: SparkSession, rides: DataFrame, months: Sequence[str]) -> DataFrame:
-    wanted = spark.createDataFrame([(m,) for m in months], "m STRING").select(F.col("m").cast("date").alias("source_month"))
+def _absent_months(spark: SparkSession, rides: DataFrame, months: Sequence[str] | None) -> DataFrame:
+    """The requested months without rows; without a request, the gaps between the first and last month."""
+    if months is None:
+        span = F.sequence(F.min("source_month"), F.max("source_month"), F.expr("INTERVAL 1 MONTH"))
+        wanted = rides.agg(span.alias("m")).select(F.explode("m").alias("source_month"))
+    else:
+        wanted = spark.createDataFrame([(m,) for m in months], "m STRING").select(F.col("m").cast("date").alias("source_month"))
     return wanted.join(rides.select("source_month").distinct(), "source_month", "left_anti")
 
 
@@ -49,8 +54,8 @@ def ride_hail_time_etl(
     """Every ride-hail trip, unchanged, with pickup calendar columns.
 
     With ``out``, writes one gzip-compressed Parquet folder per source month
-    (rerunning replaces only those months), skips requested ``months`` that
-    have no rows and lists them in ``out/_absent_months``, and checks the
+    (rerunning replaces only those months), skips months without rows (of the requested ``months``, or
+    between the first and the last) and lists them in ``out/_absent_months``, and checks the
     per-month row counts of what was written.
     """
     chosen = None if months is None else [as_month(m) for m in months]
@@ -59,8 +64,7 @@ def ride_hail_time_etl(
     if out is None:
         return result
     write_partitioned(result, out, ["source_month"], compression="gzip")
-    if months is not None:
-        write_report_csv(_absent_months(spark, rides, months), f"{out.rstrip('/')}/_absent_months")
+    write_report_csv(_absent_months(spark, rides, months), f"{out.rstrip('/')}/_absent_months")
     written = spark.read.parquet(out)
     this_run = written.join(rides.select("source_month").distinct(), "source_month", "left_semi")
     check_row_counts(rides, this_run, ["source_month"], record=f"{out.rstrip('/')}/_row_counts")

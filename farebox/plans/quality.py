@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.vendors import LISTED_VENDORS
-from farebox.sources.tables import read_table
+from farebox.sources.monthly import TRIP_FILE_SERVICES, monthly_statuses
+from farebox.sources.tables import has_table, read_table
 
 # Raw trip table and its pickup column, per service.
 TRIP_TABLES = {
@@ -30,12 +31,15 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def per_file_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per (service, source_month) of every raw trip table."""
+    """Rows per (service, source_month) of every raw trip table; a service without any file has none."""
+    none = spark.createDataFrame([], "service string, source_month date, row_count long")
     return _union(
-        [
+        [none]
+        + [
             read_table(spark, root, table).groupBy("source_month").agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(service).alias("service"), "source_month", "row_count")
             for service, (table, *_rest) in TRIP_TABLES.items()
+            if has_table(spark, root, table) or monthly_statuses(spark, root, TRIP_FILE_SERVICES[table])
         ]
     )
 

@@ -85,6 +85,6 @@ def check_row_counts(expected: DataFrame, written: DataFrame, keys: Sequence[str
     if record is not None:
         write_report_csv(counts, record, sort_by=keys)
         counts = counts.sparkSession.read.csv(record, header=True, schema=counts.schema)
-    bad = counts.filter(F.col("input_rows") != F.col("output_rows")).limit(20).collect()
-    if bad:
-        raise RuntimeError(f"row counts differ after write for {len(bad)} partition(s), e.g. {bad[:5]}")
+    bad = counts.filter(F.col("input_rows") != F.col("output_rows"))
+    if n := bad.count():
+        raise RuntimeError(f"row counts differ after write for {n} partition(s), e.g. {bad.take(5)}")

@@ -122,12 +122,14 @@ def running_aggregate(
 ) -> str:
     """Run a stateful ``groupBy(keys).agg(aggs)`` over ``stream`` to the end; return the job folder.
 
-    The folder is keyed by the inputs, the stream's schema and the text of the
-    keys and aggregates, so a rerun of the same job resumes its state, while a
-    job whose state would no longer fit (other columns or aggregates) starts
+    The folder is keyed by the inputs, the stream's schema and filters and the text of
+    the keys and aggregates, so a rerun of the same job resumes its state, while a
+    job whose state would no longer fit (other columns, filters or aggregates) starts
     from a fresh folder instead of failing on the old checkpoint.
     """
-    signature = [stream.schema.simpleString(), *[str(k) for k in keys], *[str(a) for a in aggs]]
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    rules = [re.sub(r"#\d+L?", "", line) for line in re.findall(r"Filter .*", plan)]
+    signature = [stream.schema.simpleString(), *rules, *[str(k) for k in keys], *[str(a) for a in aggs]]
     base = job_folder(spark, job, *inputs, *signature)
     agg = stream.groupBy(*keys).agg(*aggs)
     names = agg.columns[: len(keys)]
@@ -151,7 +153,7 @@ def stream_ride_hail_ingest(spark: SparkSession, root: str, out: str | None = No
     """
     rides = ride_hail_stream(spark, root).filter(is_listed_vendor())
     rows = rides.select(company_of().alias("company"), *[n for n, _ in RIDE_HAIL_COLUMNS])
-    base = job_folder(spark, "ride_hail_ingest", table_path(root, "ride_hail_trips"), rows.schema.simpleString())
+    base = job_folder(spark, "ride_hail_ingest", table_path(root, "ride_hail_trips"), rows.schema.simpleString(), *([out] if out else []))
     store = out or f"{base}/store"
     writer = rows.writeStream.format("parquet").partitionBy("company", "source_month").outputMode("append")
     run_to_end(writer, f"{base}/checkpoint", store)

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.sources.tables import table_path
 
 
+#: Files count as new however old they are; Spark's own default of a week would skip late deliveries.
+MAX_FILE_AGE = "36500d"
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -22,7 +26,7 @@ def stream_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame
     name, because a file stream source must watch a folder.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if _is_file(spark, path):
         parent, _, fname = path.rpartition("/")
         return reader.option("pathGlobFilter", fname).parquet(parent)
