@@ -37,6 +37,11 @@ def company_display_name(vendor_id: Column | str = "vendor_id") -> Column:
     return _map_lookup(COMPANY_DISPLAY_NAMES, c)
 
 
+def vendor_name(vendor_id: str = "vendor_id") -> Column:
+    """Capitalised company of a licence id; ``Unknown Vendor (<id>)`` for unlisted ids."""
+    return F.coalesce(company_display_name(vendor_id), F.concat(F.lit("Unknown Vendor ("), F.col(vendor_id), F.lit(")")))
+
+
 def is_shared(request_flag: str = "shared_request_flag", match_flag: str = "shared_match_flag") -> Column:
     """A shared ride: either flag is exactly ``Y``. Null is never ``Y``, so the result is never null."""
     return F.coalesce(F.col(request_flag) == "Y", F.lit(False)) | F.coalesce(

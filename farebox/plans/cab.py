@@ -20,7 +20,6 @@ from farebox.operators.cleaning import (
     clean_cab_trips,
     plausible_speed,
     positive_trips,
-    ts,
     with_trip_metrics,
     within_dates,
 )
@@ -344,19 +343,16 @@ def cab_payment_mix(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def cab_zone_pair_flows(spark: SparkSession, root: str, first_year: int = 2017, last_year: int = 2023) -> DataFrame:
+def cab_zone_pair_flows(spark: SparkSession, root: str) -> DataFrame:
     """Pickup-to-dropoff zone flows per service and pickup year, with both zones' names.
 
-    Raw rows with a pickup from ``first_year`` to ``last_year`` (stray clock
-    years are left out), repeated rows counting. Trips are counted per
+    Raw rows, repeated rows counting; a stray clock gives a year of its own. Trips are counted per
     (service, year, pickup zone, dropoff zone) first, which bounds the rows to
     zone pairs and combines a hot pair on every task before the shuffle; only
     then are borough and zone names joined, from the size-checked lookup, to
     the pair counts. Ids missing from the lookup keep null names.
     """
-    lo = ts(f"{first_year}-01-01 00:00:00")
-    hi = ts(f"{last_year + 1}-01-01 00:00:00")
-    trips = read_cab_trips(spark, root).filter((F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi))
+    trips = read_cab_trips(spark, root).filter(F.col("pickup_datetime").isNotNull())
     pairs = trips.groupBy(
         "service", F.year("pickup_datetime").alias("year"), "PULocationID", "DOLocationID"
     ).agg(F.count(F.lit(1)).alias("trips"))
@@ -574,7 +570,7 @@ WITH t AS (
 f AS (
     SELECT service, CAST(year(pickup_datetime) AS INTEGER) AS year, PULocationID, DOLocationID, count(*) AS trips
     FROM t
-    WHERE pickup_datetime >= TIMESTAMP '2017-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2024-01-01 00:00:00'
+    WHERE pickup_datetime IS NOT NULL
     GROUP BY 1, 2, 3, 4
 )
 SELECT f.service, f.year, f.PULocationID, f.DOLocationID, p.Borough AS PU_borough, p.Zone AS PU_zone,

@@ -7,9 +7,11 @@ partition overwrite) and check the written row counts against the input.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.calendar import weekday
@@ -72,26 +74,31 @@ def ride_hail_time_etl(
     return written.select(*cols)
 
 
-def ride_hail_vendor_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def ride_hail_vendor_split(
+    spark: SparkSession, root: str, out: str | None = None, months: Sequence[dt.date] | None = None
+) -> DataFrame:
     """Trips of the four known companies, unchanged, with the lower-case ``company``.
 
     Other licence ids (case or space variants, unlisted ids, null) are dropped.
     With ``out``, writes the trips partitioned by company and source month,
     gives every company an (empty) output for every source month present, and
     checks that kept plus dropped rows equal the input rows of every month.
+    ``months`` limits the split to those source months and leaves the others as stored.
     """
-    all_rides = read_ride_hail(spark, root)
+    all_rides = read_ride_hail(spark, root, months)
     kept = all_rides.filter(is_listed_vendor()).select(company_of().alias("company"), *[n for n, _ in RIDE_HAIL_COLUMNS])
     if out is None:
         return kept
     write_partitioned(kept, out, ["company", "source_month"])
     grid = company_month_grid(all_rides, {"n": F.lit(True)})
     empty_cells = grid.filter(F.col("n") == 0).select("company", "source_month").collect()
-    schema = kept.drop("company", "source_month").schema
-    for cell in empty_cells:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-            f"{out.rstrip('/')}/company={cell['company']}/source_month={cell['source_month'].isoformat()}"
-        )
+    nothing = kept.drop("company", "source_month").limit(0)
+
+    def write_empty(cell: Row) -> None:
+        nothing.write.mode("overwrite").parquet(f"{out.rstrip('/')}/company={cell.company}/source_month={cell.source_month}")
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(write_empty, empty_cells))
     written = spark.read.parquet(out)
     this_run = written.join(all_rides.select("source_month").distinct(), "source_month", "left_semi")
     dropped = all_rides.filter(~F.coalesce(is_listed_vendor(), F.lit(False))).select("source_month")

@@ -153,14 +153,12 @@ def monthly_tip_share_of_fare(spark: SparkSession, root: str) -> DataFrame:
     """Per service (yellow, green, each ride-hail company) and pickup month: tips as a share of fares.
 
     A trip counts when its fare is positive and its tip is recorded and not
-    negative, so refunds and reversed tips are left out; pickups from 2017 to
-    2023. The cab fare is ``fare_amount``, the ride-hail fare
+    negative, so refunds and reversed tips are left out. The cab fare is ``fare_amount``, the ride-hail fare
     ``base_passenger_fare``. ``tip_share`` is summed tips over summed fares.
     Cab tips paid in cash are not recorded by the meter, so cab shares are
     lower bounds. Each service is reduced to the keys and the two amounts
     before the union, and one aggregate with partial sums gives every month.
     """
-    lo, hi = ts("2017-01-01 00:00:00"), ts("2024-01-01 00:00:00")
     cabs = read_cab_trips(spark, root).select(
         "service", "pickup_datetime", F.col("fare_amount").alias("fare"), F.col("tip_amount").alias("tip")
     )
@@ -168,7 +166,7 @@ def monthly_tip_share_of_fare(spark: SparkSession, root: str) -> DataFrame:
         company_of().alias("service"), "pickup_datetime", F.col("base_passenger_fare").alias("fare"), F.col("tips").alias("tip")
     )
     kept = cabs.unionByName(rides).filter(
-        (F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi) & (F.col("fare") > 0) & (F.col("tip") >= 0)
+        F.col("pickup_datetime").isNotNull() & (F.col("fare") > 0) & (F.col("tip") >= 0)
     )
     g = kept.groupBy(
         "service", F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month")
@@ -180,15 +178,13 @@ def ride_hail_driver_pay_share(spark: SparkSession, root: str) -> DataFrame:
     """Per company and pickup month: driver pay as a share of passenger fares.
 
     Trips of the four known companies with a positive base passenger fare and
-    a recorded driver pay, picked up from 2019 to 2023. ``pay_share`` is the
+    a recorded driver pay. ``pay_share`` is the
     summed driver pay over the summed base fares (tolls and tips, which pass
     through to the driver, are left out of both).
     """
-    lo, hi = ts("2019-01-01 00:00:00"), ts("2024-01-01 00:00:00")
     rides = read_ride_hail(spark, root).filter(
         is_listed_vendor()
-        & (F.col("pickup_datetime") >= lo)
-        & (F.col("pickup_datetime") < hi)
+        & F.col("pickup_datetime").isNotNull()
         & (F.col("base_passenger_fare") > 0)
         & F.col("driver_pay").isNotNull()
     )
@@ -212,11 +208,9 @@ def airport_trip_trends(spark: SparkSession, root: str) -> DataFrame:
     A trip is an airport trip when its pickup or dropoff zone is one of the
     airport zones. ``airport_share`` is airport trips over all trips, and
     ``avg_airport_fare`` the mean fare of airport trips (cab ``fare_amount``,
-    ride-hail ``base_passenger_fare``; null fares skipped). Pickups from 2017
-    to 2023, repeated rows counting. Each service is reduced to its keys, one
+    ride-hail ``base_passenger_fare``; null fares skipped). Repeated rows count. Each service is reduced to its keys, one
     flag and the fare before the union, and one aggregate gives every month.
     """
-    lo, hi = ts("2017-01-01 00:00:00"), ts("2024-01-01 00:00:00")
     cabs = read_cab_trips(spark, root).select(
         "service", "pickup_datetime", F.col("PULocationID").alias("pu"), F.col("DOLocationID").alias("do"),
         F.col("fare_amount").alias("fare"),
@@ -225,7 +219,7 @@ def airport_trip_trends(spark: SparkSession, root: str) -> DataFrame:
         company_of().alias("service"), "pickup_datetime", F.col("start_zone").alias("pu"), F.col("drop_zone").alias("do"),
         F.col("base_passenger_fare").alias("fare"),
     )
-    t = cabs.unionByName(rides).filter((F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi))
+    t = cabs.unionByName(rides).filter(F.col("pickup_datetime").isNotNull())
     airport = F.coalesce(F.col("pu").isin(*AIRPORT_ZONES) | F.col("do").isin(*AIRPORT_ZONES), F.lit(False))
     g = t.groupBy("service", F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month")).agg(
         F.count(F.lit(1)).alias("trips"),
@@ -329,7 +323,7 @@ WITH t AS (
 SELECT service, CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month,
        count(*) AS trips, sum(fare) AS fares, sum(tip) AS tips, sum(tip) / sum(fare) AS tip_share
 FROM t
-WHERE pickup_datetime >= TIMESTAMP '2017-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2024-01-01 00:00:00'
+WHERE pickup_datetime IS NOT NULL
   AND fare > 0 AND tip >= 0
 GROUP BY 1, 2, 3"""
 
@@ -340,7 +334,7 @@ SELECT CASE vendor_id WHEN 'HV0002' THEN 'juno' WHEN 'HV0003' THEN 'uber' WHEN '
        sum(driver_pay) / sum(base_passenger_fare) AS pay_share
 FROM ride_hail_trips
 WHERE vendor_id IN ('HV0002', 'HV0003', 'HV0004', 'HV0005')
-  AND pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2024-01-01 00:00:00'
+  AND pickup_datetime IS NOT NULL
   AND base_passenger_fare > 0 AND driver_pay IS NOT NULL
 GROUP BY 1, 2, 3"""
 
@@ -359,7 +353,7 @@ WITH t AS (
 ),
 f AS (
     SELECT *, coalesce(pu IN (1, 132, 138) OR do_zone IN (1, 132, 138), false) AS airport FROM t
-    WHERE pickup_datetime >= TIMESTAMP '2017-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2024-01-01 00:00:00'
+    WHERE pickup_datetime IS NOT NULL
 )
 SELECT service, CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month,
        count(*) AS trips, count(*) FILTER (WHERE airport) AS airport_trips,

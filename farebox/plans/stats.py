@@ -1,12 +1,9 @@
 """Statistics over the cab reports: metric correlations, kernel density
 curves and approximate fare quantiles.
 
-Densities are computed without pairing every value with every grid point:
-each value (or, over raw trips, each narrow bin of values) contributes only
-to the grid points within a fixed number of bandwidths of it, found with
-``sequence`` and ``explode``; beyond that the Gaussian kernel is below
-``exp(-KERNEL_REACH**2 / 2)`` and contributes nothing measurable. The trips
-are scanned once per density.
+Densities take aggregated inputs: a few monthly values, or over raw trips the
+counts of narrow bins. Each contributes to every grid point through
+``explode``, so the work does not grow with the trips, which are scanned once.
 """
 
 from __future__ import annotations
@@ -35,9 +32,6 @@ MONTHLY_MEASURES = [
 # Monthly amounts whose distribution curves are drawn.
 DENSITY_MEASURES = ["avg_tip_amount", "avg_total_amount", "avg_fare_amount"]
 
-# Kernel contributions are taken within this many bandwidths of a value.
-KERNEL_REACH = 12.0
-
 
 def correlation_matrix(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns`` within each ``by`` group, in long form.
@@ -90,9 +84,7 @@ def weighted_kernel_density(
     rows gives ``n``, the sample standard deviation ``s`` and the bandwidth
     ``s * n^(-1/5)``; groups with ``n < 2`` or ``s = 0`` give no rows. The grid
     has ``points`` evenly spaced points, from ``min - cut*bw`` to ``max + cut*bw``
-    or over ``fixed_range``. Each row explodes only into the grid points within
-    ``KERNEL_REACH`` bandwidths of it, except one row per group (its smallest
-    ``v``) that covers the whole grid, so every grid point gets a row.
+    or over ``fixed_range``. Each row explodes into all grid points, so every term is summed.
 
     The window holds the rows of one group in one task, so callers pass
     aggregated inputs whose size per group is bounded (monthly values, or
@@ -116,15 +108,7 @@ def weighted_kernel_density(
         b = b.withColumn("x0", F.lit(float(fixed_range[0]))).withColumn(
             "step", F.lit((fixed_range[1] - fixed_range[0]) / (points - 1))
         )
-    reach = F.lit(KERNEL_REACH) * F.col("bw")
-    whole = F.col("v") == F.col("lo")
-    first = F.when(whole, F.lit(0)).otherwise(F.greatest(F.lit(0), F.ceil((F.col("v") - reach - F.col("x0")) / F.col("step"))))
-    last = F.when(whole, F.lit(points - 1)).otherwise(
-        F.least(F.lit(points - 1), F.floor((F.col("v") + reach - F.col("x0")) / F.col("step")))
-    )
-    near = b.filter(first <= last).select(
-        *keys, "v", "c", "n", "bw", "x0", "step", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point")
-    )
+    near = b.select(*keys, "v", "c", "n", "bw", "x0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     x = F.col("x0") + F.col("point") * F.col("step")
     z = (x - F.col("v")) / F.col("bw")
     # x0, step, n and bw are fixed within a group, so grouping by them keeps the

@@ -1,141 +1,82 @@
 """Streaming jobs over arriving trip files.
 
 Every job runs its stream to the end of the files present
-(``trigger(availableNow=True)``) and returns the resulting table. State and
-output live under ``spark.checkpoint.dir`` in a folder keyed by the input
-location, so rerunning a job resumes from its checkpoint: files already
-processed are not read again, and a batch interrupted by a stop is replayed
-into the same place, so no row is lost or doubled.
-
-Running counters use a stateful aggregation in update mode. Each micro-batch
-writes the groups it changed into its own ``batch_id=N`` folder (overwritten
-if the batch is replayed), and the current value of a group is its row in the
-highest batch. Every ``COMPACT_EVERY`` batches the current value of every
-group is also written as a snapshot, so reading the current values reads the
-newest complete snapshot and the batches after it, not the whole history. No
-watermark is set: rows arriving after later pickups still update their own
-group, which is what the batch reports count.
+(``trigger(availableNow=True)``) and returns the resulting table. Its
+checkpoint and output live under ``spark.checkpoint.dir`` in a folder keyed by the
+input and by the job's own rules, so a rerun reads only new files and a changed rule
+starts afresh.
+
+The stream tells which source months have new files. Those months are then
+computed again from the table as it is now, and replace what was stored for them.
+So a late file, a month delivered a second time and a batch repeated after a stop
+all give the same figures as a batch report over the whole table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.calendar import month_label
 from farebox.functions.vendors import company_of, is_listed_vendor, is_shared
 from farebox.operators.cleaning import clean_cab_trips
-from farebox.sources.cab import CAB_COLUMNS, CAB_SERVICES, CAB_TABLE, conform_cab
+from farebox.plans.etl import ride_hail_vendor_split
+from farebox.sources.cab import CAB_COLUMNS, CAB_SERVICES, CAB_TABLE, conform_cab, read_cab_trips
 from farebox.sources.monthly import list_paths
-from farebox.sources.ride_hail import RIDE_HAIL_COLUMNS, RIDE_HAIL_SCHEMA
+from farebox.sources.ride_hail import RIDE_HAIL_COLUMNS, RIDE_HAIL_SCHEMA, read_ride_hail
+from farebox.sources.sinks import write_partitioned
 from farebox.sources.tables import has_table, table_path
 from farebox.streaming.sources import stream_table
 from farebox.streaming.state import job_folder
 
 
-def run_to_end(writer, checkpoint: str, path: str | None = None) -> None:
-    """Start a stream writer with a checkpoint, process all available input, and wait for it."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    q = w.start(path) if path is not None else w.start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+def for_arrived_months(stream: DataFrame, checkpoint: str, renew: Callable[[list[dt.date]], None]) -> None:
+    """Run ``stream`` to the end of its input and call ``renew`` with the source months of each batch.
 
+    Only the months reach the driver. ``renew`` must replace what it wrote before,
+    since a batch that was interrupted comes again.
+    """
 
-# Micro-batches between snapshots of the current values.
-COMPACT_EVERY = 20
-
+    def arrived(batch: DataFrame, _: int) -> None:
+        months = sorted(row.source_month for row in batch.distinct().collect())
+        if months:
+            renew(months)
 
-def _log(base: str) -> str:
-    return f"{base}/changelog"
+    writer = stream.select("source_month").filter("source_month IS NOT NULL").writeStream.foreachBatch(arrived)
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
-def _snapshot(base: str, batch_id: int) -> str:
-    return f"{base}/snapshots/upto={batch_id}"
+def sums_by_month(
+    job: str, inputs: Sequence[str], stream: DataFrame, current: Callable[[list[dt.date] | None], DataFrame], keys: Sequence, aggs: Sequence = ()
+) -> DataFrame:
+    """Per ``source_month`` and ``keys``: ``trips`` and ``aggs``, kept current as files arrive.
 
+    ``current`` returns the rows to count from the table as it is now, limited to the given
+    months. Each month's groups are one stored partition, which also holds a row
+    without ``trips``, so that a month that lost all its rows is replaced as well.
+    """
+    spark = stream.sparkSession
 
-def newest_snapshot(spark: SparkSession, base: str, upto: int | None = None) -> int | None:
-    """The highest batch with a completely written snapshot (at most ``upto``), or None."""
-    done = []
-    for path in list_paths(spark, f"{base}/snapshots/upto=*/_SUCCESS"):
-        m = re.search(r"/upto=(\d+)/_SUCCESS$", path)
-        if m and (upto is None or int(m.group(1)) <= upto):
-            done.append(int(m.group(1)))
-    return max(done, default=None)
+    def summed(months: list[dt.date] | None = None) -> DataFrame:
+        return current(months).groupBy("source_month", *keys).agg(F.count(F.lit(1)).alias("trips"), *aggs)
 
+    every = summed()
+    plan = re.sub(r"#\d+L?", "", every._jdf.queryExecution().analyzed().toString())
+    base = job_folder(spark, job, *inputs, plan, *[str(c) for c in (*keys, *aggs)])
+    store = f"{base}/months"
 
-def current_values(spark: SparkSession, base: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
-    """Every group's row from the highest batch, through batch ``upto`` (all batches when None).
+    def renew(months: list[dt.date]) -> None:
+        seen = spark.createDataFrame([(m,) for m in months], "source_month DATE")
+        write_partitioned(summed(months).unionByName(seen, allowMissingColumns=True), store, ["source_month"], cluster=True)
 
-    Starts from the newest complete snapshot and reads only the changelog
-    batches after it; the changelog is partitioned by ``batch_id``, so older
-    batch folders are pruned, not scanned.
-    """
-    log = spark.read.parquet(_log(base))
-    snap = newest_snapshot(spark, base, upto)
-    if snap is not None:
-        log = log.filter(F.col("batch_id") > snap)
-    if upto is not None:
-        log = log.filter(F.col("batch_id") <= upto)
-    if snap is not None:
-        log = spark.read.parquet(_snapshot(base, snap)).withColumn("batch_id", F.lit(snap)).unionByName(log)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return best.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def changelog_writer(base: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY):
-    """foreachBatch function: write the batch's updated groups, and every ``compact_every`` batches a snapshot.
-
-    Both writes overwrite their own folder, so a replayed batch rewrites the
-    same output; a snapshot interrupted before its ``_SUCCESS`` marker is
-    never read.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{_log(base)}/batch_id={batch_id}")
-        if (batch_id + 1) % compact_every == 0:
-            current = current_values(batch.sparkSession, base, keys, upto=batch_id)
-            current.write.mode("overwrite").parquet(_snapshot(base, batch_id))
-
-    return write
-
-
-def latest_values(spark: SparkSession, base: str, keys: Sequence[str], schema) -> DataFrame:
-    """Current value of every group; an empty table of ``schema`` before the first batch."""
-    if not list_paths(spark, f"{_log(base)}/batch_id=*"):
-        return spark.createDataFrame([], schema)
-    return current_values(spark, base, keys)
-
-
-def running_aggregate(
-    spark: SparkSession,
-    job: str,
-    inputs: Sequence[str],
-    stream: DataFrame,
-    keys: Sequence,
-    aggs: Sequence,
-    compact_every: int = COMPACT_EVERY,
-) -> str:
-    """Run a stateful ``groupBy(keys).agg(aggs)`` over ``stream`` to the end; return the job folder.
-
-    The folder is keyed by the inputs, the stream's schema and filters and the text of
-    the keys and aggregates, so a rerun of the same job resumes its state, while a
-    job whose state would no longer fit (other columns, filters or aggregates) starts
-    from a fresh folder instead of failing on the old checkpoint.
-    """
-    plan = stream._jdf.queryExecution().analyzed().toString()
-    rules = [re.sub(r"#\d+L?", "", line) for line in re.findall(r"Filter .*", plan)]
-    signature = [stream.schema.simpleString(), *rules, *[str(k) for k in keys], *[str(a) for a in aggs]]
-    base = job_folder(spark, job, *inputs, *signature)
-    agg = stream.groupBy(*keys).agg(*aggs)
-    names = agg.columns[: len(keys)]
-    writer = agg.writeStream.outputMode("update").foreachBatch(changelog_writer(base, names, compact_every))
-    run_to_end(writer, f"{base}/checkpoint")
-    return base
+    for_arrived_months(stream, f"{base}/checkpoint", renew)
+    if not list_paths(spark, store):
+        return every.limit(0)
+    return spark.read.schema(every.schema).parquet(store).filter("trips IS NOT NULL").select(*every.columns)
 
 
 def ride_hail_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -145,74 +86,53 @@ def ride_hail_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_ride_hail_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Continuously ingest arriving ride-hail files into the per-company store.
 
-    Rows of the four known companies are appended, with ``company``, to a
-    Parquet store partitioned by company and source month (``out``, or a folder
-    under the checkpoint root). The file sink commits each batch atomically
-    in its log, so a restart resumes without lost or doubled rows; reading
-    the store back sees exactly the committed files.
+    The store (``out``, or a folder under the checkpoint root) is the one that
+    :func:`ride_hail_vendor_split` writes, partitioned by company and source month;
+    months with new files are split again and replace their partitions.
     """
-    rides = ride_hail_stream(spark, root).filter(is_listed_vendor())
-    rows = rides.select(company_of().alias("company"), *[n for n, _ in RIDE_HAIL_COLUMNS])
-    base = job_folder(spark, "ride_hail_ingest", table_path(root, "ride_hail_trips"), rows.schema.simpleString(), *([out] if out else []))
+    base = job_folder(spark, "ride_hail_store", table_path(root, "ride_hail_trips"), *([out] if out else []))
     store = out or f"{base}/store"
-    writer = rows.writeStream.format("parquet").partitionBy("company", "source_month").outputMode("append")
-    run_to_end(writer, f"{base}/checkpoint", store)
+    for_arrived_months(ride_hail_stream(spark, root), f"{base}/checkpoint", lambda months: ride_hail_vendor_split(spark, root, store, months))
+    if not list_paths(spark, store):
+        return ride_hail_vendor_split(spark, root).limit(0)
     return spark.read.parquet(store).select("company", *[n for n, _ in RIDE_HAIL_COLUMNS])
 
 
+def company_sums(spark: SparkSession, root: str, job: str, aggs: Sequence) -> DataFrame:
+    """Running figures of the four known companies per source month."""
+    return sums_by_month(
+        job,
+        [table_path(root, "ride_hail_trips")],
+        ride_hail_stream(spark, root),
+        lambda months: read_ride_hail(spark, root, months).filter(is_listed_vendor()),
+        [company_of().alias("company")],
+        aggs,
+    ).withColumns({"year": F.year("source_month"), "month": F.month("source_month")})
+
+
 def stream_tip_trend(spark: SparkSession, root: str) -> DataFrame:
     """Running tipped (> 0) and untipped (= 0) trip counts per company and source month."""
-    rides = ride_hail_stream(spark, root).filter(is_listed_vendor()).withColumn("company", company_of())
-    base = running_aggregate(
-        spark,
-        "tip_trend",
-        [table_path(root, "ride_hail_trips")],
-        rides,
-        ["company", "source_month"],
-        [F.count_if(F.col("tips") > 0).alias("tip_count"), F.count_if(F.col("tips") == 0).alias("without_tip_count")],
-    )
-    cur = latest_values(
-        spark, base, ["company", "source_month"],
-        "company STRING, source_month DATE, tip_count BIGINT, without_tip_count BIGINT",
-    )
-    return cur.select(
-        "company", F.year("source_month").alias("year"), F.month("source_month").alias("month"), "tip_count", "without_tip_count"
-    )
+    counts = [F.count_if(F.col("tips") > 0).alias("tip_count"), F.count_if(F.col("tips") == 0).alias("without_tip_count")]
+    return company_sums(spark, root, "tip_trend", counts).select("company", "year", "month", "tip_count", "without_tip_count")
 
 
 def stream_shared_trips_per_company(spark: SparkSession, root: str) -> DataFrame:
     """Running shared-ride trip counts per company and source month (0 when a company had none shared)."""
-    rides = ride_hail_stream(spark, root).filter(is_listed_vendor()).withColumn("company", company_of())
-    base = running_aggregate(
-        spark,
-        "shared_trips_per_company",
-        [table_path(root, "ride_hail_trips")],
-        rides,
-        ["company", "source_month"],
-        [F.count_if(is_shared()).alias("pickup_count")],
-    )
-    cur = latest_values(spark, base, ["company", "source_month"], "company STRING, source_month DATE, pickup_count BIGINT")
-    return cur.select(
-        "company", F.month("source_month").alias("month"), F.year("source_month").alias("year"), "pickup_count"
-    )
+    shared = [F.count_if(is_shared()).alias("pickup_count")]
+    return company_sums(spark, root, "shared_trips_per_company", shared).select("company", "month", "year", "pickup_count")
 
 
 def stream_zone_hourly_pickups(spark: SparkSession, root: str) -> DataFrame:
     """Hourly pickups per pickup zone (all licence ids), late and stray rows counted in their own hour."""
-    rides = ride_hail_stream(spark, root).filter(F.col("pickup_datetime").isNotNull())
-    base = running_aggregate(
-        spark,
-        "zone_hourly_pickups",
-        [table_path(root, "ride_hail_trips")],
-        rides,
-        ["start_zone", F.window("pickup_datetime", "1 hour").alias("w")],
-        [F.count(F.lit(1)).alias("trips")],
-    )
-    cur = latest_values(
-        spark, base, ["start_zone", "w"],
-        "start_zone INT, w STRUCT<start: TIMESTAMP_NTZ, end: TIMESTAMP_NTZ>, trips BIGINT",
+
+    def pickups(months: list[dt.date] | None) -> DataFrame:
+        rides = read_ride_hail(spark, root, months).filter(F.col("pickup_datetime").isNotNull())
+        return rides.select("source_month", "start_zone", F.window("pickup_datetime", "1 hour")["start"].alias("window_start"))
+
+    hours = sums_by_month(
+        "zone_hourly_pickups", [table_path(root, "ride_hail_trips")], ride_hail_stream(spark, root), pickups, ["start_zone", "window_start"]
     )
-    return cur.select("start_zone", F.col("w.start").alias("window_start"), "trips")
+    return hours.groupBy("start_zone", "window_start").agg(F.sum("trips").alias("trips"))
 
 
 def cab_inputs(spark: SparkSession, root: str) -> list[str]:
@@ -243,27 +163,20 @@ def cab_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_cab_monthly_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Trip-weighted monthly cab metrics kept current as yellow and green files arrive."""
-    clean = clean_cab_trips(cab_stream(spark, root)).withColumn("month_year", month_label("pickup_datetime"))
-    base = running_aggregate(
-        spark,
+    measures = ("total_amount", "fare_amount", "tip_amount", "passenger_count", "time_diff", "speed")
+    files = sums_by_month(
         "cab_monthly_metrics",
         cab_inputs(spark, root),
-        clean,
-        ["service", "month_year"],
-        [
-            F.count(F.lit(1)).alias("trips"),
-            F.avg("total_amount").alias("avg_total_amount"),
-            F.avg("fare_amount").alias("avg_fare_amount"),
-            F.avg("tip_amount").alias("avg_tip_amount"),
-            F.sum("passenger_count").alias("total_passenger_count"),
-            F.avg("time_diff").alias("avg_time_diff"),
-            F.avg("speed").alias("avg_speed"),
-        ],
+        cab_stream(spark, root),
+        lambda months: clean_cab_trips(read_cab_trips(spark, root, months=months)),
+        ["service", F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month")],
+        [F.sum(c).alias(c) for c in measures],
     )
-    return latest_values(
-        spark, base, ["service", "month_year"],
-        "service STRING, month_year STRING, trips BIGINT, avg_total_amount DOUBLE, avg_fare_amount DOUBLE, "
-        "avg_tip_amount DOUBLE, total_passenger_count DOUBLE, avg_time_diff DOUBLE, avg_speed DOUBLE",
+    months = files.groupBy("service", "year", "month").agg(*[F.sum(c).alias(c) for c in ("trips", *measures)])
+    mean = {c: (F.col(c) / F.col("trips")).alias(f"avg_{c}") for c in measures}
+    return months.select(
+        "service", F.concat_ws("-", "month", "year").alias("month_year"), "trips", mean["total_amount"], mean["fare_amount"],
+        mean["tip_amount"], F.col("passenger_count").alias("total_passenger_count"), mean["time_diff"], mean["speed"],
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.plans import cab, etl, market, model, pandemic, quality, ride_hail, stats, zones
+from farebox.plans import cab, etl, market, model, pandemic, per_trip, quality, ride_hail, stats, zones
 from farebox.streaming import jobs as streams
 from tests.conftest import assert_matches_sql
 
@@ -81,6 +81,10 @@ CASES = [
     (market.monthly_tip_share_of_fare, market.MONTHLY_TIP_SHARE_OF_FARE_SQL),
     (market.ride_hail_driver_pay_share, market.RIDE_HAIL_DRIVER_PAY_SHARE_SQL),
     (market.airport_trip_trends, market.AIRPORT_TRIP_TRENDS_SQL),
+    (per_trip.cab_trip_means, per_trip.CAB_TRIP_MEANS_SQL),
+    (per_trip.ride_hail_trip_means, per_trip.RIDE_HAIL_TRIP_MEANS_SQL),
+    (per_trip.wav_request_share, per_trip.WAV_REQUEST_SHARE_SQL),
+    (per_trip.cab_fare_components, per_trip.CAB_FARE_COMPONENTS_SQL),
     (quality.source_coverage, quality.SOURCE_COVERAGE_SQL),
     (quality.stray_trips_report, quality.STRAY_TRIPS_REPORT_SQL),
     (quality.duplicate_trips_report, quality.DUPLICATE_TRIPS_REPORT_SQL),

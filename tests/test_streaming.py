@@ -70,49 +70,55 @@ def test_cab_stream_equals_weighted_batch(spark, small):
     assert rows_of(got) == rows_of(want)
 
 
-def test_counters_compact_into_snapshots_and_skip_unfinished_ones(spark, small):
-    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    rides = spark.read.parquet(os.path.join(small, "ride_hail_trips.parquet")).select("vendor_id", "source_month")
-    months = sorted(r[0] for r in rides.select("source_month").distinct().collect())
-    for m in months[:5]:
-        rides.filter(F.col("source_month") == m).write.mode("append").parquet(src)
-
-    def run():
-        stream = spark.readStream.schema(rides.schema).option("maxFilesPerTrigger", 1).parquet(src)
-        return jobs.running_aggregate(
-            spark, "compaction_check", [src], stream, ["vendor_id"], [F.count(F.lit(1)).alias("trips")], compact_every=2
+def test_replaced_month_counts_once(spark, small):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = os.path.join(root, "ride_hail_trips.parquet")
+    rides = spark.read.parquet(os.path.join(small, "ride_hail_trips.parquet"))
+    rides.write.partitionBy("source_month").parquet(table)
+    jobs.stream_tip_trend(spark, root).count()
+    jobs.stream_zone_hourly_pickups(spark, root).count()
+    jobs.stream_ride_hail_ingest(spark, root).count()
+
+    month = rides.filter("vendor_id = 'HV0003'").agg(F.max("source_month")).first()[0]
+    again = rides.filter((F.col("source_month") == F.lit(month)) & (F.col("vendor_id") != "HV0003"))
+    again.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_month").parquet(table)
+
+    now = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(table).write.parquet(os.path.join(now, "ride_hail_trips.parquet"))
+    for job in (jobs.stream_tip_trend, jobs.stream_zone_hourly_pickups, jobs.stream_ride_hail_ingest):
+        assert rows_of(job(spark, root)) == rows_of(job(spark, now))
+    ingested = jobs.stream_ride_hail_ingest(spark, root)
+    assert rows_of(ingested) == rows_of(ride_hail.listed(spark, root).select(*ingested.columns))
+
+
+def test_files_dated_long_ago_count(spark, small):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    early = F.col("source_month") < F.lit("2021-01-01").cast("date")
+    _arrive(spark, small, root, "ride_hail_trips", early)
+    jobs.stream_shared_trips_per_company(spark, root).count()
+    table = os.path.join(root, "ride_hail_trips.parquet")
+    known = set(os.listdir(table))
+    _arrive(spark, small, root, "ride_hail_trips", ~early)
+    for name in set(os.listdir(table)) - known:
+        then = os.path.getmtime(os.path.join(table, name)) - 30 * 86400
+        os.utime(os.path.join(table, name), (then, then))
+    assert rows_of(jobs.stream_shared_trips_per_company(spark, root)) == rows_of(jobs.stream_shared_trips_per_company(spark, small))
+
+
+def test_second_store_holds_all_trips(spark, small):
+    stores = [os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store") for _ in range(2)]
+    first, second = (jobs.stream_ride_hail_ingest(spark, small, out) for out in stores)
+    assert rows_of(first) == rows_of(second)
+
+
+def test_changed_rule_starts_fresh_state(spark, small):
+    def count(least):
+        return jobs.sums_by_month(
+            "rule_check", [small], jobs.ride_hail_stream(spark, small),
+            lambda months: jobs.read_ride_hail(spark, small, months).filter(F.col("trip_time") > least), ["vendor_id"],
         )
 
-    base = run()
-    for m in months[5:]:
-        rides.filter(F.col("source_month") == m).write.mode("append").parquet(src)
-    base = run()
-    expected = rides.groupBy("vendor_id").agg(F.count(F.lit(1)).alias("trips"))
-    got = jobs.latest_values(spark, base, ["vendor_id"], "vendor_id STRING, trips BIGINT")
-    assert rows_of(got) == rows_of(expected)
-
-    newest = jobs.newest_snapshot(spark, base)
-    assert newest is not None and newest >= 3
-    # a snapshot folder without its completion marker, as a write stopped midway leaves it
-    unfinished = f"{base}/snapshots/upto={newest + 1000}"
-    spark.createDataFrame([("HV0003", 1)], "vendor_id STRING, trips BIGINT").write.parquet(unfinished)
-    os.remove(os.path.join(unfinished, "_SUCCESS"))
-    assert jobs.newest_snapshot(spark, base) == newest
-    assert rows_of(jobs.latest_values(spark, base, ["vendor_id"], "vendor_id STRING, trips BIGINT")) == rows_of(expected)
-
-
-def test_changed_aggregate_starts_fresh_state(spark, small):
-    src = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "rides")
-    rides = spark.read.parquet(os.path.join(small, "ride_hail_trips.parquet")).select("vendor_id", "trip_time")
-    rides.write.parquet(src)
-
-    def run(aggs):
-        stream = spark.readStream.schema(rides.schema).parquet(src)
-        return jobs.running_aggregate(spark, "shape_check", [src], stream, ["vendor_id"], aggs)
-
-    counted = run([F.count(F.lit(1)).alias("trips")])
-    summed = run([F.count(F.lit(1)).alias("trips"), F.sum("trip_time").alias("seconds")])
-    assert counted != summed and run([F.count(F.lit(1)).alias("trips")]) == counted
-    got = jobs.latest_values(spark, summed, ["vendor_id"], "vendor_id STRING, trips BIGINT, seconds BIGINT")
-    want = rides.groupBy("vendor_id").agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_time").alias("seconds"))
-    assert rows_of(got) == rows_of(want)
+    rides = jobs.read_ride_hail(spark, small)
+    for least in (0, 900, 10**9):
+        want = rides.filter(F.col("trip_time") > least).groupBy("source_month", "vendor_id").agg(F.count(F.lit(1)).alias("trips"))
+        assert rows_of(count(least)) == rows_of(want)
