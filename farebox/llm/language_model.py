@@ -3,8 +3,9 @@
 A bigram seen ``c`` times has level ``q = floor(log2 c)`` and is entered once for
 each level from 1 to ``q``. A reader probes level after level until one is missing,
 which tells the count to within a factor of two. Single occurrences have
-level 0 and take no room. The filter is broadcast; word counts are exact and
-joined to the texts, because there are too many words to send to all workers.
+level 0 and take no room. The filter has room for all levels of all bigrams, so it
+grows with the corpus; it is broadcast in blocks of bounded size, each read in a pass
+over the texts. Word counts are exact and joined to the texts.
 
 Texts are handled in chunks of neighbouring ids, and keys in shards by hash, both
 as packed arrays: a chunk's keys are added up before they are shuffled.
@@ -24,8 +25,8 @@ from farebox.llm.storage import written
 from farebox.sources.tables import read_table
 
 END = np.uint64(0xD1B54A32D192ED03)
-#: Ids in a chunk as a power of two, filter bytes for each shard and for all of them, bits set for each level, and highest level.
-CHUNK_BITS, SHARD_BYTES, FILTER_BYTES, PROBES, LEVELS = 11, 256 << 10, 64 << 20, 2, 40
+#: Ids in a chunk as a power of two, filter bytes that are sent to the workers at a time, bits set for each level and bits of room for it, and highest level.
+CHUNK_BITS, BLOCK, PROBES, ROOM, LEVELS = 11, 64 << 20, 4, 12, 40
 #: Weight of the bigram estimate, by whether the previous word was well predicted by its own predecessor.
 TRUST = (0.03, 0.9)
 
@@ -106,51 +107,86 @@ def bits(keys: np.ndarray, level: int, size: int) -> np.ndarray:
     return np.stack([mix(keys + np.uint64((level * 8 + k + 1) * BASE % 2**64)) % np.uint64(size) for k in range(PROBES)]).astype(np.int64)
 
 
-def build_filter(frame: pd.DataFrame, size: int) -> pd.DataFrame:
-    """One shard of the filter. Levels below ``floor`` are left out where the shard's bits would be more than half full."""
+def build_filter(frame: pd.DataFrame) -> pd.DataFrame:
+    """One shard of the filter, with ROOM bits for each level of each bigram."""
     keys, counts = added(*unpacked(frame))
     keys, level = keys[counts > 1], np.log2(np.maximum(counts[counts > 1], 1)).astype(np.int64)
-    floor = next(f for f in range(1, LEVELS + 1) if PROBES * np.maximum(level - f + 1, 0).sum() <= 4 * size or f == LEVELS)
+    size = 1 + int(level.sum()) * ROOM // 8
     marks = np.zeros(8 * size, dtype=bool)
-    for q in range(floor, LEVELS + 1):
+    for q in range(1, int(level.max(initial=0)) + 1):
         marks[bits(keys[level >= q], q, 8 * size)] = True
-    return pd.DataFrame({"shard": frame["shard"].iloc[:1], "floor": floor, "marks": [np.packbits(marks).tobytes()]})
+    return pd.DataFrame({"shard": frame["shard"].iloc[:1], "marks": [np.packbits(marks).tobytes()]})
 
 
 class CountFilter:
-    """The broadcast filter: a row of bits for each shard."""
-
-    def __init__(self, marks: np.ndarray, floors: np.ndarray):
-        self.marks, self.floors = marks, floors
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """At most the true count of each bigram, to within a factor of two; 0 for those not in the filter."""
-        out = np.zeros(len(keys))
-        shard = (keys % np.uint64(len(self.marks))).astype(np.int64)
-        left = np.arange(len(keys))
-        for q in range(int(self.floors.min()), LEVELS + 1):
-            at = bits(keys[left], q, 8 * self.marks.shape[1])
-            there = (self.marks[shard[left], at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).all(axis=0) & (self.floors[shard[left]] <= q)
-            out[left[there]] = 2.0**q
-            left = left[there | (self.floors[shard[left]] > q)]
+    """A block of the filter: the shards whose number leaves the remainder ``block`` when divided by ``blocks``."""
+
+    def __init__(self, shards: int, blocks: int, block: int, parts: dict[int, bytes]):
+        self.shards, self.blocks, self.block = shards, blocks, block
+        marks = [parts.get(shard, b"\0") for shard in range(block, shards, blocks)]
+        self.sizes = np.array([len(m) for m in marks], dtype=np.int64)
+        self.begins, self.marks = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(marks), dtype=np.uint8)
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """For each bigram of this block, in the order of ``keys``, one more than its highest level; 0 for those not in the filter."""
+        shard = (keys % np.uint64(self.shards)).astype(np.int64)
+        here = shard % self.blocks == self.block
+        keys, shard = keys[here], shard[here] // self.blocks
+        out, left = np.zeros(len(keys), dtype=np.uint8), np.arange(len(keys))
+        for q in range(1, LEVELS + 1):
+            at = bits(keys[left], q, 8 * self.sizes[shard[left]])
+            left = left[(self.marks[self.begins[shard[left]] + (at >> 3)] >> (7 - (at & 7)).astype(np.uint8) & 1).all(axis=0)]
             if not len(left):
                 break
+            out[left] = q + 1
         return out
 
 
-def score_chunk(docs: pd.DataFrame, words: pd.DataFrame, model: CountFilter, n: int, v: int) -> pd.DataFrame:
-    """Score the texts of one chunk with the counts of its words."""
-    keys, counts = unpacked(words)
+def read_levels(docs: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
+    """Levels of each text's bigrams in ``filters``, one row for each text and block; ``same`` is the text's hash."""
+    size = filters.agg(F.sum(F.octet_length("marks"))).first()[0] or 0
+    blocks, found = min(-(-size // BLOCK) or 1, shards), None
+    for block in range(blocks):
+        rows = filters.filter(F.col("shard") % blocks == block).collect()
+        sent = docs.sparkSession.sparkContext.broadcast((shards, blocks, block, {row.shard: bytes(row.marks) for row in rows}))
+
+        def read(frames: Iterator[pd.DataFrame], sent=sent, block=block) -> Iterator[pd.DataFrame]:
+            model = CountFilter(*sent.value)
+            for frame in frames:
+                for start, texts in slices(frame["text"]):
+                    word, before, first = tokens(texts)
+                    keys = pair(before, word)
+                    here = (keys % np.uint64(shards)).astype(np.int64) % blocks == block
+                    cuts = np.concatenate([[0], np.cumsum(here)])[first]
+                    levels = model.levels(keys).tobytes()
+                    part = frame.iloc[start : start + len(texts)]
+                    yield pd.DataFrame({"chunk": part["chunk"].astype("Int64"), "same": part["same"], "block": block, "levels": [levels[a:b] for a, b in zip(cuts, cuts[1:])]})
+
+        part = docs.select("chunk", "same", "text").mapInPandas(read, "chunk long, same long, block int, levels binary")
+        found = part if found is None else found.unionAll(part)
+    return found
+
+
+def score_chunk(docs: pd.DataFrame, told: pd.DataFrame, shards: int, n: int, v: int) -> pd.DataFrame:
+    """Score the texts of one chunk with the counts of its words and the levels of its bigrams."""
+    pairs = told[told["levels"].notna()]
+    levels = {block: dict(zip(part["same"], part["levels"])) for block, part in pairs.groupby("block")}
+    blocks = len(levels)
+    keys, counts = unpacked(told[told["levels"].isna()])
     key, at = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *keys]), return_index=True)  # rows of all shards
     count = np.concatenate([np.zeros(0, dtype=np.int64), *counts])[at]
     out = []
-    for _, texts in slices(docs["text"]):
+    for start, texts in slices(docs["text"]):
         word, before, first = tokens(texts)
+        block = (pair(before, word) % np.uint64(shards)).astype(np.int64) % blocks
+        level = np.zeros(len(word), dtype=np.uint8)
+        for b, part in levels.items():
+            level[block == b] = np.frombuffer(b"".join(part[same] for same in docs["same"].iloc[start : start + len(texts)]), dtype=np.uint8)
         own = count[np.searchsorted(key, word & ~np.uint64(0xFFFF))]
         base = (own + 1) / (n + v + 1)
         context = np.concatenate([[0], own[:-1]])
         context[first[:-1]] = own[first[1:] - 1]  # a text begins after an end
-        likely = np.minimum(model.counts(pair(before, word)) / np.maximum(context, 1), 1)
+        likely = np.minimum(np.where(level > 0, 2.0 ** (level - 1.0), 0) / np.maximum(context, 1), 1)
         sure = np.concatenate([[0], likely[:-1]]) > 0.3
         sure[first[:-1]] = False
         trust = np.where(sure, TRUST[1], TRUST[0])
@@ -169,25 +205,21 @@ def score_texts(docs: DataFrame) -> DataFrame:
     then its end), those seen in training, all training tokens, and two
     log10 probabilities of the text: of single words with one added to each count, and of the
     bigram model. Null texts are empty: their end is still scored. Without training rows every token is unseen.
-    The filter grows with the corpus up to ``FILTER_BYTES``; beyond that, the rarest bigrams
-    are scored by their words alone.
+    The texts are read once more for each ``BLOCK`` bytes of the filter, so no worker holds all of it.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("train", F.lit(False)).alias("train"))
-    docs = docs.withColumn("chunk", F.shiftright("doc_id", CHUNK_BITS))
+    docs = docs.withColumn("chunk", F.shiftright("doc_id", CHUNK_BITS)).withColumn("same", F.xxhash64("text"))
     shards = 1 + (docs.count() >> CHUNK_BITS)
-    size = max(1, min(SHARD_BYTES, FILTER_BYTES // shards))
-    parts = count_tokens(docs, shards, "pair").groupBy("shard").applyInPandas(lambda f: build_filter(f, size), "shard long, floor int, marks binary").collect()
-    marks, floors = np.zeros((shards, size), dtype=np.uint8), np.full(shards, LEVELS + 1)
-    for row in parts:  # at most FILTER_BYTES in all
-        marks[row.shard], floors[row.shard] = np.frombuffer(row.marks, dtype=np.uint8), row.floor
+    filters = written(count_tokens(docs, shards, "pair").groupBy("shard").applyInPandas(build_filter, "shard long, marks binary"))
     words = written(count_tokens(docs, shards, "word").groupBy("shard").applyInPandas(total_words, "chunk long, keys binary, counts binary, n long, v long"))
     n, v = (x or 0 for x in words.agg(F.sum("n"), F.sum("v")).first())
-    sent = docs.sparkSession.sparkContext.broadcast((marks, floors))
+    words = words.select("chunk", "keys", "counts", F.lit(0).cast("long").alias("same"), F.lit(0).alias("block"))
+    told = words.unionByName(read_levels(docs, filters, shards), allowMissingColumns=True)
 
-    def score(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        return score_chunk(texts, words, CountFilter(*sent.value), n, v) if len(texts) else pd.DataFrame(columns=[c.split()[0] for c in SCORES.split(", ")])
+    def score(texts: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        return score_chunk(texts, told, shards, n, v) if len(texts) else pd.DataFrame(columns=[c.split()[0] for c in SCORES.split(", ")])
 
-    return docs.groupBy("chunk").cogroup(words.groupBy("chunk")).applyInPandas(score, SCORES)
+    return docs.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInPandas(score, SCORES)
 
 
 def language_model_report(spark: SparkSession, root: str) -> DataFrame:

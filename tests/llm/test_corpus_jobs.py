@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -156,6 +157,25 @@ def test_word_scores_match_brute_force(docs):
     assert len(rows) == len(split)
 
 
+def test_filter_has_room_for_every_bigram():
+    keys = np.random.default_rng(4).integers(0, 2**64, 700_000, dtype=np.uint64)
+    known, unseen = keys[:600_000], keys[600_000:]
+    counts = np.arange(len(known)) % 7 + 2
+    frame = pd.DataFrame({"shard": [0], "keys": [language_model.packed(known)], "counts": [counts.astype("<u4").tobytes()]})
+    model = language_model.CountFilter(1, 1, 0, {0: language_model.build_filter(frame)["marks"][0]})
+    levels = model.levels(known)
+    assert (levels >= np.log2(counts).astype(int) + 1).all() and (levels > np.log2(counts).astype(int) + 1).mean() < 0.02
+    assert (model.levels(unseen) > 0).mean() < 0.02
+
+
+def test_scores_do_not_depend_on_the_blocks_of_the_filter(spark, docs, monkeypatch):
+    many = docs.withColumn("doc_id", F.col("doc_id") * 1000).unionByName(spark.range(5000).selectExpr("id + 100000 AS doc_id", "'na pel dor' AS text", "'' AS id", "0 AS size"))
+    many = many.withColumn("train", F.col("size") % 3 != 1)
+    whole = {r.doc_id: r for r in language_model.score_texts(many).collect()}
+    monkeypatch.setattr(language_model, "BLOCK", 500)
+    assert {r.doc_id: r for r in language_model.score_texts(many).collect()} == whole
+
+
 def test_passages_are_found_with_edits(spark):
     rng = random.Random(2)
     passage = " ".join(rng.choices(WORDS, k=40))
