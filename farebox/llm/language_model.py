@@ -1,11 +1,11 @@
 """Score texts with a bigram model whose counts sit in a log-frequency Bloom filter.
 
 A bigram seen ``c`` times has level ``q = floor(log2 c)`` and is entered once for
-each level from 1 to ``q``. A reader probes level after level until one is missing,
-which tells the count to within a factor of two. Single occurrences have
-level 0 and take no room. The filter has room for all levels of all bigrams, so it
-grows with the corpus; it is broadcast in blocks of bounded size, each read in a pass
-over the texts. Word counts are exact and joined to the texts.
+each level from 0 to ``q``. A reader probes level after level until one is missing,
+which tells the count to within a factor of two, and single occurrences from bigrams
+never seen. The filter has room for all levels of all bigrams, so it grows with the
+corpus; it is broadcast in blocks of bounded size, each read in a pass over the texts.
+Word counts are exact and joined to the texts.
 
 Texts are handled in chunks of neighbouring ids, and keys in shards by hash, both
 as packed arrays: a chunk's keys are added up before they are shuffled.
@@ -110,10 +110,10 @@ def bits(keys: np.ndarray, level: int, size: int) -> np.ndarray:
 def build_filter(frame: pd.DataFrame) -> pd.DataFrame:
     """One shard of the filter, with ROOM bits for each level of each bigram."""
     keys, counts = added(*unpacked(frame))
-    keys, level = keys[counts > 1], np.log2(np.maximum(counts[counts > 1], 1)).astype(np.int64)
-    size = 1 + int(level.sum()) * ROOM // 8
+    level = np.log2(counts).astype(np.int64)
+    size = 1 + int((level + 1).sum()) * ROOM // 8
     marks = np.zeros(8 * size, dtype=bool)
-    for q in range(1, int(level.max(initial=0)) + 1):
+    for q in range(int(level.max(initial=0)) + 1):
         marks[bits(keys[level >= q], q, 8 * size)] = True
     return pd.DataFrame({"shard": frame["shard"].iloc[:1], "marks": [np.packbits(marks).tobytes()]})
 
@@ -133,7 +133,7 @@ class CountFilter:
         here = shard % self.blocks == self.block
         keys, shard = keys[here], shard[here] // self.blocks
         out, left = np.zeros(len(keys), dtype=np.uint8), np.arange(len(keys))
-        for q in range(1, LEVELS + 1):
+        for q in range(LEVELS + 1):
             at = bits(keys[left], q, 8 * self.sizes[shard[left]])
             left = left[(self.marks[self.begins[shard[left]] + (at >> 3)] >> (7 - (at & 7)).astype(np.uint8) & 1).all(axis=0)]
             if not len(left):

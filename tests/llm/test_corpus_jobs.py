@@ -160,7 +160,7 @@ def test_word_scores_match_brute_force(docs):
 def test_filter_has_room_for_every_bigram():
     keys = np.random.default_rng(4).integers(0, 2**64, 700_000, dtype=np.uint64)
     known, unseen = keys[:600_000], keys[600_000:]
-    counts = np.arange(len(known)) % 7 + 2
+    counts = np.arange(len(known)) % 7 + 1
     frame = pd.DataFrame({"shard": [0], "keys": [language_model.packed(known)], "counts": [counts.astype("<u4").tobytes()]})
     model = language_model.CountFilter(1, 1, 0, {0: language_model.build_filter(frame)["marks"][0]})
     levels = model.levels(known)
