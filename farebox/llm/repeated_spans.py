@@ -7,6 +7,10 @@ with the smallest hash, which are the same wherever the string occurs. Only
 anchors that occur more than once keep their suffixes. These are range-partitioned
 by their leading bytes with sampled splitters and sorted locally by multikey
 quicksort. All suffixes of one lead fall in one range, so no match crosses a border.
+
+A lead that very many runs share, such as a common line between different texts, would
+make one range too large. Its runs are ordered by all their bytes instead. Of equal runs
+the first stays, and its strings are dealt out once more, each by its whole SPAN bytes.
 """
 
 from __future__ import annotations
@@ -25,9 +29,12 @@ from farebox.sources.tables import read_table
 SPAN, LEAD = 100, 32
 #: Bytes of text in which repeats are found before anything is shuffled, and suffixes that are sorted at a time.
 TOGETHER, SORTED = 2 << 20, 200_000
+#: Runs of one lead above which they are ordered by all their bytes.
+COMMON = 10_000
 RUNS = "lead long, doc_id long, start int, size int, at int"
 SUFFIXES = "lead binary, doc_id long, start int, size int, at int, part binary"
 SPANS = "doc_id long, start int, size int"
+STRINGS = f"{SPANS}, string binary"
 
 
 def anchors(prefix: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,17 +90,18 @@ def find_runs(docs: DataFrame) -> DataFrame:
 
 
 def cut_suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes of each run in ``runs``, with the lead that its suffixes are ordered by."""
+    """The bytes of each run in ``runs``, with the lead that its suffixes are ordered by; for a common lead (``at`` below -1) that is all of them."""
     names = [column.split()[0] for column in SUFFIXES.split(", ")]
     for frame in frames:
         for first, texts in slices(frame["text"], TOGETHER):
             rows = []
             for doc_id, text, runs in zip(frame["doc_id"].iloc[first:], texts, frame["runs"].iloc[first:]):
-                known = np.array([(run["start"], run["size"]) for run in runs if run["at"] < 0], dtype="<i4")
+                known = np.array([(run["start"], run["size"]) for run in runs if run["at"] == -1], dtype="<i4")
                 if len(known):  # one row for all runs that need no partner; its lead only spreads such rows over the tasks
                     rows.append((hashlib.md5(b"%d" % doc_id).digest(), doc_id, 0, 0, -1, known.tobytes()))
-                for start, size, at in ((run["start"], run["size"], run["at"]) for run in runs if run["at"] >= 0):
-                    rows.append((text[start + at : start + at + LEAD], doc_id, start, size, at, text[start : start + size + SPAN - 1]))
+                for start, size, at in ((run["start"], run["size"], run["at"]) for run in runs if run["at"] != -1):
+                    part = text[start : start + size + SPAN - 1]
+                    rows.append((part, doc_id, start, size, at, b"") if at < 0 else (part[at : at + LEAD], doc_id, start, size, at, part))
             yield pd.DataFrame(rows, columns=names)
 
 
@@ -143,13 +151,45 @@ def match(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[row], "start": rows["start"].to_numpy()[row] + offset[again], "size": 1})
 
 
+def equal_to_last(values: pd.Series, last: bytes | None) -> np.ndarray:
+    """Whether each of the sorted ``values`` equals the one before; ``last`` stands before the first."""
+    return (values == values.shift(fill_value=last)).to_numpy(dtype=bool)
+
+
+def match_common(runs: pd.DataFrame, last: bytes | None) -> Iterator[pd.DataFrame]:
+    """Runs of common leads that equal the one before are repeats; the strings of all others have yet to be compared."""
+    again = equal_to_last(runs["lead"], last)
+    yield joined(runs[again])
+    new = runs[~again]
+    for first in range(0, len(new), 1000):
+        rows = [(doc, start + i, 1, part[i : i + SPAN]) for part, doc, start, size in new[["lead", "doc_id", "start", "size"]].iloc[first : first + 1000].itertuples(index=False) for i in range(size)]
+        yield pd.DataFrame(rows, columns=["doc_id", "start", "size", "string"])
+
+
+def match_strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of equal strings in sorted order all but the first; rows without a string are repeats already."""
+    last = None
+    for frame in frames:
+        known = frame["string"].isna()
+        yield frame.loc[known, ["doc_id", "start", "size"]]
+        frame = frame[~known]
+        if len(frame):
+            yield joined(frame[equal_to_last(frame["string"], last)]).drop(columns="string")
+            last = frame["string"].iloc[-1]
+
+
 def match_sorted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeats in one sorted range. Of a group that goes on in the next batch, only different suffixes are kept."""
-    held = None
+    held = last_run = None
     for frame in frames:
+        common = frame[frame["at"] < -1]
+        if len(common):
+            yield from match_common(common, last_run)
+            last_run = common["lead"].iloc[-1]
+            frame = frame[frame["at"] >= -1]
         known = frame["at"] < 0
         runs = np.frombuffer(b"".join(frame.loc[known, "part"]), dtype="<i4").reshape(-1, 2)
-        yield pd.DataFrame({"doc_id": np.repeat(frame.loc[known, "doc_id"].to_numpy(), frame.loc[known, "part"].str.len() // 8), "start": runs[:, 0], "size": runs[:, 1]})
+        yield pd.DataFrame({"doc_id": np.repeat(frame.loc[known, "doc_id"].to_numpy(), frame.loc[known, "part"].str.len() // 8), "start": runs[:, 0], "size": runs[:, 1], "string": None})
         frame = frame[~known]
         if not len(frame):
             continue
@@ -174,7 +214,7 @@ def joined(spans: pd.DataFrame) -> pd.DataFrame:
     new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + size[:-1])])[: len(spans)]
     at = np.flatnonzero(new)
     total = np.add.reduceat(size, at) if len(at) else size
-    return pd.DataFrame({"doc_id": doc[at], "start": start[at], "size": total})
+    return pd.DataFrame({"doc_id": doc[at], "start": start[at], "size": total, "string": None})
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
@@ -186,9 +226,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``size`` of runs of strings that occur earlier: in a smaller id, or earlier in the same text."""
     docs = texts_by_id(docs).filter("doc_id IS NOT NULL")
     runs = find_runs(docs).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("lead"))).filter("n > 1 OR at < 0")
+    runs = runs.withColumn("at", F.when((F.col("n") > COMMON) & (F.col("at") >= 0), -2 - F.col("at")).otherwise(F.col("at")))
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "at")).alias("runs"))
     suffixes = docs.join(runs, "doc_id").select("doc_id", "text", "runs").mapInPandas(cut_suffixes, SUFFIXES)
-    return suffixes.repartitionByRange("lead").sortWithinPartitions("lead", "doc_id", "start").mapInPandas(match_sorted, SPANS)
+    found = suffixes.repartitionByRange("lead").sortWithinPartitions("lead", "doc_id", "start").mapInPandas(match_sorted, STRINGS)
+    found = found.repartition(F.coalesce("string", F.col("doc_id").cast("string").cast("binary")))
+    return found.sortWithinPartitions("string", "doc_id", "start").mapInPandas(match_strings, SPANS)
 
 
 def remove_spans(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

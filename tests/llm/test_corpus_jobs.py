@@ -54,7 +54,10 @@ def test_shared_lines_stay_in_the_last_document_only(docs, empty):
     assert len(kept) == len(texts()) and line_dedup.drop_repeated_lines(empty).count() == 0
 
 
-def test_repeated_spans_match_brute_force(docs, empty):
+@pytest.mark.parametrize("common", [repeated_spans.COMMON, 1, 3])
+def test_repeated_spans_match_brute_force(docs, empty, monkeypatch, common):
+    monkeypatch.setattr(repeated_spans, "COMMON", common)
+    monkeypatch.setattr(repeated_spans, "TOGETHER", 1000)
     seen, expected = set(), {}
     for doc_id, text, *_ in texts():
         data = (text or "").encode()
@@ -70,6 +73,25 @@ def test_repeated_spans_match_brute_force(docs, empty):
     assert repeated_spans.remove_repeats(empty).count() == 0
 
 
+def test_runs_of_a_common_lead_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "TOGETHER", 1000)
+    monkeypatch.setattr(repeated_spans, "COMMON", 50, raising=False)
+    rng = random.Random(8)
+    line = "This made-up line of sixty bytes stands between other texts."
+    docs = spark.createDataFrame([(i, f"{rng.randbytes(150).hex()}{line}{rng.randbytes(150).hex()}") for i in range(400)], "doc_id long, text string")
+    crowded = spark.sparkContext.accumulator(0)
+
+    def count_groups(frames):
+        for frame in frames:
+            groups = frame.groupby("lead").size()
+            crowded.add(int(groups[groups > 50].sum()))
+        yield from ()
+
+    monkeypatch.setattr(repeated_spans, "match_sorted", count_groups)
+    assert repeated_spans.repeated_spans(docs).count() == 0
+    assert crowded.value == 0
+
+
 def test_multikey_sort_orders_rows():
     words = np.random.default_rng(1).integers(0, 3, (500, 4)).astype(np.uint64)
     order, same = repeated_spans.multikey_sort(words)
