@@ -66,6 +66,7 @@ class PassageIndex:
         sizes = np.array([len(p) for p in self.passages], dtype=np.int64)
         self.edits = np.minimum((sizes * rate).astype(np.int64), (sizes - Q) // Q)
         self.bound = sizes + 1 - Q - Q * self.edits
+        self.reach = int((sizes + self.edits).max(initial=0))
         self.least = int((-(-self.bound // -(-(sizes + self.edits - Q + 1) // WINDOW))).min(initial=WINDOW))
         own = np.concatenate([np.zeros(0, dtype=np.uint64), *(grams(p) for p in self.passages)])
         counts = np.maximum(sizes - Q + 1, 0)
@@ -80,15 +81,15 @@ class PassageIndex:
         return (values * np.uint64(BASE)) >> np.uint64(42)
 
     def dense(self, values: np.ndarray) -> np.ndarray:
-        """Positions of shared grams inside windows that hold enough of them for any passage."""
+        """Positions of shared grams within a passage's length of a window that holds enough of them for any passage."""
         hit = self.marks[self.slot(values)]
         sums = np.concatenate([np.zeros(WINDOW, dtype=np.int32), np.cumsum(hit, dtype=np.int32)])
         sums = np.concatenate([sums, np.full(WINDOW, sums[-1], dtype=np.int32)])
         full = np.flatnonzero(sums[WINDOW:] - sums[:-WINDOW] >= self.least)  # window ends
-        cover = np.zeros(len(values) + 2 * WINDOW, dtype=np.int32)
-        np.add.at(cover, np.maximum(full - WINDOW, 0), 1)
-        np.add.at(cover, full, -1)
-        return np.flatnonzero(hit & (np.cumsum(cover)[: len(values)] > 0))
+        cover = np.zeros(len(values) + 1, dtype=np.int32)
+        np.add.at(cover, np.clip(full - WINDOW + 1 - self.reach, 0, len(values)), 1)
+        np.add.at(cover, np.minimum(full + 1 + self.reach, len(values)), -1)
+        return np.flatnonzero(hit & (np.cumsum(cover)[:-1] > 0))
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int | None, int, int, int]]:
         """Text index, item id, first and last byte, and edits of each passage found."""

@@ -209,6 +209,20 @@ def test_passages_are_found_with_edits(spark):
     assert next(r for r in found if r.doc_id == 1).start_byte == len(other.encode()) + 1
 
 
+def test_passages_are_found_with_all_edits_at_one_end():
+    rng = random.Random(3)
+    for size in (200, 400, 800):
+        passage = bytes(rng.choices(b"abcdefghijklmnopqrstuvw ", k=size))
+        index = decontamination.PassageIndex([1], [passage], 0.08)
+        edits = int(index.edits[0])
+        for places in (range(8, 9 * edits, 9), range(size - 9 * edits, size - 8, 9)):
+            changed = bytearray(passage)
+            for i in places:
+                changed[i] = ord("#")
+            found = list(index.search([b"z" * 300 + bytes(changed) + b"z" * 300]))
+            assert [(doc, item) for doc, item, *_ in found] == [(0, 1)] and found[0][-1] <= edits
+
+
 def test_fingerprints(docs):
     other = fingerprints.fingerprint(F.concat("text", F.lit(" tail")))
     rows = docs.select("text", fingerprints.fingerprint(F.col("text")).alias("own"), other.alias("longer")).withColumn("near", fingerprints.likeness(F.col("own"), F.col("longer"))).collect()
