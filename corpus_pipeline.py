@@ -21,8 +21,15 @@ from farebox.sources.tables import read_table
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Give rows without an id one from 2**62 up, by the hash of their text, so that later joins find them."""
+    own = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), own))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str, threshold: float = 0.3) -> DataFrame:
-    """Drop the documents that a network trained on all labels finds of low quality."""
+    """Drop the documents that a network trained on all labels finds of low quality. Rows without an id get one."""
+    docs = with_ids(docs)
     scores = score_quality(docs, fit_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels")))
     low = scores.filter(F.col("score") < threshold).select("doc_id").distinct()
     return docs.select(*COLUMNS).join(low, "doc_id", "left_anti")

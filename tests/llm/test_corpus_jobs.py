@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from farebox.llm import decontamination, fingerprints, language_model, line_dedup, mixing, quality, repeated_spans, similarity, token_files, warc
 from farebox.llm.components import components
 from tests.conftest import assert_matches_sql
@@ -231,6 +232,14 @@ def test_fingerprints(docs):
     assert all(r.near > 0.9 for r in rows if r.text and len(set(r.text.split())) > 40 and len(r.text) > 5000)
 
 
+def test_rows_without_an_id_reach_the_mix(spark, small):
+    rows = [(None if i % 2 else i, f"{'na pel dor ' * 30}{i}", "en", "web", 330) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    good = corpus_pipeline.keep_good_texts(spark, docs, small, threshold=0)
+    mixed = {r.text for r in corpus_pipeline.mix_sources(spark, good, small).collect()}
+    assert mixed == {text for _, text, *_ in rows}
+
+
 def test_quality_scores_on_held_out_labels(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     rows = quality.quality_report(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").filter("held_out").collect()
