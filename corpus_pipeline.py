@@ -36,9 +36,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str, threshold:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates. Rows without an id stay."""
+    """Keep the document with the smallest id of each group of near-duplicates, and one of the rows with equal id and text."""
     copies = similar_documents(docs).filter("doc_id <> class_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti")
+    kept = docs.select(*COLUMNS).join(copies, "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

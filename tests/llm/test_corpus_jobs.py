@@ -232,6 +232,12 @@ def test_fingerprints(docs):
     assert all(r.near > 0.9 for r in rows if r.text and len(set(r.text.split())) > 40 and len(r.text) > 5000)
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(i, f"{'na pel dor ' * 3}{i}", "en", "web", 34) for i in (1, 1, 1, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == [1, 2]
+
+
 def test_rows_without_an_id_reach_the_mix(spark, small):
     rows = [(None if i % 2 else i, f"{'na pel dor ' * 30}{i}", "en", "web", 330) for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
