@@ -117,6 +117,8 @@ class ToxicityTagger:
 
     def marginals(self, described: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each word's probability of being toxic, and the matrices, forward and backward states behind it."""
+        if not len(described):
+            return np.zeros(0), np.zeros((0, 4)), np.zeros((0, 2)), np.zeros((0, 2))
         steps = self.matrices(described, first)
         ahead = running_products(steps)
         behind = np.full_like(ahead, 0.5)
@@ -130,9 +132,12 @@ class ToxicityTagger:
 
 
 def summaries(toxic: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """What the document score looks at: the largest marginal, the expected number of toxic words and their share."""
+    """What the document score looks at: the largest marginal, the number of toxic words by their marginals and its share.
+
+    Marginals below 0.2 don't count, or their sum would make every very long text toxic.
+    """
     counts = np.diff(first)
-    padded = np.append(toxic, 0.0)
+    padded = np.append(np.where(toxic < 0.2, 0, toxic), 0.0)
     total = np.where(counts, np.add.reduceat(padded, first[:-1]), 0)
     most = np.where(counts, np.maximum.reduceat(padded, first[:-1]), 0)
     return np.stack([np.ones(len(counts)), most, np.log1p(total), np.log1p(100 * total / np.maximum(counts, 1))], axis=1)
@@ -232,11 +237,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = SAMPL
     third = np.arange(len(truth)) % 3 == 0
     learns, rates = ~third & ~np.isnan(truth), third & ~np.isnan(truth)
     tags = tag_words(described, first, np.where(learns, truth, -1))
-    rows = np.repeat(learns, np.diff(first))
-    model = fit_field(described[rows], np.cumsum([0, *np.diff(first)[learns]]), tags[rows])
-    if len(described) and len({*truth[rates]}) == 2:
+    sizes = np.diff(first)
+    rows = np.repeat(learns, sizes)
+    model = fit_field(described[rows], np.cumsum([0, *sizes[learns]]), tags[rows])
+    if len({*truth[rates]}) == 2:
+        described, first = described[np.repeat(rates, sizes)], np.cumsum([0, *sizes[rates]])
         toxic, *_ = model.marginals(described, first[:-1][np.diff(first) > 0])
-        model.summary = fit_summary(summaries(toxic, first)[rates], truth[rates])
+        model.summary = fit_summary(summaries(toxic, first), truth[rates])
     return model
 
 
