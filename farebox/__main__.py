@@ -19,10 +19,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from farebox.plans import cab, etl, market, model, pandemic, quality, ride_hail, stats, zones
+from farebox.plans import all_services, cab, etl, market, model, pandemic, per_trip, quality, ride_hail, stats, trip_model, zones
 from farebox.streaming import jobs as streams
 
-JOB_MODULES = [cab, etl, market, model, pandemic, quality, ride_hail, stats, zones, streams]
+JOB_MODULES = [all_services, cab, etl, market, model, pandemic, per_trip, quality, ride_hail, stats, trip_model, zones, streams]
 
 
 def available_jobs() -> dict[str, Callable]:

@@ -82,6 +82,23 @@ def clean_cab_trips(df: DataFrame, start: str = CLEAN_START, end: str = CLEAN_EN
     return plausible_speed(with_trip_metrics(within_dates(drop_incomplete(df), start, end)))
 
 
+def cleaning_outcome(pickup: str = "pickup_datetime", dropoff: str = "dropoff_datetime", start: str = CLEAN_START, end: str = CLEAN_END) -> Column:
+    """Which rule of :func:`clean_cab_trips` removes a trip first, or ``clean``.
+
+    ``incomplete``, ``outside_dates``, ``no_duration`` (pickup and dropoff in the same second)
+    or ``implausible_speed``. For raw cab tables, name their own time columns.
+    """
+    times = {"pickup_datetime": pickup, "dropoff_datetime": dropoff}
+    incomplete = F.greatest(*[F.col(times.get(c, c)).isNull() for c in CLEAN_REQUIRED_COLUMNS])
+    inside = F.col(pickup).between(ts(start), ts(end)) & F.col(dropoff).between(ts(start), ts(end))
+    seconds = trip_seconds(pickup, dropoff)
+    speed = trip_speed("trip_distance", seconds)
+    return (
+        F.when(incomplete, "incomplete").when(~inside, "outside_dates").when(seconds == 0, "no_duration")
+        .when((speed > 0) & (speed < 100), "clean").otherwise("implausible_speed")
+    )
+
+
 def listed_vendor_trips(df: DataFrame, vendor_col: str = "vendor_id") -> DataFrame:
     """Trips of the four known companies (exact licence ids), with a ``company`` column."""
     return df.filter(is_listed_vendor(vendor_col)).withColumn("company", company_of(vendor_col))

@@ -8,18 +8,19 @@ partition overwrite) and check the written row counts against the input.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.calendar import weekday
-from farebox.functions.vendors import company_of, is_listed_vendor
+from farebox.functions.vendors import LISTED_VENDORS, company_of, is_listed_vendor, is_shared
+from farebox.sources.files import read_vendor_store, stored_months
 from farebox.sources.monthly import as_month
 from farebox.sources.ride_hail import RIDE_HAIL_COLUMNS, read_ride_hail
-from farebox.sources.sinks import check_row_counts, write_partitioned, write_report_csv
-from farebox.plans.ride_hail import company_month_grid
+from farebox.sources.sinks import check_row_counts, compare_counts, write_empty_parts, write_partitioned, write_report_csv
+from farebox.streaming.state import job_folder
 
 # Calendar columns added to every ride-hail trip, from the pickup wall clock.
 CALENDAR_COLUMNS = ["year", "month", "monthday", "weekday", "hour", "date"]
@@ -86,29 +87,62 @@ def ride_hail_vendor_split(
     ``months`` limits the split to those source months and leaves the others as stored.
     """
     all_rides = read_ride_hail(spark, root, months)
-    kept = all_rides.filter(is_listed_vendor()).select(company_of().alias("company"), *[n for n, _ in RIDE_HAIL_COLUMNS])
+    columns = ["company", *[n for n, _ in RIDE_HAIL_COLUMNS]]
+    kept = all_rides.filter(is_listed_vendor()).select(company_of().alias("company"), *columns[1:])
     if out is None:
         return kept
+    out = out.rstrip("/")
+    counted = all_rides.groupBy("source_month", company_of().alias("company")).agg(F.count(F.lit(1)).alias("n")).collect()  # five a month at most
     write_partitioned(kept, out, ["company", "source_month"])
-    grid = company_month_grid(all_rides, {"n": F.lit(True)})
-    empty_cells = grid.filter(F.col("n") == 0).select("company", "source_month").collect()
-    nothing = kept.drop("company", "source_month").limit(0)
+    months_read = {row.source_month for row in counted}
+    with_trips = {(row.company, row.source_month) for row in counted}
+    without = sorted({(c, m) for c in LISTED_VENDORS.values() for m in months_read} - with_trips)
+    write_empty_parts(kept.drop("company", "source_month").limit(0), [f"{out}/company={c}/source_month={m}" for c, m in without])
+    written = read_vendor_store(spark, out)
+    totals = spark.createDataFrame([(r.source_month, r.company, r.n) for r in counted], "source_month DATE, company STRING, n BIGINT")
+    stored = written.filter(F.col("source_month").isin(months_read)).groupBy("source_month").agg(F.count(F.lit(1)).alias("n"))
+    dropped = totals.filter("company IS NULL").select("source_month", "n")
+    compare_counts(
+        totals.groupBy("source_month").agg(F.sum("n").alias("input_rows")),
+        stored.unionByName(dropped).groupBy("source_month").agg(F.sum("n").alias("output_rows")),
+        ["source_month"],
+        record=f"{out}/_row_counts",
+    )
+    return written.select(*columns)
 
-    def write_empty(cell: Row) -> None:
-        nothing.write.mode("overwrite").parquet(f"{out.rstrip('/')}/company={cell.company}/source_month={cell.source_month}")
 
-    with ThreadPoolExecutor(8) as pool:
-        list(pool.map(write_empty, empty_cells))
-    written = spark.read.parquet(out)
-    this_run = written.join(all_rides.select("source_month").distinct(), "source_month", "left_semi")
-    dropped = all_rides.filter(~F.coalesce(is_listed_vendor(), F.lit(False))).select("source_month")
-    check_row_counts(
-        all_rides,
-        this_run.select("source_month").unionByName(dropped),
-        ["source_month"],
-        record=f"{out.rstrip('/')}/_row_counts",
+def report_from_store(spark: SparkSession, store: str, companies: Sequence[str] | None = None) -> DataFrame:
+    """Trips, sharing, tipping and money of each company and source month in the per-company store.
+
+    With ``companies`` only their files are read, and the rows are the same as in
+    the full report. Months without trips have counts and sums of 0 and no mean.
+    """
+    tips = F.col("tips")
+    months = spark.createDataFrame(stored_months(spark, store, companies), "company STRING, source_month DATE")
+    found = read_vendor_store(spark, store, companies).groupBy("company", "source_month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(is_shared()).alias("shared_trips"),
+        F.count_if(tips > 0).alias("tipped_trips"),
+        F.count_if(tips == 0).alias("untipped_trips"),
+        F.sum("base_passenger_fare").alias("fares"),
+        F.sum("tips").alias("tips"),
+        F.sum("driver_pay").alias("driver_pay"),
+        F.avg("trip_time").alias("avg_trip_time"),
     )
-    return written.select("company", *[n for n, _ in RIDE_HAIL_COLUMNS])
+    return months.join(found, ["company", "source_month"], "left").na.fill(0, found.columns[2:-1])
+
+
+def ride_hail_company_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Split the trips into the per-company store, then report every company's months from the store alone.
+
+    The store is ``out/store`` and the report one headed CSV file in ``out/report``. Without
+    ``out``, both go to a new folder under ``spark.checkpoint.dir``.
+    """
+    out = out or job_folder(spark, "ride_hail_company_report", root, uuid.uuid4().hex)
+    ride_hail_vendor_split(spark, root, out=f"{out}/store")
+    report = report_from_store(spark, f"{out}/store")
+    write_report_csv(report, f"{out}/report", sort_by=["company", "source_month"])
+    return report
 
 
 RIDE_HAIL_TIME_ETL_SQL = """
@@ -120,3 +154,17 @@ FROM ride_hail_trips"""
 RIDE_HAIL_VENDOR_SPLIT_SQL = """
 SELECT CASE vendor_id WHEN 'HV0002' THEN 'juno' WHEN 'HV0003' THEN 'uber' WHEN 'HV0004' THEN 'via' ELSE 'lyft' END AS company, *
 FROM ride_hail_trips WHERE vendor_id IN ('HV0002', 'HV0003', 'HV0004', 'HV0005')"""
+
+RIDE_HAIL_COMPANY_REPORT_SQL = """
+WITH cells AS (
+    SELECT company, source_month, vendor_id
+    FROM (VALUES ('juno', 'HV0002'), ('uber', 'HV0003'), ('via', 'HV0004'), ('lyft', 'HV0005')) v(company, vendor_id),
+         (SELECT DISTINCT source_month FROM ride_hail_trips)
+)
+SELECT c.company, c.source_month, count(r.vendor_id) AS trips,
+       count(*) FILTER (r.shared_request_flag = 'Y' OR r.shared_match_flag = 'Y') AS shared_trips,
+       count(*) FILTER (r.tips > 0) AS tipped_trips, count(*) FILTER (r.tips = 0) AS untipped_trips,
+       coalesce(sum(r.base_passenger_fare), 0) AS fares, coalesce(sum(r.tips), 0) AS tips,
+       coalesce(sum(r.driver_pay), 0) AS driver_pay, avg(r.trip_time) AS avg_trip_time
+FROM cells c LEFT JOIN ride_hail_trips r ON r.vendor_id = c.vendor_id AND r.source_month = c.source_month
+GROUP BY ALL"""

@@ -8,11 +8,14 @@ aggregate combines partially on each task before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.vendors import LISTED_VENDORS
+from farebox.operators.cleaning import clean_cab_trips, cleaning_outcome
+from farebox.sources.cab import CAB_SERVICES, conform_cab
 from farebox.sources.monthly import TRIP_FILE_SERVICES, monthly_statuses
+from farebox.sources.sinks import check_row_counts, write_partitioned
 from farebox.sources.tables import has_table, read_table
 
 # Raw trip table and its pickup column, per service.
@@ -129,6 +132,32 @@ def approx_distinct_routes(spark: SparkSession, root: str, rsd: float = 0.02) ->
     return _union(frames)
 
 
+def cab_cleaning_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What the cab cleaning rules do to each source file: trips and share per outcome.
+
+    Every trip has one outcome, the first rule that removes it or ``clean``. With
+    ``out``, the removed trips are written with all their delivered columns and their ``outcome`` to
+    ``out/removed/<fleet>``, partitioned by source month and outcome, and the job fails
+    unless clean and removed trips add up to the input.
+    """
+    keys = ["source_month", "outcome"]
+    reports = []
+    for service, (table, prefix) in CAB_SERVICES.items():
+        raw = read_table(spark, root, table)
+        judged = raw.withColumn("outcome", cleaning_outcome(f"{prefix}pickup_datetime", f"{prefix}dropoff_datetime"))
+        counts = judged.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
+        if out is not None:
+            path = f"{out.rstrip('/')}/removed/{service}"
+            removed = judged.filter("outcome <> 'clean'")
+            write_partitioned(removed, path, keys, replace_all=True)
+            stored = spark.read.schema(removed.schema).parquet(path).select("source_month")
+            clean = clean_cab_trips(conform_cab(raw, service, prefix)).select("source_month")
+            check_row_counts(raw, stored.unionByName(clean), ["source_month"], record=f"{path}_row_counts")
+        reports.append(counts.select(F.lit(service).alias("service"), *keys, "trips"))
+    file = Window.partitionBy("service", "source_month")  # five outcomes at most
+    return _union(reports).withColumn("share", F.col("trips") / F.sum("trips").over(file))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 TRIPS_CTE = """
@@ -189,3 +218,24 @@ UNION ALL
 SELECT 'ride_hail', source_month, count(*),
        count(DISTINCT CASE WHEN start_zone IS NOT NULL AND drop_zone IS NOT NULL THEN (start_zone, drop_zone) END)
 FROM ride_hail_trips GROUP BY 1, 2"""
+
+
+def _audit_sql(service: str, prefix: str) -> str:
+    pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
+    seconds = f"date_diff('second', {pickup}, {dropoff})"
+    bounds = "BETWEEN TIMESTAMP '2017-01-01' AND TIMESTAMP '2023-12-31'"
+    return f"""
+SELECT '{service}' AS service, source_month, CASE
+         WHEN {pickup} IS NULL OR {dropoff} IS NULL OR PULocationID IS NULL OR DOLocationID IS NULL OR trip_distance IS NULL
+           OR RatecodeID IS NULL OR total_amount IS NULL OR tip_amount IS NULL OR fare_amount IS NULL OR passenger_count IS NULL THEN 'incomplete'
+         WHEN NOT ({pickup} {bounds} AND {dropoff} {bounds}) THEN 'outside_dates'
+         WHEN {seconds} = 0 THEN 'no_duration'
+         WHEN trip_distance * 3600 / {seconds} > 0 AND trip_distance * 3600 / {seconds} < 100 THEN 'clean'
+         ELSE 'implausible_speed' END AS outcome
+FROM {service}_trips"""
+
+
+CAB_CLEANING_AUDIT_SQL = f"""
+WITH judged AS ({_audit_sql("yellow", "tpep")} UNION ALL {_audit_sql("green", "lpep")})
+SELECT service, source_month, outcome, trips, trips / sum(trips) OVER (PARTITION BY service, source_month) AS share
+FROM (SELECT service, source_month, outcome, count(*) AS trips FROM judged GROUP BY ALL)"""

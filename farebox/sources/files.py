@@ -13,12 +13,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from farebox.functions.vendors import LISTED_VENDORS
 from farebox.sources.cab import conform_cab
 from farebox.sources.monthly import list_paths, month_range, monthly_files, read_by_schema, select_months
-from farebox.sources.ride_hail import conform_ride_hail
+from farebox.sources.ride_hail import RIDE_HAIL_SCHEMA, conform_ride_hail
 
-__all__ = ["list_paths", "month_range", "monthly_files", "read_vendor_store", "scan_monthly_files"]
+__all__ = ["list_paths", "month_range", "monthly_files", "read_vendor_store", "scan_monthly_files", "stored_months"]
 
 
 def scan_monthly_files(
@@ -44,18 +46,29 @@ def scan_monthly_files(
     return out, missing
 
 
+def stored_months(spark: SparkSession, path: str, companies: Iterable[str] | None = None) -> list[tuple[str, dt.date]]:
+    """Every company and source month of the per-company store, months without trips included, from the folder names alone."""
+    found = []
+    for company in LISTED_VENDORS.values() if companies is None else companies:
+        for part in list_paths(spark, f"{path.rstrip('/')}/company={company}/source_month=*"):
+            found.append((company, dt.date.fromisoformat(part.rsplit("=", 1)[1])))
+    return found
+
+
 def read_vendor_store(
     spark: SparkSession, path: str, companies: Iterable[str] | None = None, years: Iterable[int] | None = None
 ) -> DataFrame:
     """Trips from the per-company store (``company=``/``source_month=`` folders).
 
-    Company and month filters apply to the partition columns, so only the
-    chosen folders are listed and read.
+    Only the folders of the chosen companies are listed and read; ``years`` filters
+    the month folders. A store or company without folders gives an empty table.
     """
-    df = spark.read.parquet(path)
-    if companies is not None:
-        df = df.filter(F.col("company").isin(*companies))
+    schema = StructType([StructField("company", StringType()), *RIDE_HAIL_SCHEMA])
+    chosen = {company for company, _ in stored_months(spark, path, companies)}
+    folders = [f"{path.rstrip('/')}/company={company}" for company in sorted(chosen)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("basePath", path).parquet(*folders).filter(F.col("company").isin(*sorted(chosen)))
     if years is not None:
-        ys = sorted(set(years))
-        df = df.filter(F.year("source_month").isin(*ys))
+        df = df.filter(F.year("source_month").isin(*sorted(set(years))))
     return df

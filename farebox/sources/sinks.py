@@ -66,6 +66,23 @@ def write_partitioned(
     w.format(fmt).save(path)
 
 
+def write_empty_parts(nothing: DataFrame, paths: Sequence[str]) -> None:
+    """Leave a Parquet output without rows at each of ``paths``, replacing what is stored there.
+
+    Spark writes the first; new places get a copy of its file, which costs no job.
+    """
+    spark = nothing.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    first = None
+    for path in map(jvm.org.apache.hadoop.fs.Path, paths):
+        files = path.getFileSystem(conf)
+        if first is None or files.exists(path):
+            nothing.write.mode("overwrite").parquet(path.toString())
+            first = first or path
+        else:
+            jvm.org.apache.hadoop.fs.FileUtil.copy(files, first, files, path, False, conf)
+
+
 def check_row_counts(expected: DataFrame, written: DataFrame, keys: Sequence[str], record: str | None = None) -> None:
     """Fail unless ``written`` holds exactly as many rows per ``keys`` as ``expected``.
 
@@ -75,12 +92,17 @@ def check_row_counts(expected: DataFrame, written: DataFrame, keys: Sequence[str
     there as one headed CSV file, and the check reads that record, so what is
     kept is exactly what was checked.
     """
-    a = expected.groupBy(*keys).agg(F.count(F.lit(1)).alias("_in"))
-    b = written.groupBy(*keys).agg(F.count(F.lit(1)).alias("_out"))
-    counts = a.join(b, list(keys), "full").select(
+    a = expected.groupBy(*keys).agg(F.count(F.lit(1)).alias("input_rows"))
+    b = written.groupBy(*keys).agg(F.count(F.lit(1)).alias("output_rows"))
+    compare_counts(a, b, keys, record)
+
+
+def compare_counts(expected: DataFrame, written: DataFrame, keys: Sequence[str], record: str | None = None) -> None:
+    """Like :func:`check_row_counts` for rows already counted: ``input_rows`` and ``output_rows`` per ``keys``."""
+    counts = expected.join(written, list(keys), "full").select(
         *keys,
-        F.coalesce(F.col("_in"), F.lit(0)).alias("input_rows"),
-        F.coalesce(F.col("_out"), F.lit(0)).alias("output_rows"),
+        F.coalesce(F.col("input_rows"), F.lit(0)).alias("input_rows"),
+        F.coalesce(F.col("output_rows"), F.lit(0)).alias("output_rows"),
     )
     if record is not None:
         write_report_csv(counts, record, sort_by=keys)

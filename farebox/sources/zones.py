@@ -15,6 +15,10 @@ from farebox.sources.tables import delivered_file, has_table, table_path
 ZONE_LOOKUP_FILE = "taxi_zone_lookup.csv"
 ZONE_SHAPES_FILE = "taxi_zones.geojson"
 
+# Headed CSV files that may stand in for the tables of the same name, and their columns.
+ZONE_NAMES_SCHEMA = {"row_index": "bigint", "Shape_Area": "double", "zone": "string", "LocationId": "int", "borough": "string"}
+ZONE_SHAPES_SCHEMA = {"location_id": "string", "zone": "string", "geometry": "string"}
+
 
 def read_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Zone lookup with an integer ``LocationID``; ``NA`` and ``N/A`` stay strings.
@@ -44,24 +48,39 @@ def read_zone_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, schema=schema, nullValue="\u0000", emptyValue="")
 
 
+def read_headed_csv(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
+    """The columns of ``schema`` from a CSV file with a header, in any order and among others.
+
+    Text is kept exactly: ``NA`` is a value, outer spaces stay, quotes are doubled within quoted
+    text and only an empty field without quotes is null. Values that cannot be cast become null.
+    """
+    df = spark.read.csv(path, header=True, escape='"', multiLine=True, emptyValue="")
+    return df.select(*[F.col(name).try_cast(kind).alias(name) for name, kind in schema.items()])
+
+
 def read_zone_names(spark: SparkSession, root: str) -> DataFrame:
-    """Second zone list (from a shape file); some ids occur several times."""
+    """Second zone list (from a shape file); some ids occur several times.
+
+    Read from ``zone_names.parquet``, or else from ``zone_names.csv``.
+    """
+    if not has_table(spark, root, "zone_names"):
+        path = delivered_file(spark, root, "zone_names.csv")
+        if path is not None:
+            return read_headed_csv(spark, path, ZONE_NAMES_SCHEMA)
     df = spark.read.parquet(table_path(root, "zone_names"))
-    return df.select(
-        F.col("row_index").cast("bigint").alias("row_index"),
-        F.col("Shape_Area").cast("double").alias("Shape_Area"),
-        F.col("zone").cast("string").alias("zone"),
-        F.col("LocationId").try_cast("int").alias("LocationId"),
-        F.col("borough").cast("string").alias("borough"),
-    )
+    return df.select(*[F.col(name).try_cast(kind).alias(name) for name, kind in ZONE_NAMES_SCHEMA.items()])
 
 
 def read_zone_shapes(spark: SparkSession, root: str) -> DataFrame:
     """Zone shapes with the id as text, exactly as stored (geometry is WKT or GeoJSON text).
 
-    Read from ``zone_shapes.parquet``, or else from the published GeoJSON file.
+    Read from ``zone_shapes.parquet``, or else from ``zone_shapes.csv`` (geometry as WKT) or
+    the published GeoJSON file.
     """
     if not has_table(spark, root, "zone_shapes"):
+        path = delivered_file(spark, root, "zone_shapes.csv")
+        if path is not None:
+            return read_headed_csv(spark, path, ZONE_SHAPES_SCHEMA)
         path = delivered_file(spark, root, ZONE_SHAPES_FILE)
         if path is not None:
             return read_zone_geojson(spark, path)
