@@ -7,9 +7,12 @@ it asks for, and stripes can be read in parallel.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import sys
 import zlib
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from farebox.llm.storage import new_folder
 from farebox.sources.tables import read_table
 
 #: Pieces whose ids a task remembers, and characters of text that it encodes at a time.
-REMEMBERED, AT_ONCE = 400_000, 1 << 20
+REMEMBERED, AT_ONCE = 1_000_000, 1 << 20
 
 
 class PieceEncoder:
@@ -72,6 +75,19 @@ class PieceEncoder:
         ]
 
 
+def kept_encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of this Python worker, which lives on between tasks with the pieces it remembers.
+
+    This package travels to the workers by value, so its own globals are new for each
+    task. Modules of the worker's interpreter stay.
+    """
+    state = sys.modules.setdefault("farebox_worker_state", ModuleType("farebox_worker_state"))
+    key = hashlib.sha256(tokenizer_json.encode()).digest()
+    if getattr(state, "key", None) != key:
+        state.key, state.encoder = key, PieceEncoder(tokenizer_json)
+    return state.encoder
+
+
 def groups(texts: list[str]) -> Iterator[list[str]]:
     """Consecutive texts of about ``AT_ONCE`` characters together."""
     group, size = [], 0
@@ -95,7 +111,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> D
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer.value)
+        encoder = kept_encoder(tokenizer.value)
         for batch in batches:
             done = 0
             for texts in groups([t or "" for t in batch.column(1).to_pylist()]):
