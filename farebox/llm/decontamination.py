@@ -20,6 +20,8 @@ from farebox.sources.tables import read_table
 
 #: Bytes of a gram, of the window in which grams are first counted, and of benchmark text that is sent to the workers at a time.
 Q, WINDOW, BLOCK = 8, 64, 4 << 20
+#: Pairs of equal grams that are counted at a time.
+PAIRS = 1 << 21
 FOUND = "doc_id long, item_id long, start_byte int, end_byte int, edits int"
 FOLD = LOWER.copy()
 FOLD[9:14] = 32  # line ends and tabs count as spaces
@@ -91,6 +93,28 @@ class PassageIndex:
         np.add.at(cover, np.minimum(full + 1 + self.reach, len(values)), -1)
         return np.flatnonzero(hit & (np.cumsum(cover)[:-1] > 0))
 
+    def bands(self, values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shared grams in each band of diagonals, bands numbered within their passage (``item << 40 | band``).
+
+        A gram that a text and a passage repeat meets itself many times, so the
+        pairs of places are made and counted ``PAIRS`` at a time.
+        """
+        left, right = (np.searchsorted(self.grams, values[places], side) for side in ("left", "right"))
+        many = right - left
+        total = np.cumsum(many)
+        keys, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        for first in range(0, int(total[-1]) if len(total) else 0, PAIRS):
+            pair = np.arange(first, min(first + PAIRS, int(total[-1])))
+            place = np.searchsorted(total, pair, side="right")
+            entry = left[place] + pair - (total - many)[place]
+            item = self.item[entry]
+            diagonal = places[place] - self.at[entry] + (1 << 20)  # a passage may seem to begin before the first text
+            band = diagonal // (self.edits[item] + 1)
+            new, n = np.unique(np.concatenate([(item << 40) | band, (item << 40) | (band - 1)]), return_counts=True)
+            keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, n]), len(keys)).astype(np.int64)
+        return keys, counts
+
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int | None, int, int, int]]:
         """Text index, item id, first and last byte, and edits of each passage found."""
         if not self.passages:
@@ -101,15 +125,9 @@ class PassageIndex:
             return
         values = grams(data)
         places = self.dense(values)
-        left, right = (np.searchsorted(self.grams, values[places], side) for side in ("left", "right"))
-        many = right - left
-        entry = np.repeat(left - np.cumsum(many) + many, many) + np.arange(many.sum())
-        item = self.item[entry]
-        diagonal = np.repeat(places, many) - self.at[entry] + (1 << 20)  # a passage may seem to begin before the first text
-        band = diagonal // (self.edits[item] + 1)
-        keys, counts = np.unique(np.concatenate([(item << 40) | band, (item << 40) | (band - 1)]), return_counts=True)
+        keys, counts = self.bands(values, places)
         good = counts >= self.bound[keys >> 40]
-        seen = set()
+        ends: dict[tuple[int, int], int] = {}
         for key in keys[good].tolist():
             i, edits = key >> 40, int(self.edits[key >> 40])
             passage, low = self.passages[i], (key & ((1 << 40) - 1)) * (edits + 1) - (1 << 20) - edits
@@ -117,6 +135,8 @@ class PassageIndex:
             text = data[begins[doc] : begins[doc] + len(texts[doc])]
             low -= int(begins[doc])
             width = 4 * edits + 2
+            if low + width < ends.get((doc, i), -1):  # lies within the place found last
+                continue
             part = text[max(low, 0) : low + width + len(passage)].tobytes()
             if (at := part.find(passage.tobytes())) >= 0:
                 start, cost = max(low, 0) + at, 0
@@ -127,8 +147,8 @@ class PassageIndex:
                     continue
                 _, back = aligned(passage[::-1], text[::-1], len(text) - end, 2 * edits, free=False)
                 start = len(text) - back
-            if (doc, i, end) not in seen:
-                seen.add((doc, i, end))
+            if ends.get((doc, i)) != end:
+                ends[doc, i] = end
                 yield doc, self.ids[i], max(start, 0), min(end, len(text)), cost
 
 
@@ -136,7 +156,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, rate: float = 0.08) ->
     """Where texts of ``docs`` hold passages of ``benchmark`` (``item_id``, ``text``) with at most ``rate`` edits a byte.
 
     Returns ``doc_id``, ``item_id``, ``start_byte``, ``end_byte`` (in the lower-case text) and ``edits``;
-    documents without a passage have no row. Case and kinds of white space don't
+    documents without a passage have no row, and places of one passage that overlap count once. Case and kinds of white space don't
     count. Passages under 8 bytes and null texts match nothing. The benchmark is
     sent to the workers in blocks of about 4 MB, each compared with all
     documents, so its size is not limited by memory.
