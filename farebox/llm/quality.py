@@ -14,17 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.hashing import slices
+from farebox.llm.labels import held_out, labelled_texts
 from farebox.sources.tables import read_table
 
 CHUNK, OVERLAP, WIDTH, STRIDE, DEPTH = 512, 64, 12, 4, 4
 FILTERS, HIDDEN = 48, 16
 POSITIONS = (CHUNK - WIDTH) // STRIDE + 1
-#: Bounds of the training sample: labelled rows for each label, and chunks of each of them.
-SAMPLE_ROWS, SAMPLE_CHUNKS = 2500, 4
+#: Bound of the training sample (labelled rows for each label), and chunks that go through the filters at a time.
+SAMPLE_ROWS, AT_ONCE = 2500, 256
 
 
 def chunks_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +76,7 @@ class ByteConvNet:
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Probability of good quality for each text; an empty text is one chunk of padding."""
         chunks, first = chunks_of(texts)
-        pooled = np.concatenate([np.tanh(self.pool(chunks[i : i + 256])[0]) for i in range(0, len(chunks), 256)])
+        pooled = np.concatenate([np.tanh(self.pool(chunks[i : i + AT_ONCE])[0]) for i in range(0, len(chunks), AT_ONCE)])
         hidden = np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
         means = np.add.reduceat(hidden, first[:-1]) / np.diff(first)[:, None]
         return 1 / (1 + np.exp(-np.clip(means @ self.out + self.out_bias, -30, 30).astype(np.float64)))
@@ -83,7 +84,7 @@ class ByteConvNet:
 
 def gradients(net: ByteConvNet, chunks: np.ndarray, doc: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
     """Gradients of the log loss for one batch; ``doc`` maps chunks to ``labels``."""
-    pooled, at = net.pool(chunks)
+    pooled, at = map(np.concatenate, zip(*(net.pool(chunks[i : i + AT_ONCE]) for i in range(0, len(chunks), AT_ONCE))))
     squashed = np.tanh(pooled)
     before = squashed @ net.hidden + net.hidden_bias
     share = (1 / np.bincount(doc, minlength=len(labels)))[doc].astype(np.float32)
@@ -92,18 +93,20 @@ def gradients(net: ByteConvNet, chunks: np.ndarray, doc: np.ndarray, labels: np.
     error = (1 / (1 + np.exp(-np.clip(means @ net.out + net.out_bias, -30, 30))) - labels).astype(np.float32) / len(labels)
     to_hidden = error[doc, None] * net.out * share[:, None] * (before > 0)
     to_pooled = (to_hidden @ net.hidden.T) * (1 - squashed**2)
-    starts = at * STRIDE
-    reach = chunks[np.arange(len(chunks))[:, None, None], starts[:, :, None] + np.arange(WIDTH)]  # bytes under each winner
-    seen = net.embed[reach].reshape(len(chunks), FILTERS, WIDTH * DEPTH)
-    to_filters = np.einsum("cf,cfw->wf", to_pooled, seen, optimize=True)
-    to_bytes = (to_pooled[:, :, None] * net.filters.T[None]).reshape(-1, DEPTH)
-    to_embed = np.stack([np.bincount(reach.ravel(), to_bytes[:, d], 256) for d in range(DEPTH)], axis=1).astype(np.float32)
+    to_filters, to_embed = np.zeros_like(net.filters), np.zeros_like(net.embed)
+    for i in range(0, len(chunks), AT_ONCE):
+        part, error_in = chunks[i : i + AT_ONCE], to_pooled[i : i + AT_ONCE]
+        reach = part[np.arange(len(part))[:, None, None], (at[i : i + AT_ONCE] * STRIDE)[:, :, None] + np.arange(WIDTH)]  # bytes under each winner
+        seen = net.embed[reach].reshape(len(part), FILTERS, WIDTH * DEPTH)
+        to_filters += np.einsum("cf,cfw->wf", error_in, seen, optimize=True)
+        to_bytes = (error_in[:, :, None] * net.filters.T[None]).reshape(-1, DEPTH)
+        to_embed += np.stack([np.bincount(reach.ravel(), to_bytes[:, d], 256) for d in range(DEPTH)], axis=1)
     to_embed[0] = 0
     return [to_embed, to_filters, to_pooled.sum(0), squashed.T @ to_hidden, to_hidden.sum(0), means.T @ error, error.sum(keepdims=True)]
 
 
-def train(chunks: np.ndarray, doc: np.ndarray, labels: np.ndarray, steps: int = 700, batch: int = 64, rate: float = 4e-3) -> ByteConvNet:
-    """Fit a network with Adam. ``doc`` gives the index in ``labels`` of each chunk's text, in ascending order.
+def train(texts: list[bytes], labels: np.ndarray, steps: int = 700, batch: int = 64, rate: float = 4e-3) -> ByteConvNet:
+    """Fit a network with Adam on whole ``texts`` and their ``labels``.
 
     Half of each batch is of either label, so a rare label counts as much as a frequent one.
     """
@@ -111,51 +114,29 @@ def train(chunks: np.ndarray, doc: np.ndarray, labels: np.ndarray, steps: int =
     net = ByteConvNet.fresh(rng)
     weights = [*vars(net).values()]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    starts = np.searchsorted(doc, np.arange(len(labels) + 1))
     sides = [side for side in (np.flatnonzero(labels == 0), np.flatnonzero(labels == 1)) if len(side)]
     for step in range(1, steps * bool(sides) + 1):
         picked = np.concatenate([rng.choice(side, batch // len(sides)) for side in sides])
-        rows = np.concatenate([np.arange(starts[d], starts[d + 1]) for d in picked])
-        inner = np.repeat(np.arange(len(picked)), starts[picked + 1] - starts[picked])
+        chunks, begins = chunks_of([texts[d] for d in picked])
+        inner = np.repeat(np.arange(len(picked)), np.diff(begins))
         size = rate * (1 - step / (steps + 1))
-        for w, g, m, v in zip(weights, gradients(net, chunks[rows], inner, labels[picked]), first, second):
+        for w, g, m, v in zip(weights, gradients(net, chunks, inner, labels[picked]), first, second):
             m += 0.1 * (g - m)
             v += 0.001 * (g * g - v)
             w -= size * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return net
 
 
-def training_chunks(docs: DataFrame, labels: DataFrame, rows_per_label: int, chunks_per_row: int) -> pd.DataFrame:
-    """A bounded sample: the labelled texts with the smallest id hashes for each label, and up to so many chunks of each."""
-    known = labels.select(F.col("doc_id").alias("id"), F.col("quality").cast("int").alias("label")).filter("id IS NOT NULL")
-    order = F.xxhash64("id"), F.col("id")
-    picked = known.filter("label = 0").orderBy(*order).limit(rows_per_label).unionAll(known.filter("label = 1").orderBy(*order).limit(rows_per_label))
+def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = SAMPLE_ROWS) -> ByteConvNet:
+    """Train on a sample of ``labels`` (``doc_id``, ``quality`` 0 or 1) joined to the whole texts of ``docs``.
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples(index=False):
-                chunks, _ = chunks_of([(row.text or "").encode("utf-8", "surrogatepass")])
-                chosen = np.random.default_rng(abs(row.id)).permutation(len(chunks))[:chunks_per_row]
-                yield pd.DataFrame({"id": row.id, "label": row.label, "chunk": [chunks[k].tobytes() for k in sorted(chosen)]})
-
-    texts = docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("id"))  # bounded by rows_per_label
-    return texts.select("id", "label", "text").mapInPandas(cut, "id long, label int, chunk binary").toPandas()
-
-
-def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = SAMPLE_ROWS, chunks_per_row: int = SAMPLE_CHUNKS) -> ByteConvNet:
-    """Train on a sample of ``labels`` (``doc_id``, ``quality`` 0 or 1) joined to the texts of ``docs``.
-
-    The sample holds at most ``rows_per_label`` texts for each label and
-    ``chunks_per_row`` chunks of each text, about 10 MB, and is the same in each
-    run. Rows with a null label or id are left out. Without any row the
+    The sample holds at most ``rows_per_label`` texts for each label and is the same
+    in each run. Rows with a null label or id are left out. Without any row the
     network is untrained and its scores say nothing.
     """
-    sample = training_chunks(docs, labels, rows_per_label, chunks_per_row).sort_values(["id", "chunk"], kind="stable")
-    chunks = np.frombuffer(b"".join(sample["chunk"]), dtype=np.uint8).reshape(-1, CHUNK)
-    ids, doc = np.unique(sample["id"].to_numpy(dtype=np.int64), return_inverse=True)
-    truth = np.zeros(len(ids), dtype=np.float32)
-    truth[doc] = sample["label"].to_numpy(dtype=np.float32)
-    return train(chunks, doc, truth)
+    sample = labelled_texts(docs, labels, "quality", rows_per_label)
+    texts = [text for _, part in slices(sample["text"]) for text in part]
+    return train(texts, sample["label"].to_numpy(dtype=np.float32))
 
 
 def score_quality(docs: DataFrame, net: ByteConvNet) -> DataFrame:
@@ -171,11 +152,6 @@ def score_quality(docs: DataFrame, net: ByteConvNet) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(score, "doc_id long, score double")
 
 
-def held_out(doc_id: Column, parts: int = 5) -> Column:
-    """Whether a document is kept from training: one part in ``parts`` by the CRC-32 of its id as text."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == 0, F.lit(False))
-
-
 def quality_report(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
     """Score all documents with a network that has learned from the labels of the documents not held out."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")

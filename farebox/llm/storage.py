@@ -11,12 +11,17 @@ from farebox.streaming.state import checkpointed, state_root
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; a session without one (a single machine) gets a temporary folder."""
+    """The folder that ``spark.checkpoint.dir`` names; without it a session on a single machine gets a temporary folder.
+
+    On a cluster the setting is required, since a temporary folder would be another one on each machine.
+    """
     sc = spark.sparkContext
     try:
         return state_root(spark)
     except RuntimeError:
         if sc.getCheckpointDir() is None:
+            if not sc.master.startswith("local"):
+                raise
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="farebox-"))
         return sc.getCheckpointDir().rstrip("/")
 

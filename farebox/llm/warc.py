@@ -88,6 +88,7 @@ def write_warc(records: DataFrame, path: str) -> tuple[int, int]:
 
     Reads ``record_id``, ``record_type``, ``uri``, ``refers_to``, ``payload_digest``
     and ``payload`` (text; null is empty). A repeated task replaces its archive.
+    Without records the folder stays empty.
     """
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,6 +101,9 @@ def write_warc(records: DataFrame, path: str) -> tuple[int, int]:
 
     columns = ("record_id", "record_type", "uri", "refers_to", "payload_digest", "payload")
     done = records.select(*columns).mapInPandas(write, "n long, size long").agg(F.sum("n"), F.sum("size")).first()
+    if not done[0]:  # leave an empty folder to read
+        files, name = opened(path)
+        files.create_dir(name)
     return done[0] or 0, done[1] or 0
 
 
