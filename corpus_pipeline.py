@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, root)`` and returns what it keeps. ``root``
 holds the side tables ``labels`` and ``benchmark``. :func:`run` writes each stage's
 result to the shared checkpoint folder and goes on from there.
+
+Null and empty texts, repeated rows, shared ids and empty tables are allowed in every stage. A
+stage that drops an id drops all rows that share it. Without documents each stage gives no rows.
 """
 
 from __future__ import annotations
@@ -49,10 +52,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights; a document taken twice has two rows."""
-    sized = docs.select(F.col("doc_id").alias("id"), F.array("source").alias("members"), word_count(F.col("text")).alias("size"))
-    taken = mix(sized).filter("taken > 0").select(F.col("id").alias("doc_id"), F.expr("int(taken / size)").alias("times")).distinct()
-    copies = docs.select(*COLUMNS).join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
+    """Repeat or leave out documents so that sources reach their target weights.
+
+    A document taken twice has two rows; none is taken more often. Documents with one id and different texts are mixed each on its own.
+    """
+    text = F.xxhash64("text").alias("text_hash")  # tells documents apart that share an id
+    sized = docs.select(F.struct("doc_id", text).alias("id"), F.array("source").alias("members"), word_count(F.col("text")).alias("size"))
+    taken = mix(sized).filter("taken > 0").select("id.doc_id", "id.text_hash", F.expr("int(taken / size)").alias("times")).distinct()
+    copies = docs.select(*COLUMNS, text).join(taken, ["doc_id", "text_hash"]).withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
     return copies.select(*COLUMNS)
 
 
