@@ -96,44 +96,23 @@ def shared_trip_share_by_zone(spark: SparkSession, root: str) -> DataFrame:
 def zone_activity_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One row per lookup zone: cab and ride-hail pickups, shared dropoffs and mean ride-hail tip.
 
-    Every trip becomes one or two keyed rows (a ride-hail trip counts at its
-    pickup zone and, if shared, at its drop zone); one aggregate by zone id,
-    combined partially on each task, then gives every measure with a single
-    shuffle, and the per-zone rows are joined to the 265-row lookup.
+    Cab trips are first counted per zone and ride-hail trips per pair of zones. Each pair then
+    gives a row for its pickup zone and one for its drop zone, so rows are doubled only once
+    there are few of them, and the sums per zone are joined to the 265-row lookup.
     """
-    one, zero, none = F.lit(1), F.lit(0), F.lit(None).cast("double")
-
-    def keyed(zone, yellow, green, pick, drop, tip):
-        return F.struct(
-            zone.alias("LocationID"), yellow.alias("y"), green.alias("g"), pick.alias("p"), drop.alias("d"), tip.alias("tip")
-        )
-
-    cabs = read_cab_trips(spark, root).select(
-        F.inline(
-            F.array(
-                keyed(
-                    F.col("PULocationID"),
-                    (F.col("service") == "yellow").cast("int"),
-                    (F.col("service") == "green").cast("int"),
-                    zero, zero, none,
-                )
-            )
-        )
+    trips = F.count(F.lit(1))
+    cabs = read_cab_trips(spark, root).groupBy("service", F.col("PULocationID").alias("zone")).agg(trips.alias("n")).select(
+        "zone", *[F.when(F.col("service") == s, F.col("n")).alias(f"{s}_pickups") for s in ("yellow", "green")]
     )
-    rides = read_ride_hail(spark, root).filter(is_listed_vendor()).select(
-        F.inline(
-            F.array(
-                keyed(F.col("start_zone"), zero, zero, one, zero, F.col("tips")),
-                keyed(F.col("drop_zone"), zero, zero, zero, is_shared().cast("int"), none),
-            )
-        )
+    pairs = read_ride_hail(spark, root).filter(is_listed_vendor()).groupBy("start_zone", "drop_zone").agg(
+        trips.alias("n"), F.count_if(is_shared()).alias("shared"), F.sum("tips").alias("tips"), F.count("tips").alias("tip_rows")
     )
-    per_zone = cabs.unionByName(rides).groupBy("LocationID").agg(
-        F.sum("y").alias("yellow_pickups"),
-        F.sum("g").alias("green_pickups"),
-        F.sum("p").alias("ride_hail_pickups"),
-        F.sum("d").alias("shared_dropoffs"),
-        F.avg("tip").alias("avg_tip"),
+    pickup = F.struct(F.col("start_zone").alias("zone"), F.col("n").alias("ride_hail_pickups"), F.lit(0).cast("bigint").alias("shared_dropoffs"), "tips", "tip_rows")
+    drop = F.struct(F.col("drop_zone").alias("zone"), F.lit(0).cast("bigint").alias("ride_hail_pickups"), F.col("shared").alias("shared_dropoffs"), F.lit(None).cast("double").alias("tips"), F.lit(0).cast("bigint").alias("tip_rows"))
+    rides = pairs.select(F.inline(F.array(pickup, drop)))
+    measures = ["yellow_pickups", "green_pickups", "ride_hail_pickups", "shared_dropoffs"]
+    per_zone = cabs.unionByName(rides, allowMissingColumns=True).groupBy(F.col("zone").alias("LocationID")).agg(
+        *[F.sum(c).alias(c) for c in measures], F.try_divide(F.sum("tips"), F.sum("tip_rows")).alias("avg_tip")
     )
     zones = zone_lookup_load(spark, root).select("LocationID", "Zone", "Borough")
     j = zones.join(per_zone, "LocationID", "left")

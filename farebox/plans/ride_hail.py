@@ -491,29 +491,29 @@ def approx_trip_time_quantiles(spark: SparkSession, root: str, accuracy: int = 1
     return g.select("vendor_id", "trips", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def ride_hail_wait_time(spark: SparkSession, root: str, accuracy: int = 1_000) -> DataFrame:
+def ride_hail_wait_time(spark: SparkSession, root: str) -> DataFrame:
     """Rider wait (pickup minus request, wall-clock seconds) per company, pickup zone and request hour.
 
     Trips of the four known companies with both times and a wait of zero or
     more; a pickup recorded before its request is a clock error and left out.
-    ``avg_wait`` is the exact mean; ``p50_wait`` and ``p90_wait`` come from a
-    mergeable quantile sketch, so a zone holding a large share of all trips
-    is summarised on every task and only sketches cross the shuffle. There is
-    one sketch per company, zone and hour (tens of thousands), so the default
-    rank error is 1/``accuracy`` = 0.1%, which keeps each task's sketches small.
+    ``p50_wait`` and ``p90_wait`` are the smallest waits that at least half and nine tenths
+    of the group's trips don't exceed. Trips are first counted per whole second of
+    waiting, so what is shuffled and sorted is distinct waits and not trips.
     """
-    wait = trip_seconds("request_datetime", "pickup_datetime")
-    t = listed(spark, root).select(
-        "company", "start_zone", F.hour("request_datetime").alias("hour"), wait.alias("wait")
-    ).filter(F.col("wait") >= 0)
-    g = t.groupBy("company", "start_zone", "hour").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.avg("wait").alias("avg_wait"),
-        F.percentile_approx("wait", [0.5, 0.9], accuracy).alias("q"),
+    group = ["company", "start_zone", "hour"]
+    waits = (
+        listed(spark, root)
+        .select("company", "start_zone", F.hour("request_datetime").alias("hour"), trip_seconds("request_datetime", "pickup_datetime").alias("wait"))
+        .filter(F.col("wait") >= 0).groupBy(*group, "wait").agg(F.count(F.lit(1)).alias("n"))
     )
-    return g.select(
-        "company", "start_zone", "hour", "trips", "avg_wait",
-        F.col("q")[0].cast("bigint").alias("p50_wait"), F.col("q")[1].cast("bigint").alias("p90_wait"),
+    whole = Window.partitionBy(*group)
+    ranked = waits.withColumn("up_to", F.sum("n").over(whole.orderBy("wait"))).withColumn("trips", F.sum("n").over(whole))
+
+    def reached(tenths: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 10 >= F.col("trips") * tenths, F.col("wait")))
+
+    return ranked.groupBy(*group).agg(
+        F.sum("n").alias("trips"), (F.sum(F.col("wait") * F.col("n")) / F.sum("n")).alias("avg_wait"), reached(5).alias("p50_wait"), reached(9).alias("p90_wait")
     )
 
 

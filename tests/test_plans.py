@@ -15,9 +15,9 @@ import re
 
 import pytest
 
-from farebox.plans import cab, etl, market, model, pandemic, quality, ride_hail, stats, zones
+from farebox.plans import all_services, cab, etl, market, model, pandemic, quality, ride_hail, stats, zones
 
-MODULES = [cab, etl, market, pandemic, quality, ride_hail, stats, zones, model]
+MODULES = [all_services, cab, etl, market, pandemic, quality, ride_hail, stats, zones, model]
 
 # Nodes that evaluate Python rows, or join without an equality key.
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
