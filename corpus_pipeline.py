@@ -54,12 +54,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights.
 
-    A document taken twice has two rows; none is taken more often. Documents with one id and different texts are mixed each on its own.
+    A document taken twice has two rows; none is taken more often. Documents that share an id are all taken as often as the one taken most.
     """
-    text = F.xxhash64("text").alias("text_hash")  # tells documents apart that share an id
-    sized = docs.select(F.struct("doc_id", text).alias("id"), F.array("source").alias("members"), word_count(F.col("text")).alias("size"))
-    taken = mix(sized).filter("taken > 0").select("id.doc_id", "id.text_hash", F.expr("int(taken / size)").alias("times")).distinct()
-    copies = docs.select(*COLUMNS, text).join(taken, ["doc_id", "text_hash"]).withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
+    sized = docs.select(F.col("doc_id").alias("id"), F.array("source").alias("members"), word_count(F.col("text")).alias("size"))
+    taken = mix(sized).filter("taken > 0").groupBy(F.col("id").alias("doc_id")).agg(F.max(F.expr("int(taken / size)")).alias("times"))
+    copies = docs.select(*COLUMNS).join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
     return copies.select(*COLUMNS)
 
 
