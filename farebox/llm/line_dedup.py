@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.storage import cut, written
 from farebox.sources.tables import read_table
 
+#: Lines that hold more than one in this many of all lines are too common for a single task.
+SHARES = 10_000
 BLANKS = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -28,23 +31,27 @@ def lines_of(text: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``dropped``: the positions of the lines that each document loses."""
-    keys = (
+    """``doc_id``, ``text_hash`` and ``dropped``: the positions of the lines that each document loses.
+
+    Lines are split and hashed once. A hash that holds more than one in ``SHARES`` of all
+    lines is joined by broadcast, so no task has to take all of its lines; there are fewer than ``SHARES`` of these.
+    """
+    keys = written(
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(lines_of(F.col("text"))).alias("at", "line"))
         .select("doc_id", "text_hash", "at", line_key(F.col("line")).alias("key"))
         .filter(F.length("key") >= min_chars)
         .select("doc_id", "text_hash", "at", F.xxhash64("key").alias("a"), F.xxhash64(F.lit(1), "key").alias("b"))
     )
-    common = (
-        keys.select("a", "b", "doc_id").distinct()
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last"))
+    common = cut(
+        keys.groupBy("a", "b", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last"), F.sum("n").alias("n_lines"))
         .filter(F.col("n_docs") >= min_docs)
     )
-    return (
-        keys.join(common, ["a", "b"])
-        .filter(~F.col("doc_id").eqNullSafe(F.col("last")))
-        .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("dropped"))
-    )
+    often = F.col("n_lines") > keys.count() / SHARES
+    hot = F.broadcast(common.filter(often).select("a", "b", "last"))
+    rest = common.filter(~often).select("a", "b", "last")
+    found = keys.join(hot, ["a", "b"]).unionByName(keys.join(hot, ["a", "b"], "left_anti").join(rest, ["a", "b"]))
+    return found.filter(~F.col("doc_id").eqNullSafe(F.col("last"))).groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("dropped"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:

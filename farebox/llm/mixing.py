@@ -14,6 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox.llm.storage import written
+from farebox.operators.joins import bounded_broadcast
 from farebox.sources.tables import read_table
 
 #: Documents of a set are first dealt by seeded hash into buckets of about ``TOGETHER`` documents, ``BUCKETS`` at most; only one bucket is then sorted.
@@ -103,14 +105,14 @@ def select_documents(docs: DataFrame, flow: DataFrame, seed: int) -> DataFrame:
     closes the gap. Sums per hash bucket find the bucket where the order
     ends, so only that bucket is sorted.
     """
-    docs = docs.join(F.broadcast(flow), F.col("members").eqNullSafe(F.col("set"))).withColumn("order", F.xxhash64(F.lit(seed), "id", "size"))
+    docs = docs.join(bounded_broadcast(flow), F.col("members").eqNullSafe(F.col("set"))).withColumn("order", F.xxhash64(F.lit(seed), "id", "size"))
     docs = docs.withColumn("bucket", F.pmod("order", F.col("buckets")))
     before = Window.partitionBy("members").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = docs.groupBy("members", "bucket").agg(F.sum("size").alias("words"), F.first("rest").alias("rest")).select(
         F.col("members").alias("of"), F.col("bucket").alias("in"), "words",
         (F.col("rest") - F.coalesce(F.sum("words").over(before), F.lit(0))).alias("room"),
     )
-    docs = docs.join(F.broadcast(sums), F.col("members").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in")))  # at most BUCKETS rows a set
+    docs = docs.join(bounded_broadcast(sums), F.col("members").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in")))
     docs = docs.select("id", "members", "size", "order", "passes", "words", "room")
     whole, last = docs.filter("words <= room OR room <= 0"), docs.filter("words > room AND room > 0")
     seeded = Window.partitionBy("members").orderBy("order", "id")
@@ -130,12 +132,13 @@ def mix(docs: DataFrame, wanted: Callable[[dict[str | None, int]], dict[str | No
     ``docs`` has ``id``, ``members`` (array of the sources that a document belongs
     to; a null element is a source of its own) and ``size``. ``wanted`` maps the
     words of each source to its target. Returns ``id``, ``members``, ``size`` and
-    ``taken``, a multiple of ``size`` of at most ``repeats`` times. The driver holds
-    one row for each set of sources. An empty table gives no rows, and rows of equal id and
+    ``taken``, a multiple of ``size`` of at most ``repeats`` times. ``docs`` is read once,
+    since its sizes mostly come from whole texts; the rest works on a table of ids and sizes.
+    The driver holds one row for each set of sources. An empty table gives no rows, and rows of equal id and
     size are taken alike.
     """
     spark = docs.sparkSession
-    docs = docs.select("id", F.array_sort("members").alias("members"), "size")
+    docs = written(docs.select("id", F.array_sort("members").alias("members"), "size"))
     sets = [(row.members, row.words, row.n) for row in docs.groupBy("members").agg(F.sum("size").alias("words"), F.count("*").alias("n")).collect()]
     sizes: dict[str | None, int] = {}
     for members, words, _ in sets:
@@ -150,10 +153,14 @@ def mix(docs: DataFrame, wanted: Callable[[dict[str | None, int]], dict[str | No
 
 def mixing_report(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all documents takes of each, with its source's size and target."""
+    goals: list[tuple[str | None, int, float]] = []
+
+    def wanted(sizes: dict[str | None, int]) -> dict[str | None, float]:
+        found = targets(sizes)
+        goals.extend((source, sizes[source], target) for source, target in found.items())
+        return found
+
     docs = read_table(spark, root, "documents").select(F.col("doc_id").alias("id"), F.array("source").alias("members"), word_count(F.col("text")).alias("size"))
-    mixed = mix(docs).select(F.col("id").alias("doc_id"), F.col("members")[0].alias("source"), "size", "taken")
-    sums = docs.groupBy(F.col("members")[0].alias("of")).agg(F.sum("size").alias("source_size"))
-    wanted = targets({row.of: row.source_size for row in sums.collect()})
-    sizes = spark.createDataFrame([(s, row) for s, row in wanted.items()], "name string, target double")
-    sums = sums.join(F.broadcast(sizes), F.col("of").eqNullSafe(F.col("name")))
-    return mixed.join(F.broadcast(sums), F.col("source").eqNullSafe(F.col("of"))).select("doc_id", "size", "source_size", "target", "taken")
+    mixed = mix(docs, wanted).withColumn("source", F.col("members")[0])
+    sources = bounded_broadcast(spark.createDataFrame(goals, "name string, source_size long, target double"))
+    return mixed.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")

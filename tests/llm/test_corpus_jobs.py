@@ -44,7 +44,9 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_line_dedup_matches_sql(spark, small, odd):
+@pytest.mark.parametrize("shares", [1, 50, line_dedup.SHARES])
+def test_line_dedup_matches_sql(spark, small, odd, monkeypatch, shares):
+    monkeypatch.setattr(line_dedup, "SHARES", shares)
     for folder in (small, odd):
         assert_matches_sql(line_dedup.line_dedup_report(spark, folder), folder, line_dedup.LINE_DEDUP_SQL)
 
@@ -158,6 +160,17 @@ def test_mix_reaches_targets(spark):
     assert all(r.taken in (0, r.size, 2 * r.size) for r in rows)
 
 
+def test_mixing_report_matches_the_targets_of_whole_texts(spark, small, odd):
+    for folder in (small, odd):
+        texts = [(r.doc_id, r.source, len((r.text or "").encode().split())) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
+        sums: dict = {}
+        for _, source, size in texts:
+            sums[source] = sums.get(source, 0) + size
+        goals, rows = mixing.targets(sums), mixing.mixing_report(spark, folder).collect()
+        assert sorted((r.doc_id, r["size"], r.source_size, r.target) for r in rows) == sorted((i, n, sums[s], goals[s]) for i, s, n in texts)
+        assert all(r.taken in (0, r["size"], 2 * r["size"]) for r in rows)
+
+
 def test_flow_uses_shared_documents_where_they_save_repeats():
     # Set 0 belongs to both quotas, set 1 to the second alone: no words need a repeat.
     assert mixing.route([10, 10], [[0, 1], [1]], [10, 10]) == [10, 10]
