@@ -114,20 +114,18 @@ def distinct_vendors(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_routes(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
-    """Per trip file: exact trips and an approximate count of distinct (pickup, dropoff) zone pairs.
+def approx_distinct_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Per trip file: trips and distinct (pickup, dropoff) zone pairs; pairs with an unknown end are no route.
 
-    HyperLogLog++ sketches merge across tasks, so a file of any size is
-    counted in bounded memory; ``rsd`` is the target relative error.
+    Trips are first added up by pair. A file has at most some 70,000 pairs of zones, so
+    the exact count costs no more than an estimate.
     """
     frames = []
     for service, (table, _pickup, pu, do) in TRIP_TABLES.items():
-        t = read_table(spark, root, table)
-        pair = F.when(F.col(pu).isNotNull() & F.col(do).isNotNull(), F.struct(F.col(pu).cast("bigint"), F.col(do).cast("bigint")))
+        pairs = read_table(spark, root, table).groupBy("source_month", F.col(pu).cast("bigint").alias("pu"), F.col(do).cast("bigint").alias("do")).agg(F.count(F.lit(1)).alias("n"))
         frames.append(
-            t.groupBy("source_month").agg(
-                F.count(F.lit(1)).alias("trips"), F.approx_count_distinct(pair, rsd).alias("routes")
-            ).select(F.lit(service).alias("service"), "source_month", "trips", "routes")
+            pairs.groupBy("source_month").agg(F.sum("n").alias("trips"), F.count_if(F.col("pu").isNotNull() & F.col("do").isNotNull()).alias("routes"))
+            .select(F.lit(service).alias("service"), "source_month", "trips", "routes")
         )
     return _union(frames)
 

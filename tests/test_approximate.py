@@ -50,7 +50,7 @@ def test_cab_fare_quantiles_within_rank_tolerance(spark, medium):
                 assert _rank_ok(vals, r[name], q), (service, year, name)
 
 
-def test_distinct_routes_within_five_percent(spark, medium):
+def test_distinct_routes_are_exact(spark, medium):
     got = {(r["service"], r["source_month"].isoformat()): (r["trips"], r["routes"]) for r in quality.approx_distinct_routes(spark, medium).collect()}
     _, exact = duck_rows(medium, """
         SELECT 'yellow', source_month, count(*), count(DISTINCT (PULocationID, DOLocationID)) FROM yellow_trips GROUP BY 1, 2
@@ -58,9 +58,7 @@ def test_distinct_routes_within_five_percent(spark, medium):
         UNION ALL SELECT 'ride_hail', source_month, count(*), count(DISTINCT (start_zone, drop_zone)) FROM ride_hail_trips GROUP BY 1, 2""")
     assert len(exact) == len(got)
     for service, month, trips, routes in exact:
-        g_trips, g_routes = got[(service, month)]
-        assert g_trips == trips
-        assert abs(g_routes - routes) <= 0.05 * routes + 1e-9
+        assert got[(service, month)] == (trips, routes)
 
 
 def test_raw_amount_density_close_to_exact(spark, small):
