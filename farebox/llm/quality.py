@@ -93,14 +93,15 @@ def gradients(net: ByteConvNet, chunks: np.ndarray, doc: np.ndarray, labels: np.
     error = (1 / (1 + np.exp(-np.clip(means @ net.out + net.out_bias, -30, 30))) - labels).astype(np.float32) / len(labels)
     to_hidden = error[doc, None] * net.out * share[:, None] * (before > 0)
     to_pooled = (to_hidden @ net.hidden.T) * (1 - squashed**2)
-    to_filters, to_embed = np.zeros_like(net.filters), np.zeros_like(net.embed)
+    taps = np.arange(FILTERS * WIDTH).reshape(FILTERS, WIDTH)
+    errors = np.zeros(256 * taps.size)  # summed by byte, filter and place in the filter; both gradients follow from it
     for i in range(0, len(chunks), AT_ONCE):
         part, error_in = chunks[i : i + AT_ONCE], to_pooled[i : i + AT_ONCE]
         reach = part[np.arange(len(part))[:, None, None], (at[i : i + AT_ONCE] * STRIDE)[:, :, None] + np.arange(WIDTH)]  # bytes under each winner
-        seen = net.embed[reach].reshape(len(part), FILTERS, WIDTH * DEPTH)
-        to_filters += np.einsum("cf,cfw->wf", error_in, seen, optimize=True)
-        to_bytes = (error_in[:, :, None] * net.filters.T[None]).reshape(-1, DEPTH)
-        to_embed += np.stack([np.bincount(reach.ravel(), to_bytes[:, d], 256) for d in range(DEPTH)], axis=1)
+        errors += np.bincount((reach * np.int64(taps.size) + taps).ravel(), np.repeat(error_in.ravel(), WIDTH), len(errors))
+    errors = errors.reshape(256, taps.size).astype(np.float32)
+    to_filters = (net.embed.T @ errors).reshape(DEPTH, FILTERS, WIDTH).transpose(2, 0, 1).reshape(net.filters.shape)
+    to_embed = errors @ net.filters.reshape(WIDTH, DEPTH, FILTERS).transpose(2, 0, 1).reshape(taps.size, DEPTH)
     to_embed[0] = 0
     return [to_embed, to_filters, to_pooled.sum(0), squashed.T @ to_hidden, to_hidden.sum(0), means.T @ error, error.sum(keepdims=True)]
 
