@@ -50,6 +50,11 @@ def for_arrived_months(stream: DataFrame, checkpoint: str, renew: Callable[[list
     query.awaitTermination()
 
 
+def rules_of(df: DataFrame) -> str:
+    """The plan of ``df`` without its running numbers: the same for the same rules over the same columns."""
+    return re.sub(r"#\d+L?", "", df._jdf.queryExecution().analyzed().toString())
+
+
 def sums_by_month(
     job: str, inputs: Sequence[str], stream: DataFrame, current: Callable[[list[dt.date] | None], DataFrame], keys: Sequence, aggs: Sequence = ()
 ) -> DataFrame:
@@ -65,8 +70,7 @@ def sums_by_month(
         return current(months).groupBy("source_month", *keys).agg(F.count(F.lit(1)).alias("trips"), *aggs)
 
     every = summed()
-    plan = re.sub(r"#\d+L?", "", every._jdf.queryExecution().analyzed().toString())
-    base = job_folder(spark, job, *inputs, plan, *[str(c) for c in (*keys, *aggs)])
+    base = job_folder(spark, job, *inputs, rules_of(every), *[str(c) for c in (*keys, *aggs)])
     store = f"{base}/months"
 
     def renew(months: list[dt.date]) -> None:
@@ -90,7 +94,8 @@ def stream_ride_hail_ingest(spark: SparkSession, root: str, out: str | None = No
     :func:`ride_hail_vendor_split` writes, partitioned by company and source month;
     months with new files are split again and replace their partitions.
     """
-    base = job_folder(spark, "ride_hail_store", table_path(root, "ride_hail_trips"), *([out] if out else []))
+    rules = rules_of(ride_hail_vendor_split(spark, root))
+    base = job_folder(spark, "ride_hail_store", table_path(root, "ride_hail_trips"), rules, *([out] if out else []))
     store = out or f"{base}/store"
     for_arrived_months(ride_hail_stream(spark, root), f"{base}/checkpoint", lambda months: ride_hail_vendor_split(spark, root, store, months))
     if not list_paths(spark, store):

@@ -122,3 +122,12 @@ def test_changed_rule_starts_fresh_state(spark, small):
     for least in (0, 900, 10**9):
         want = rides.filter(F.col("trip_time") > least).groupBy("source_month", "vendor_id").agg(F.count(F.lit(1)).alias("trips"))
         assert rows_of(count(least)) == rows_of(want)
+
+
+def test_changed_ingest_rule_starts_fresh_state(spark, small, monkeypatch):
+    used, split = [], jobs.ride_hail_vendor_split
+    monkeypatch.setattr(jobs, "for_arrived_months", lambda stream, checkpoint, renew: used.append(checkpoint))
+    for rule in ("true", "true", "company = 'uber'"):
+        monkeypatch.setattr(jobs, "ride_hail_vendor_split", lambda *args, rule=rule: split(*args).filter(rule))
+        jobs.stream_ride_hail_ingest(spark, small)
+    assert used[0] == used[1] != used[2]
