@@ -19,60 +19,104 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from farebox.llm.storage import new_folder
 from farebox.sources.tables import read_table
 
-#: Pieces whose ids a task remembers, and characters of text that it encodes at a time.
-REMEMBERED, AT_ONCE = 1_000_000, 1 << 20
+#: Pieces whose ids a task remembers, their greatest length, and characters of text that it encodes at a time.
+REMEMBERED, LONGEST, AT_ONCE = 1_000_000, 40, 1 << 22
+
+#: Kinds of ASCII bytes: letters and digits, other visible characters, white space. All other bytes have kind 0.
+ALNUM, MARK, SPACE = 1, 2, 3
+KIND = np.array([ALNUM if chr(b).isalnum() else MARK if 33 <= b < 127 else SPACE if b in b" \t\n\v\f\r" else 0 for b in range(128)] + [0] * 128, np.uint8)
+#: The last byte but one of every white space character outside ASCII. Other characters may have it too.
+SPACE_LIKE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
+
+
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """Positions in UTF-8 bytes where white space follows another character, or an ASCII mark follows a letter or digit.
+
+    The pattern that byte-level BPE splits texts by never matches across such a
+    place and never looks back, so what stands before it doesn't change the ids
+    after it. Places after rarer characters are left out where bytes alone don't tell.
+    """
+    at = np.flatnonzero(KIND[data[2:]] >= MARK) + 2
+    last, before = data[at - 1], data[at - 2]
+    kind = KIND[last]
+    # U+00C0 to U+023F are letters, but for the signs of multiplication and division.
+    latin = (before >= 0xC3) & (before <= 0xC8) & ~((before == 0xC3) & ((last == 0x97) | (last == 0xB7)))
+    word = (kind == ALNUM) | (last >= 0x80) & latin
+    other = (kind == MARK) | (last >= 0x80) & ~SPACE_LIKE[before]
+    return at[word | other & (KIND[data[at]] == SPACE)]
 
 
 class PieceEncoder:
-    """Encodes texts with a byte-level BPE tokenizer and remembers the ids of the pieces between single spaces or line ends.
+    """Encodes texts with a byte-level BPE tokenizer and remembers the ids of short pieces, mostly words.
 
-    Byte-level BPE never merges over a space or line end that stands between two
-    other characters, so a piece has the same ids wherever it follows one.
-    Unseen pieces are encoded together, and their ids are told apart by the
-    number of bytes that each token stands for.
+    Each distinct piece of some megabytes of text is looked up once. Unseen pieces
+    are encoded together, and their ids are told apart by the number of bytes that
+    each token stands for. Tokenizers that change texts first, or split them by
+    another pattern, or join added tokens to the space around them, get whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
+        added, split = self.tokenizer.get_added_tokens_decoder(), self.tokenizer.pre_tokenizer
+        self.added = [token.content for token in added.values()]
+        self.cuts = (
+            isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space and self.tokenizer.normalizer is None
+            and not any(" " in token.content or token.lstrip or token.rstrip or token.single_word for token in added.values())
+        )
         self.bytes_of = np.zeros(max(vocab.values()) + 1, dtype=np.int64)
         self.bytes_of[[*vocab.values()]] = [len(token) for token in vocab]
+        self.bytes_of[[*added]] = [len(token.encode()) for token in self.added]
         self.known: dict[str, bytes] = {}
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(code.ids, dtype="<u4") for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, pieces: list[str]) -> None:
-        """Remember the ids of pieces: words, or a line end and a word."""
-        for i in range(0, len(pieces), 10_000):
-            part = [piece if piece[0] == "\n" else " " + piece for piece in pieces[i : i + 10_000]]
-            (ids,) = self.ids(["".join(part)])
-            ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum([len(piece.encode()) for piece in part])) + 1
-            data, start = ids.tobytes(), 0
-            for piece, end in zip(pieces[i : i + 10_000], (4 * ends).tolist()):
-                self.known[piece] = data[start:end]
-                start = end
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+    def codes(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each of the distinct pieces as little-endian unsigned 32-bit integers."""
+        if not self.cuts:
+            return [np.array(code.ids, dtype="<u4").tobytes() for code in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        split = [text.replace("\n", " \n").split(" ") for text in texts]
-        new = {piece for pieces in split for piece in pieces[1:]} - self.known.keys()
-        odd = {piece for piece in new if not piece or piece[piece[0] == "\n" :][:1].isspace() or piece[-1].isspace()}
-        self.learn([*(new - odd)])
-        # Where white space meets white space, the text is encoded whole.
-        whole = [bool(odd) and not odd.isdisjoint(pieces[1:]) or pieces[0][-1:].isspace() or len(pieces) > 1 and not pieces[0] for pieces in split]
-        first = self.ids([text if all_of_it else pieces[0] for text, pieces, all_of_it in zip(texts, split, whole)])
-        return [
-            ids.tobytes() if all_of_it else ids.tobytes() + b"".join(map(self.known.__getitem__, pieces[1:]))
-            for ids, pieces, all_of_it in zip(first, split, whole)
-        ]
+        codes = [*map(self.known.get, pieces)]
+        new = [i for i, code in enumerate(codes) if code is None]
+        # Words after a space can stand in one text, which is faster; other pieces might grow together there.
+        spaced = [i for i in new if pieces[i][0] == " " and not pieces[i][-1].isspace()]
+        others = [*{*new}.difference(spaced)]
+        for group, apart in (spaced, False), (others, True):
+            for k in range(0, len(group), 10_000):
+                part = [pieces[i] for i in group[k : k + 10_000]]
+                (encoding,) = self.tokenizer.encode_batch_fast([part if apart else "".join(part)], is_pretokenized=apart, add_special_tokens=False)
+                ids = np.array(encoding.ids, dtype="<u4")
+                ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum([len(piece.encode()) for piece in part])) + 1
+                data, ends = ids.tobytes(), (4 * ends).tolist()
+                found = [data[start:end] for start, end in zip([0, *ends], ends)]
+                self.known.update((piece, code) for piece, code in zip(part, found) if len(piece) <= LONGEST)
+                for i, code in zip(group[k : k + 10_000], found):
+                    codes[i] = code
+        return codes
+
+    def encode(self, texts: list[str], end_id: int) -> pa.ListArray:
+        """Ids of each text and then ``end_id``."""
+        coded = [text.encode() for text in texts]
+        data, bounds = b"".join(coded), np.cumsum([0, *map(len, coded)])
+        starts = piece_starts(np.frombuffer(data, np.uint8))
+        whole = np.array([not self.cuts or any(token in text for token in self.added) for text in texts], dtype=bool)
+        if whole.any():  # added tokens may reach over such places
+            starts = starts[~whole[np.searchsorted(bounds, starts, "right") - 1]]
+        is_start = np.zeros(len(data) + 1, dtype=bool)
+        is_start[starts] = is_start[bounds] = True
+        starts = np.flatnonzero(is_start)
+        pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
+        codes = self.codes(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ends = np.cumsum([0, *map(len, codes)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(codes), "<i4"))).take(pieces.indices)
+        ends = ids.offsets.to_numpy()[np.searchsorted(starts, bounds)]
+        values = np.insert(ids.values.to_numpy(), ends[1:], end_id)
+        return pa.ListArray.from_arrays(pa.array(ends + np.arange(len(ends)), pa.int32()), pa.array(values))
 
 
 def kept_encoder(tokenizer_json: str) -> PieceEncoder:
@@ -108,17 +152,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> D
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept_encoder(tokenizer.value)
         for batch in batches:
             done = 0
             for texts in groups([t or "" for t in batch.column(1).to_pylist()]):
-                codes = encoder.encode(texts)
-                ends = np.cumsum([0, *(len(c) // 4 + 1 for c in codes)]).astype(np.int32)
-                values = np.frombuffer(end.join([*codes, b""]), dtype="<i4")
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+                ids = encoder.encode(texts, end_id)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), ids], names=["doc_id", "ids"])
                 done += len(texts)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import zlib
@@ -131,6 +132,31 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs, empty):
     assert token_files.encode_corpus(spark, empty).count() == 0
 
 
+def test_pieces_get_the_tokenizers_ids():
+    # Made-up strings of white space, marks, letters and a special token in odd places.
+    parts = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000aZ9.,'_", "'s", "é", "×", "½", "\u0301", "Ж", "中", "ひ", "क", "ि", "”", "😀", "<|endoftext|>", "|>", " the", "  "]
+    rng = random.Random(5)
+    made = ["", *("".join(rng.choices(parts, k=rng.choice([1, 3, 20, 60]))) for _ in range(5000))]
+    with open(token_files.default_tokenizer(), encoding="utf-8") as f:
+        plain = json.load(f)
+    prefixed = plain | {"pre_tokenizer": plain["pre_tokenizer"] | {"add_prefix_space": True}}
+    for tokenizer in plain, prefixed:
+        expected = Tokenizer.from_str(json.dumps(tokenizer)).encode_batch(made, add_special_tokens=False)
+        encoder = token_files.PieceEncoder(json.dumps(tokenizer))
+        assert encoder.encode(made, 7).to_pylist() == [[*code.ids, 7] for code in expected]
+        assert all(encoder.encode([text], 7).to_pylist() == [[*code.ids, 7]] for text, code in zip(made[:300], expected))
+
+
+def test_known_words_are_not_encoded_again():
+    with open(token_files.default_tokenizer(), encoding="utf-8") as f:
+        encoder = token_files.PieceEncoder(f.read())
+    encoder.encode(["The harbour was quiet, the crew asleep.\n\nThe  tide turned."], 0)
+    text = "The crew turned, the harbour asleep.\n\nThe  tide was quiet."
+    expected = [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 0]
+    encoder.tokenizer = None
+    assert encoder.encode([text], 0).to_pylist() == [expected]
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>page</p>" * 20, "<p>page</p>" * 20, "short", "short", None, "", "é" * 80]  # made-up pages
     pages = spark.createDataFrame([(i, f"http://example.com/a b{i}" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
